@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import checks, flatten, merge
+from skyledger.operators import analytics, checks, flatten, forecasts, merge, quality, repair
 from skyledger.plans import loads
+from skyledger.reports import daily, rouge, training
 from skyledger.plans.store import WeatherStore
 from skyledger.session import checkpoint_root, new_work_folder, use_utc
 from skyledger.functions.ids import city_id as city_id_of
@@ -277,3 +278,172 @@ def catch_up_daily_loads(spark: SparkSession, tables_dir: str, first: dt.date =
     store = seeded_store(spark, tables_dir)
     return loads.catch_up_daily_loads(store, _t(spark, tables_dir, "current_docs"), first, last, tz)
 
+
+
+# -- analytics over stored facts ---------------------------------------------
+
+def hourly_city_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.hourly_city_means(_t(spark, tables_dir, "weather_raw"))
+
+
+def rolling_7day_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rolling_7day_temperature(_t(spark, tables_dir, "weather_raw"))
+
+
+def temperature_anomalies(spark: SparkSession, tables_dir: str, k: float = 2.0) -> DataFrame:
+    return analytics.temperature_anomalies(_t(spark, tables_dir, "weather_raw"), k)
+
+
+def top_hottest_cities_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return analytics.top_hottest_cities_per_day(_t(spark, tables_dir, "weather_raw"), _t(spark, tables_dir, "cities"), k)
+
+
+def description_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.description_frequencies(_t(spark, tables_dir, "weather_raw"), _t(spark, tables_dir, "cities"))
+
+
+def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_temperature_quantiles(_t(spark, tables_dir, "weather_raw"))
+
+
+def approx_distinct_cities_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_distinct_cities_by_country(
+        _t(spark, tables_dir, "weather_raw"), _t(spark, tables_dir, "cities")
+    )
+
+
+def city_climate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.city_climate_summary(_t(spark, tables_dir, "weather_raw"), _t(spark, tables_dir, "cities"))
+
+
+# -- forecasts ---------------------------------------------------------------
+
+def forecast_vs_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasts.forecast_vs_observed(
+        flatten.stage_forecasts(_t(spark, tables_dir, "series_docs")),
+        flatten.stage_current(_t(spark, tables_dir, "current_docs")),
+    )
+
+
+def forecast_error_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasts.forecast_error_by_lead(forecast_vs_observed(spark, tables_dir))
+
+
+def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasts.forecast_revisions(flatten.stage_forecasts(_t(spark, tables_dir, "series_docs")))
+
+
+def latest_forecast_asof(spark: SparkSession, tables_dir: str,
+                         as_of: dt.datetime = dt.datetime(2026, 4, 15, 12, 0, tzinfo=dt.timezone.utc)) -> DataFrame:
+    return forecasts.latest_forecast_asof(flatten.stage_forecasts(_t(spark, tables_dir, "series_docs")), as_of)
+
+
+# -- data quality ------------------------------------------------------------
+
+def catalogue_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.catalogue_issues(_t(spark, tables_dir, "city_catalogue"))
+
+
+def response_name_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.response_name_mismatches(
+        flatten.stage_current(_t(spark, tables_dir, "current_docs"), keep=("city",))
+    )
+
+
+def fetch_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.fetch_error_summary(_t(spark, tables_dir, "current_docs"))
+
+
+def coordinate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.coordinate_conflicts(flatten.stage_current(_t(spark, tables_dir, "current_docs")))
+
+
+def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_documents(_t(spark, tables_dir, "current_docs"), _t(spark, tables_dir, "series_docs"))
+
+
+def stale_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.stale_readings(flatten.stage_current(_t(spark, tables_dir, "current_docs")))
+
+
+def reading_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reading_corrections(flatten.stage_current(_t(spark, tables_dir, "current_docs")))
+
+
+def coverage_gaps(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2026, 4, 1),
+                  last: dt.date = dt.date(2026, 4, 30)) -> DataFrame:
+    return quality.coverage_gaps(
+        _t(spark, tables_dir, "city_catalogue"),
+        flatten.stage_current(_t(spark, tables_dir, "current_docs"), keep=("city",)),
+        first, last,
+    )
+
+
+def schema_drift_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = _t(spark, tables_dir, "current_docs").select(
+        F.lit("current_docs").alias("source_table"), F.lit("current").alias("kind"),
+        "doc_id", "fetched_at", "raw_json",
+    )
+    s = _t(spark, tables_dir, "series_docs").select(
+        F.lit("series_docs").alias("source_table"), "kind", "doc_id", "fetched_at", "raw_json"
+    )
+    return quality.schema_drift_keys(c.unionByName(s))
+
+
+def field_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.field_null_profile(flatten.stage_current(_t(spark, tables_dir, "current_docs")))
+
+
+def null_country_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair.null_country_duplicates(_t(spark, tables_dir, "cities"), _t(spark, tables_dir, "weather_raw"))
+
+
+def merge_duplicate_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    dim, facts = repair.merge_duplicate_cities(_t(spark, tables_dir, "cities"), _t(spark, tables_dir, "weather_raw"))
+    store = WeatherStore(spark, new_work_folder(spark, "repaired"))
+    store.publish_cities(dim)
+    store.append_facts(facts)
+    return store.read_facts()
+
+
+# -- training data and reports -----------------------------------------------
+
+def training_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.training_text(_t(spark, tables_dir, "weather_raw"), _t(spark, tables_dir, "cities"))
+
+
+def dataset_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    split = training.dataset_split(training_text(spark, tables_dir), seed)
+    folder = new_work_folder(spark, "dataset-split")
+    split.write.partitionBy("split").parquet(folder)
+    return spark.read.schema("id bigint, city_id bigint, day date, split string").parquet(folder)
+
+
+def duplicate_training_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.duplicate_training_texts(training_text(spark, tables_dir))
+
+
+def daily_report(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+    return daily.daily_report(
+        _t(spark, tables_dir, "weather_raw"), _t(spark, tables_dir, "cities"),
+        _t(spark, tables_dir, "report_templates"), tz,
+    )
+
+
+def clean_reference_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.clean_reference_reports(_t(spark, tables_dir, "report_refs"))
+
+
+def training_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.training_pairs(
+        training_text(spark, tables_dir), _t(spark, tables_dir, "cities"),
+        clean_reference_reports(spark, tables_dir),
+    )
+
+
+def report_rouge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rouge.report_rouge(_t(spark, tables_dir, "report_drafts"), _t(spark, tables_dir, "report_refs"))
+
+
+def rouge_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rouge.rouge_by_model(report_rouge(spark, tables_dir), _t(spark, tables_dir, "report_refs"))
