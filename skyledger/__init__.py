@@ -7,3 +7,14 @@ all with the DataFrame, Spark SQL and Structured Streaming APIs.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    # Ship this package's functions (pandas UDFs, stateful stream handlers) by
+    # value, so executors need not have the package installed.
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except ImportError:
+    pass

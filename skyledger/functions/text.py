@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Java regex flag (?U) makes \s match every Unicode white-space character.
 _EDGE_WS = r"(?U)^\s+|\s+$"
@@ -47,7 +48,7 @@ def whole_number(x: Column) -> Column:
     return F.round(dec, 0).cast("decimal(38,0)").cast("string")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """Unicode NFC normalisation (Arrow-batched; Spark has no built-in for it)."""
     return texts.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)

@@ -117,3 +117,35 @@ def check_load(new_dimension: DataFrame, stored_dimension: DataFrame, new_facts:
     problems = [name for name, df in counts.items() if not df.isEmpty()]
     if problems:
         raise ConstraintError("load rejected: " + ", ".join(problems))
+
+
+# Reference SQL (DuckDB dialect) for constraint_violations over the stored tables.
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'cities' AS table_name, 'name_null' AS rule, city_id AS row_id FROM cities WHERE name IS NULL
+  UNION ALL
+  SELECT 'cities', 'pk_duplicate', city_id FROM cities
+    WHERE city_id IN (SELECT city_id FROM cities GROUP BY city_id HAVING count(*) > 1)
+  UNION ALL
+  SELECT 'cities', 'unique_name_country', c.city_id FROM cities c JOIN (
+    SELECT name, country FROM cities GROUP BY name, country HAVING count(*) > 1
+  ) d ON c.name IS NOT DISTINCT FROM d.name AND c.country IS NOT DISTINCT FROM d.country
+  UNION ALL
+  SELECT 'weather_raw', 'ts_null', id FROM weather_raw WHERE ts IS NULL
+  UNION ALL
+  SELECT 'weather_raw', 'kind_null', id FROM weather_raw WHERE kind IS NULL
+  UNION ALL
+  SELECT 'weather_raw', 'payload_null', id FROM weather_raw WHERE payload IS NULL
+  UNION ALL
+  SELECT 'weather_raw', 'pk_duplicate', id FROM weather_raw
+    WHERE id IN (SELECT id FROM weather_raw GROUP BY id HAVING count(*) > 1)
+  UNION ALL
+  SELECT 'weather_raw', 'unique_fact_key', f.id FROM weather_raw f JOIN (
+    SELECT city_id, ts, source, kind FROM weather_raw GROUP BY ALL HAVING count(*) > 1
+  ) d ON f.city_id IS NOT DISTINCT FROM d.city_id AND f.ts IS NOT DISTINCT FROM d.ts
+     AND f.source IS NOT DISTINCT FROM d.source AND f.kind IS NOT DISTINCT FROM d.kind
+  UNION ALL
+  SELECT 'weather_raw', 'orphan_city', id FROM weather_raw
+    WHERE city_id IS NOT NULL AND city_id NOT IN (SELECT city_id FROM cities WHERE city_id IS NOT NULL)
+)
+"""

@@ -55,3 +55,21 @@ def merge_duplicate_cities(cities: DataFrame, facts: DataFrame) -> tuple[DataFra
     folded = first_per_key(touched, ["city_id", "ts", "source", "kind"], ["id"])
     repaired = untouched.unionByName(folded.select(*facts.columns))
     return kept_dim, repaired.select(*facts.columns)
+
+
+# Reference SQL (DuckDB dialect) for null_country_duplicates.
+NULL_COUNTRY_DUPLICATES_SQL = """
+WITH n AS (
+  SELECT name, count(*) AS n_ids, min(city_id) AS min_city_id
+  FROM cities WHERE country IS NULL GROUP BY name HAVING count(*) >= 2
+), ids AS (
+  SELECT c.city_id, c.name FROM cities c JOIN n USING (name) WHERE c.country IS NULL
+), f AS (
+  SELECT ids.name, count(*) AS n_facts,
+         count(DISTINCT (w.ts, coalesce(w.source, chr(0)), w.kind)) AS n_distinct_facts
+  FROM weather_raw w JOIN ids USING (city_id) GROUP BY ids.name
+)
+SELECT n.name, n.n_ids, n.min_city_id, coalesce(f.n_facts, 0) AS n_facts,
+       coalesce(f.n_distinct_facts, 0) AS n_distinct_facts
+FROM n LEFT JOIN f USING (name)
+"""
