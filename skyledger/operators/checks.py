@@ -88,33 +88,38 @@ class ConstraintError(ValueError):
 
 
 def check_load(new_dimension: DataFrame, stored_dimension: DataFrame, new_facts: DataFrame,
-               stored_fact_ids: DataFrame) -> None:
+               stored_fact_ids: DataFrame | None) -> None:
     """Reject a load whose results would break a constraint, before anything is written.
 
     Only what the load adds is checked, so rows already stored (even dirty ones)
     never block a load: new cities need a name and an id unused by any other row;
     new facts need ts, kind and payload, a unique natural key, an id unused by any
-    stored or new fact, and a city present in the new dimension.
+    stored or new fact, and a city present in the new dimension.  All checks run
+    as one Spark job.  The stored-id probe scans only the `id` column of the fact
+    table and hashes the (small) set of new ids, so the large side is never
+    shuffled; pass `stored_fact_ids=None` to skip it.
     """
+    def tag(df: DataFrame, problem: str) -> DataFrame:
+        return df.select(F.lit(problem).alias("problem"))
+
     added = new_dimension.join(stored_dimension.select("city_id"), "city_id", "left_anti")
-    dims = new_dimension.groupBy("city_id").count().where(F.col("count") > 1)
-    fk = new_facts.groupBy("name", "country", "ts", "source", "kind").count().where(F.col("count") > 1)
-    fid = new_facts.groupBy("id").count().where(F.col("count") > 1)
-    nulls = new_facts.where(
-        F.col("ts").isNull() | F.col("kind").isNull() | F.col("payload").isNull()
-    )
-    clash = new_facts.select("id").join(stored_fact_ids.select("id"), "id", "left_semi")
-    orphans = new_facts.join(new_dimension.select("city_id"), "city_id", "left_anti")
-    counts = {
-        "new city without name": added.where(F.col("name").isNull()),
-        "city_id repeated": dims,
-        "fact key repeated": fk,
-        "fact id repeated": fid,
-        "fact with NULL ts, kind or payload": nulls,
-        "fact id already stored": clash,
-        "fact without city": orphans,
-    }
-    problems = [name for name, df in counts.items() if not df.isEmpty()]
+    parts = [
+        tag(added.where(F.col("name").isNull()), "new city without name"),
+        tag(new_dimension.groupBy("city_id").count().where(F.col("count") > 1), "city_id repeated"),
+        tag(new_facts.groupBy("name", "country", "ts", "source", "kind").count().where(F.col("count") > 1),
+            "fact key repeated"),
+        tag(new_facts.groupBy("id").count().where(F.col("count") > 1), "fact id repeated"),
+        tag(new_facts.where(F.col("ts").isNull() | F.col("kind").isNull() | F.col("payload").isNull()),
+            "fact with NULL ts, kind or payload"),
+        tag(new_facts.join(new_dimension.select("city_id"), "city_id", "left_anti"), "fact without city"),
+    ]
+    if stored_fact_ids is not None:
+        clash = stored_fact_ids.select("id").join(new_facts.select("id"), "id", "left_semi")
+        parts.append(tag(clash, "fact id already stored"))
+    found = parts[0]
+    for p in parts[1:]:
+        found = found.unionByName(p)
+    problems = sorted(r["problem"] for r in found.distinct().collect())
     if problems:
         raise ConstraintError("load rejected: " + ", ".join(problems))
 

@@ -11,9 +11,11 @@ Every load follows one plan:
    wins);
 4. check constraints of both results, publish the dimension, append the facts.
 
-The new dimension and the new facts are each materialised once with
-`checkpoint()` (in the cluster's shared checkpoint folder), which cuts lineage
-before the store they were computed from is changed.
+The new facts are written once to a staging folder of the store (a shared
+folder), which cuts their lineage before the fact table they were computed
+from is appended to; the new dimension is cached, since its inputs never change.
+Parsed documents are cached for the length of one load, as they feed the
+quarantine, the dimension and the facts.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +58,11 @@ class LoadResult:
     snapshot: str | None
 
 
+def _cached(parsed: DataFrame) -> DataFrame:
+    """Parsed documents without their raw text, cached for the length of one load."""
+    return parsed.drop("raw_json").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _quarantine_documents(store: WeatherStore, parsed: DataFrame, table: str, load_id: str,
                           skip_reasons: Sequence[str] = ()) -> None:
     bad = parsed.where(F.col("reason").isNotNull())
@@ -76,6 +84,7 @@ def load_readings(
     fact_filter=None,
     stored_window: tuple[int, int] | None = None,
     publish_facts: bool = True,
+    check_stored_ids: bool = True,
 ) -> LoadResult:
     """Merge staged readings into the store (steps 2-4 of the module plan).
 
@@ -85,12 +94,17 @@ def load_readings(
     batch's fact times are known to lie in `stored_window` (epoch micros), only
     those dates of the stored facts are read for the first-load-wins check.
     With `publish_facts=False` the load stops after publishing the dimension.
+    `check_stored_ids` probes the stored ids for a clash with the new ones (a scan
+    of the `id` column; ids are 64-bit hashes of the natural key).
     """
     spark = store.spark
     checkpoint_root(spark)
     stored_dim = store.read_cities()
     coords = latest_city_coords(readings, order)
-    new_dim = upsert_cities(stored_dim, coords).checkpoint()
+    # The dimension's inputs are immutable (an old snapshot and the batch), so a
+    # cached copy may safely be recomputed; the facts below read the table they
+    # are appended to, so they are staged to a written folder before the append.
+    new_dim = upsert_cities(stored_dim, coords).persist(StorageLevel.MEMORY_AND_DISK)
 
     cands = readings.where(F.col("name").isNotNull() & F.col("ts").isNotNull())
     if fact_filter is not None:
@@ -101,10 +115,11 @@ def load_readings(
         store.read_facts_between(*stored_window) if stored_window is not None else store.read_facts()
     )
     fresh = new_facts_anti_join(firsts, stored_fact_keys(stored, new_dim, source, kind))
-    new_facts = fact_rows(fresh, source, kind).checkpoint()
+    new_facts = store.stage(fact_rows(fresh, source, kind), f"facts-{uuid.uuid4().hex[:12]}")
 
-    check_load(new_dim, stored_dim, new_facts, store.read_facts())
+    check_load(new_dim, stored_dim, new_facts, store.read_facts() if check_stored_ids else None)
     snapshot = store.publish_cities(new_dim)
+    new_dim.unpersist()
     if publish_facts:
         store.append_facts(new_facts)
         appended = new_facts
@@ -121,27 +136,33 @@ def backfill_load(store: WeatherStore, series_docs: DataFrame, *, source: str =
     without a time are quarantined.
     """
     load_id = f"backfill-{uuid.uuid4().hex[:8]}"
-    parsed = parse_series_documents(series_docs.where(F.col("kind") == "init"))
+    parsed = _cached(parse_series_documents(series_docs.where(F.col("kind") == "init")))
     _quarantine_documents(store, parsed, "series_docs", load_id, skip_reasons=("empty_series",))
     readings = series_readings(parsed, forecast=False)
-    named_no_time = readings.where(F.col("ts").isNull()).select(
+    no_time = readings.where(F.col("ts").isNull()).select(
         F.lit("series_docs").alias("source_table"), "doc_id", "pos", F.lit("null_ts").alias("reason")
     )
-    store.quarantine(named_no_time, load_id)
-    return load_readings(
-        store, readings, source=source, kind=kind, order=["fetched_at", "doc_id", "pos"],
-        publish_facts=publish_facts,
-    )
+    store.quarantine(no_time, load_id)
+    try:
+        return load_readings(
+            store, readings, source=source, kind=kind, order=["fetched_at", "doc_id", "pos"],
+            publish_facts=publish_facts,
+        )
+    finally:
+        parsed.unpersist()
 
 
 def forecast_load(store: WeatherStore, series_docs: DataFrame, *, source: str = "openweather",
                   kind: str = "forecast") -> LoadResult:
     """Load forecast series as facts; the earliest issued forecast for each time wins."""
     load_id = f"forecast-{uuid.uuid4().hex[:8]}"
-    parsed = parse_series_documents(series_docs.where(F.col("kind") == "forecast"))
+    parsed = _cached(parse_series_documents(series_docs.where(F.col("kind") == "forecast")))
     _quarantine_documents(store, parsed, "series_docs", load_id, skip_reasons=("empty_series",))
     readings = series_readings(parsed, forecast=False)
-    return load_readings(store, readings, source=source, kind=kind, order=["fetched_at", "doc_id", "pos"])
+    try:
+        return load_readings(store, readings, source=source, kind=kind, order=["fetched_at", "doc_id", "pos"])
+    finally:
+        parsed.unpersist()
 
 
 def daily_load(store: WeatherStore, current_docs: DataFrame, as_of: dt.date, tz: str = "UTC",
@@ -154,19 +175,22 @@ def daily_load(store: WeatherStore, current_docs: DataFrame, as_of: dt.date, tz:
     """
     load_id = f"daily-{as_of.isoformat()}-{uuid.uuid4().hex[:8]}"
     batch = current_docs.where(in_local_day(F.col("fetched_at"), as_of, tz))
-    parsed = parse_current_documents(batch)
+    parsed = _cached(parse_current_documents(batch))
     _quarantine_documents(store, parsed, "current_docs", load_id)
     readings = current_readings(parsed).dropDuplicates(["doc_id"])
-    return load_readings(
-        store,
-        readings,
-        source="openweather",
-        kind="current",
-        order=["fetched_at", "doc_id"],
-        fact_filter=in_local_day(F.col("ts"), as_of, tz),
-        stored_window=day_bounds_micros(as_of, tz),
-        publish_facts=publish_facts,
-    )
+    try:
+        return load_readings(
+            store,
+            readings,
+            source="openweather",
+            kind="current",
+            order=["fetched_at", "doc_id"],
+            fact_filter=in_local_day(F.col("ts"), as_of, tz),
+            stored_window=day_bounds_micros(as_of, tz),
+            publish_facts=publish_facts,
+        )
+    finally:
+        parsed.unpersist()
 
 
 def daily_run(store: WeatherStore, current_docs: DataFrame, series_docs: DataFrame,

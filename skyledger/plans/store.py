@@ -138,6 +138,15 @@ class WeatherStore:
         )
         out.write.mode("append").parquet(self.quarantine_path)
 
+    def stage(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write `rows` once under `_staging/<name>` and return them read back.
+
+        Cuts the lineage of rows computed from the store before the store changes.
+        """
+        path = f"{self.root}/_staging/{name}"
+        rows.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def seed(self, cities: DataFrame, facts: DataFrame) -> "WeatherStore":
         """Initialise the store from existing dimension and fact tables."""
         self.publish_cities(cities)
