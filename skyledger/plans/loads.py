@@ -63,6 +63,13 @@ def _cached(parsed: DataFrame) -> DataFrame:
     return parsed.drop("raw_json").persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _readings_without_time(readings: DataFrame) -> DataFrame:
+    """Series readings that cannot become facts because their time is missing."""
+    return readings.where(F.col("ts").isNull()).select(
+        F.lit("series_docs").alias("source_table"), "doc_id", "pos", F.lit("null_ts").alias("reason")
+    )
+
+
 def _quarantine_documents(store: WeatherStore, parsed: DataFrame, table: str, load_id: str,
                           skip_reasons: Sequence[str] = ()) -> None:
     bad = parsed.where(F.col("reason").isNotNull())
@@ -139,10 +146,7 @@ def backfill_load(store: WeatherStore, series_docs: DataFrame, *, source: str =
     parsed = _cached(parse_series_documents(series_docs.where(F.col("kind") == "init")))
     _quarantine_documents(store, parsed, "series_docs", load_id, skip_reasons=("empty_series",))
     readings = series_readings(parsed, forecast=False)
-    no_time = readings.where(F.col("ts").isNull()).select(
-        F.lit("series_docs").alias("source_table"), "doc_id", "pos", F.lit("null_ts").alias("reason")
-    )
-    store.quarantine(no_time, load_id)
+    store.quarantine(_readings_without_time(readings), load_id)
     try:
         return load_readings(
             store, readings, source=source, kind=kind, order=["fetched_at", "doc_id", "pos"],
@@ -159,6 +163,7 @@ def forecast_load(store: WeatherStore, series_docs: DataFrame, *, source: str =
     parsed = _cached(parse_series_documents(series_docs.where(F.col("kind") == "forecast")))
     _quarantine_documents(store, parsed, "series_docs", load_id, skip_reasons=("empty_series",))
     readings = series_readings(parsed, forecast=False)
+    store.quarantine(_readings_without_time(readings), load_id)
     try:
         return load_readings(store, readings, source=source, kind=kind, order=["fetched_at", "doc_id", "pos"])
     finally:

@@ -63,6 +63,15 @@ def _update_hour(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         state.remove()
         yield _summary(key, kept, True)
         return
+    window_start = pd.Timestamp(key[2])
+    timeout_ms = int(window_start.timestamp() * 1000) + HOUR_MS + LATENESS_HOURS * HOUR_MS
+    watermark_ms = state.getCurrentWatermarkMs()
+    if not state.exists and timeout_ms <= watermark_ms:
+        # The hour was already final and emitted; a reading arriving now is late
+        # (typically a re-delivered copy) and must not reopen it.
+        for _ in batches:
+            pass
+        return
     kept = json.loads(state.get[0]) if state.exists else {}
     for pdf in batches:
         for ts_us, fetched_us, doc_id, temp in zip(pdf["ts_us"], pdf["fetched_us"], pdf["doc_id"], pdf["temp"]):
@@ -72,9 +81,7 @@ def _update_hour(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
             if old is None or (cand[0], cand[1]) < (old[0], old[1]):
                 kept[k] = cand
     state.update((json.dumps(kept),))
-    window_start = pd.Timestamp(key[2])
-    end_ms = int(window_start.timestamp() * 1000) + HOUR_MS
-    state.setTimeoutTimestamp(end_ms + LATENESS_HOURS * HOUR_MS)
+    state.setTimeoutTimestamp(max(timeout_ms, watermark_ms))
     yield _summary(key, kept, False)
 
 
