@@ -206,3 +206,106 @@ def stage_forecasts(series_docs: DataFrame, keep: Sequence[str] = ()) -> DataFra
         lead.alias("lead_hours"),
         "temp_min", "temp_max", "pressure", "clouds", "pop", "rain_3h",
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views) stating what
+# validation and staging return; the test suite checks the Spark jobs against it.
+# A humidity value is acceptable when absent, JSON null, an integer literal, or
+# a JSON string of an optional sign and digits.
+_GOOD_HUMIDITY = (
+    "({h} IS NULL OR json_type({h}) = 'NULL' OR regexp_full_match({h}, '-?[0-9]+') "
+    "OR (json_type({h}) = 'VARCHAR' AND regexp_full_match(json_extract_string({h}, '$'), '[+-]?[0-9]+')))"
+)
+_NUMBER = "CASE WHEN json_type({doc}, '{path}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract({doc}, '{path}') AS DOUBLE) END"
+_HUMIDITY = (
+    "CASE WHEN json_type({h}) IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(CAST({h} AS VARCHAR) AS INTEGER) "
+    "WHEN json_type({h}) = 'VARCHAR' THEN TRY_CAST(json_extract_string({h}, '$') AS INTEGER) END"
+)
+
+
+def _reading_sql(doc: str, prefix: str) -> str:
+    """DuckDB select list of one reading's fields from JSON `doc` under `prefix`."""
+    def num(p: str) -> str:
+        return _NUMBER.format(doc=doc, path=f"{prefix}{p}")
+
+    h = f"json_extract({doc}, '{prefix}.main.humidity')"
+    ts = (f"CASE WHEN json_type({doc}, '{prefix}.dt') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN "
+          f"make_timestamp(CAST(round(CAST(json_extract({doc}, '{prefix}.dt') AS DOUBLE) * 1000000) AS BIGINT)) END")
+    return ",\n  ".join([
+        f"{ts} AS ts",
+        f"{num('.main.temp')} AS temp",
+        f"{num('.main.feels_like')} AS feels_like",
+        f"{_HUMIDITY.format(h=h)} AS humidity",
+        f"{num('.wind.speed')} AS wind_speed",
+        f"nullif(json_extract_string({doc}, '{prefix}.weather[0].description'), '') AS description",
+    ])
+
+
+VALIDATE_DOCUMENTS_SQL = f"""
+WITH c AS (
+  SELECT doc_id, any_value(http_status) AS http_status, any_value(raw_json) AS raw
+  FROM current_docs GROUP BY doc_id
+), s AS (
+  SELECT doc_id, any_value(raw_json) AS raw FROM series_docs GROUP BY doc_id
+), checked AS (
+  SELECT 'current_docs' AS source_table, doc_id,
+    CASE WHEN http_status <> 200 THEN 'http_error'
+         WHEN NOT json_valid(raw) THEN 'malformed'
+         WHEN json_type(raw) <> 'OBJECT' THEN 'not_object'
+         WHEN NOT {_GOOD_HUMIDITY.format(h="json_extract(raw, '$.main.humidity')")} THEN 'bad_humidity'
+    END AS reason
+  FROM c
+  UNION ALL
+  SELECT 'series_docs', doc_id,
+    CASE WHEN NOT json_valid(raw) THEN 'malformed'
+         WHEN json_type(raw) <> 'OBJECT' THEN 'not_object'
+         WHEN coalesce(json_type(raw, '$.city'), 'NULL') = 'NULL'
+           OR (json_type(raw, '$.city') = 'OBJECT' AND len(json_keys(raw, '$.city')) = 0)
+           OR coalesce(json_type(raw, '$.list'), 'NULL') <> 'ARRAY'
+           OR json_array_length(raw, '$.list') = 0 THEN 'empty_series'
+         WHEN list_contains(list_transform(json_extract(raw, '$.list[*]'), lambda e: json_type(e)), 'NULL')
+           THEN 'null_element'
+         WHEN NOT list_bool_and(list_transform(json_extract(raw, '$.list[*]'),
+           lambda e: {_GOOD_HUMIDITY.format(h="json_extract(e, '$.main.humidity')")})) THEN 'bad_humidity'
+    END
+  FROM s
+)
+SELECT source_table, doc_id, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+STAGE_CURRENT_SQL = f"""
+WITH d AS (
+  SELECT doc_id, any_value(fetched_at) AS fetched_at, any_value(raw_json) AS raw
+  FROM current_docs GROUP BY doc_id
+), bad AS (
+  SELECT doc_id FROM ({VALIDATE_DOCUMENTS_SQL}) WHERE source_table = 'current_docs'
+)
+SELECT doc_id, fetched_at,
+  nullif(json_extract_string(raw, '$.name'), '') AS name,
+  nullif(json_extract_string(raw, '$.sys.country'), '') AS country,
+  {_NUMBER.format(doc="raw", path="$.coord.lat")} AS lat,
+  {_NUMBER.format(doc="raw", path="$.coord.lon")} AS lon,
+  {_reading_sql("raw", "$")}
+FROM d WHERE doc_id NOT IN (SELECT doc_id FROM bad)
+"""
+
+STAGE_HISTORY_SQL = f"""
+WITH d AS (
+  SELECT doc_id, any_value(fetched_at) AS fetched_at, any_value(raw_json) AS raw
+  FROM series_docs WHERE kind = 'init' GROUP BY doc_id
+), bad AS (
+  SELECT doc_id FROM ({VALIDATE_DOCUMENTS_SQL}) WHERE source_table = 'series_docs'
+), e AS (
+  SELECT d.doc_id, d.fetched_at, d.raw, CAST(p.i AS INTEGER) AS pos,
+         json_extract(d.raw, '$.list[' || p.i || ']') AS el
+  FROM d, range(CAST(json_array_length(d.raw, '$.list') AS BIGINT)) p(i)
+  WHERE d.doc_id NOT IN (SELECT doc_id FROM bad)
+)
+SELECT doc_id, pos, fetched_at,
+  nullif(json_extract_string(raw, '$.city.name'), '') AS name,
+  nullif(json_extract_string(raw, '$.city.country'), '') AS country,
+  {_NUMBER.format(doc="raw", path="$.city.coord.lat")} AS lat,
+  {_NUMBER.format(doc="raw", path="$.city.coord.lon")} AS lon,
+  {_reading_sql("el", "$")}
+FROM e
+"""
