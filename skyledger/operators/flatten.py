@@ -275,7 +275,8 @@ SELECT source_table, doc_id, reason FROM checked WHERE reason IS NOT NULL
 
 STAGE_CURRENT_SQL = f"""
 WITH d AS (
-  SELECT doc_id, any_value(fetched_at) AS fetched_at, any_value(raw_json) AS raw
+  SELECT doc_id, any_value(fetched_at) AS fetched_at,
+         CASE WHEN json_valid(any_value(raw_json)) THEN any_value(raw_json) END AS raw
   FROM current_docs GROUP BY doc_id
 ), bad AS (
   SELECT doc_id FROM ({VALIDATE_DOCUMENTS_SQL}) WHERE source_table = 'current_docs'
@@ -291,7 +292,8 @@ FROM d WHERE doc_id NOT IN (SELECT doc_id FROM bad)
 
 STAGE_HISTORY_SQL = f"""
 WITH d AS (
-  SELECT doc_id, any_value(fetched_at) AS fetched_at, any_value(raw_json) AS raw
+  SELECT doc_id, any_value(fetched_at) AS fetched_at,
+         CASE WHEN json_valid(any_value(raw_json)) THEN any_value(raw_json) END AS raw
   FROM series_docs WHERE kind = 'init' GROUP BY doc_id
 ), bad AS (
   SELECT doc_id FROM ({VALIDATE_DOCUMENTS_SQL}) WHERE source_table = 'series_docs'
