@@ -38,3 +38,13 @@ def city_id(name: Column, country: Column) -> Column:
 
 def fact_id(name: Column, country: Column, ts: Column, source: Column, kind: Column) -> Column:
     return key_id("fact", name, country, ts_text(ts), source, kind)
+
+
+def key_id_sql(tag: str, *fields: str) -> str:
+    """The same id written as DuckDB SQL over field expressions (for reference SQL)."""
+    enc = " || '|' || ".join(
+        [f"'{tag}'"] + [f"(CASE WHEN {f} IS NULL THEN 'N' ELSE 'V' || length({f}) || ':' || {f} END)" for f in fields]
+    )
+    u = f"CAST('0x' || substr(md5({enc}), 1, 16) AS UBIGINT)"
+    return (f"CAST(CAST({u} AS HUGEINT) - CASE WHEN {u} >= 9223372036854775808 "
+            f"THEN CAST(18446744073709551616 AS HUGEINT) ELSE 0 END AS BIGINT)")

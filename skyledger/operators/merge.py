@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.ids import city_id as city_id_of
 from skyledger.functions.ids import fact_id as fact_id_of
+from skyledger.functions.ids import key_id_sql
 from skyledger.tables import PAYLOAD_TYPE
 
 CITY_KEY = ["name", "country"]
@@ -183,3 +184,86 @@ def fact_rows(rows: DataFrame, source: str, kind: str) -> DataFrame:
         payload_of().alias("payload"),
         "city_id",
     )
+
+
+def _on_staged(sql: str) -> str:
+    from skyledger.operators.flatten import STAGE_CURRENT_SQL
+
+    return f"WITH staged AS ({STAGE_CURRENT_SQL})\nSELECT * FROM (\n{sql}\n)"
+
+
+_CITY_ID_SQL = key_id_sql("city", "name", "country")
+_FACT_ID_SQL = key_id_sql("fact", "name", "country", "CAST(epoch_us(ts) AS VARCHAR)", "source", "kind")
+_PAYLOAD_SQL = (
+    "struct_pack(dt := CAST(round_even(CAST(epoch_us(ts) AS DECIMAL(20,0)) / 1000000, 0) AS BIGINT), "
+    "main := struct_pack(temp := temp, feels_like := feels_like, humidity := humidity), "
+    "wind := struct_pack(speed := wind_speed), weather := [struct_pack(description := description)])"
+)
+
+# Reference SQL (DuckDB dialect) for the keyed merges, over the staged current
+# readings of all documents and the stored tables.
+DISTINCT_CITIES_SQL = _on_staged(
+    "SELECT DISTINCT name, country, lat, lon FROM staged WHERE name IS NOT NULL"
+)
+
+_UPSERTED_DIMENSION = f"""
+batch AS (
+  SELECT name, country, arg_max_null(struct_pack(lat := lat, lon := lon), (fetched_at, doc_id)) AS c
+  FROM staged WHERE name IS NOT NULL GROUP BY name, country
+), dimension AS (
+  SELECT s.city_id, s.name, s.country,
+         CASE WHEN b.name IS NULL THEN s.lat ELSE b.c.lat END AS lat,
+         CASE WHEN b.name IS NULL THEN s.lon ELSE b.c.lon END AS lon
+  FROM cities s LEFT JOIN batch b ON s.name = b.name AND s.country IS NOT DISTINCT FROM b.country
+  UNION ALL
+  SELECT {_CITY_ID_SQL} AS city_id, name, country, c.lat, c.lon FROM batch b
+  WHERE NOT EXISTS (SELECT 1 FROM cities s WHERE s.name = b.name AND s.country IS NOT DISTINCT FROM b.country)
+)"""
+
+UPSERT_CITIES_SQL = _on_staged(f"WITH {_UPSERTED_DIMENSION}\nSELECT * FROM dimension")
+
+LOOKUP_CITY_SQL = _on_staged(f"""
+WITH {_UPSERTED_DIMENSION}, keys AS (
+  SELECT name, country, min(city_id) AS city_id FROM dimension GROUP BY name, country
+)
+SELECT r.doc_id, k.city_id, r.name, r.country, r.ts
+FROM staged r JOIN keys k ON r.name = k.name AND r.country IS NOT DISTINCT FROM k.country
+""")
+
+_FIRSTS = """
+firsts AS (
+  SELECT name, country, ts, arg_min(doc_id, (fetched_at, doc_id)) AS doc_id
+  FROM staged WHERE name IS NOT NULL AND ts IS NOT NULL GROUP BY name, country, ts
+)"""
+
+DEDUP_FACT_KEYS_SQL = _on_staged(f"WITH {_FIRSTS}\nSELECT * FROM firsts")
+
+_NOT_STORED = """
+NOT EXISTS (
+  SELECT 1 FROM weather_raw w JOIN cities c ON w.city_id = c.city_id
+  WHERE w.source = 'openweather' AND w.kind = 'current' AND w.ts = f.ts
+    AND c.name = f.name AND c.country IS NOT DISTINCT FROM f.country
+)"""
+
+NEW_FACTS_ANTI_JOIN_SQL = _on_staged(f"WITH {_FIRSTS}\nSELECT * FROM firsts f WHERE {_NOT_STORED}")
+
+INSERT_NEW_FACTS_SQL = _on_staged(f"""
+WITH {_FIRSTS}, fresh AS (
+  SELECT r.*, 'openweather' AS source, 'current' AS kind
+  FROM firsts f JOIN staged r USING (doc_id) WHERE {_NOT_STORED}
+)
+SELECT name, country, ts, source, kind, {_FACT_ID_SQL} AS id, {_PAYLOAD_SQL} AS payload FROM fresh
+""")
+
+BUILD_PAYLOAD_SQL = _on_staged(
+    f"SELECT doc_id, ts, 'openweather' AS source, 'current' AS kind, {_PAYLOAD_SQL} AS payload "
+    "FROM staged WHERE ts IS NOT NULL"
+)
+
+SURROGATE_IDS_SQL = _on_staged(f"""
+SELECT 'city' AS kind, name, country, CAST(NULL AS TIMESTAMP) AS ts, {_CITY_ID_SQL} AS id
+FROM (SELECT DISTINCT name, country FROM staged WHERE name IS NOT NULL)
+UNION ALL
+SELECT 'fact', name, country, ts, {key_id_sql("fact", "name", "country", "CAST(epoch_us(ts) AS VARCHAR)", "'openweather'", "'current'")}
+FROM (SELECT DISTINCT name, country, ts FROM staged WHERE name IS NOT NULL AND ts IS NOT NULL)
+""")
