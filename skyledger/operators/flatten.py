@@ -311,3 +311,35 @@ SELECT doc_id, pos, fetched_at,
   {_reading_sql("el", "$")}
 FROM e
 """
+
+STAGE_FORECASTS_SQL = f"""
+WITH d AS (
+  SELECT doc_id, any_value(fetched_at) AS fetched_at,
+         CASE WHEN json_valid(any_value(raw_json)) THEN any_value(raw_json) END AS raw
+  FROM series_docs WHERE kind = 'forecast' GROUP BY doc_id
+), bad AS (
+  SELECT doc_id FROM ({VALIDATE_DOCUMENTS_SQL}) WHERE source_table = 'series_docs'
+), e AS (
+  SELECT d.doc_id, d.fetched_at, d.raw, CAST(p.i AS INTEGER) AS pos,
+         json_extract(d.raw, '$.list[' || p.i || ']') AS el
+  FROM d, range(CAST(json_array_length(d.raw, '$.list') AS BIGINT)) p(i)
+  WHERE d.doc_id NOT IN (SELECT doc_id FROM bad)
+), r AS (
+  SELECT doc_id, pos, fetched_at AS issued_at,
+    nullif(json_extract_string(raw, '$.city.name'), '') AS name,
+    nullif(json_extract_string(raw, '$.city.country'), '') AS country,
+    {_NUMBER.format(doc="raw", path="$.city.coord.lat")} AS lat,
+    {_NUMBER.format(doc="raw", path="$.city.coord.lon")} AS lon,
+    {_reading_sql("el", "$")},
+    {_NUMBER.format(doc="el", path="$.main.temp_min")} AS temp_min,
+    {_NUMBER.format(doc="el", path="$.main.temp_max")} AS temp_max,
+    CASE WHEN json_type(el, '$.main.pressure') IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract(el, '$.main.pressure') AS INTEGER) END AS pressure,
+    CASE WHEN json_type(el, '$.clouds.all') IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract(el, '$.clouds.all') AS INTEGER) END AS clouds,
+    {_NUMBER.format(doc="el", path="$.pop")} AS pop,
+    {_NUMBER.format(doc="el", path='$.rain."3h"')} AS rain_3h
+  FROM e
+)
+SELECT *, CAST(epoch_us(ts) - epoch_us(issued_at) AS DOUBLE) / 3600000000.0 AS lead_hours FROM r
+"""

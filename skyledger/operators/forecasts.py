@@ -106,3 +106,53 @@ def latest_forecast_asof(staged_forecasts: DataFrame, as_of: dt.datetime) -> Dat
     ).select("name", "country", "ts", "issued_at", "doc_id", "pos", "temp", "description")
     latest = first_per_key(r, ["name", "country", "ts"], ["issued_at", "doc_id", "pos"], latest=True)
     return latest.select("name", "country", "ts", "issued_at", "doc_id", "temp", "description")
+
+
+def _on_staged_forecasts(sql: str) -> str:
+    from skyledger.operators.flatten import STAGE_CURRENT_SQL, STAGE_FORECASTS_SQL
+
+    return (f"WITH staged AS ({STAGE_CURRENT_SQL}), fc AS ({STAGE_FORECASTS_SQL})\n"
+            f"SELECT * FROM (\n{sql}\n)")
+
+
+# Reference SQL (DuckDB dialect) for the forecast analytics.
+FORECAST_VS_OBSERVED_SQL = _on_staged_forecasts("""
+SELECT f.doc_id, f.pos, any_value(f.name) AS name, any_value(f.country) AS country, any_value(f.ts) AS ts,
+       any_value(f.lead_hours) AS lead_hours, any_value(f.temp) AS forecast_temp,
+       arg_min(o.temp, (abs(epoch_us(o.ts) - epoch_us(f.ts)), o.ts, o.doc_id)) AS observed_temp,
+       arg_min(o.doc_id, (abs(epoch_us(o.ts) - epoch_us(f.ts)), o.ts, o.doc_id)) AS obs_doc_id,
+       any_value(f.temp) - arg_min(o.temp, (abs(epoch_us(o.ts) - epoch_us(f.ts)), o.ts, o.doc_id)) AS error
+FROM fc f JOIN staged o
+  ON f.name = o.name AND f.country IS NOT DISTINCT FROM o.country
+ AND abs(epoch_us(o.ts) - epoch_us(f.ts)) <= 1800000000
+WHERE f.name IS NOT NULL AND f.ts IS NOT NULL AND f.temp IS NOT NULL AND f.lead_hours > 0
+  AND o.ts IS NOT NULL AND o.temp IS NOT NULL
+GROUP BY f.doc_id, f.pos
+""")
+
+FORECAST_ERROR_BY_LEAD_SQL = f"""
+SELECT CAST(floor(lead_hours / 24) AS INTEGER) AS lead_day, count(*) AS n,
+       avg(abs(error)) AS mae, avg(error) AS bias
+FROM ({FORECAST_VS_OBSERVED_SQL}) GROUP BY 1
+"""
+
+FORECAST_REVISIONS_SQL = _on_staged_forecasts("""
+SELECT name, country, ts, count(DISTINCT issued_at) AS n_issues,
+       arg_min(temp, (issued_at, doc_id, pos)) AS first_temp,
+       arg_max(temp, (issued_at, doc_id, pos)) AS last_temp,
+       max(temp) - min(temp) AS spread
+FROM fc WHERE name IS NOT NULL AND ts IS NOT NULL AND temp IS NOT NULL
+GROUP BY name, country, ts HAVING count(DISTINCT issued_at) >= 2
+""")
+
+LATEST_FORECAST_ASOF_SQL = _on_staged_forecasts("""
+SELECT name, country, ts,
+       arg_max(issued_at, (issued_at, doc_id, pos)) AS issued_at,
+       arg_max(doc_id, (issued_at, doc_id, pos)) AS doc_id,
+       arg_max_null(temp, (issued_at, doc_id, pos)) AS temp,
+       arg_max_null(description, (issued_at, doc_id, pos)) AS description
+FROM fc
+WHERE name IS NOT NULL AND ts IS NOT NULL
+  AND issued_at <= TIMESTAMPTZ '2026-04-15 12:00:00+00' AND ts > TIMESTAMP '2026-04-15 12:00:00'
+GROUP BY name, country, ts
+""")
