@@ -154,3 +154,14 @@ SELECT DISTINCT * FROM (
     WHERE city_id IS NOT NULL AND city_id NOT IN (SELECT city_id FROM cities WHERE city_id IS NOT NULL)
 )
 """
+
+
+def _today_filter_sql() -> str:
+    from skyledger.operators.flatten import STAGE_CURRENT_SQL
+
+    return (f"SELECT * FROM ({STAGE_CURRENT_SQL}) "
+            "WHERE ts >= TIMESTAMP '2026-04-15' AND ts < TIMESTAMP '2026-04-16'")
+
+
+# Reference SQL (DuckDB dialect) of the staged readings dated 2026-04-15 in UTC.
+TODAY_FILTER_SQL = _today_filter_sql()

@@ -227,3 +227,53 @@ def catch_up_daily_loads(store: WeatherStore, current_docs: DataFrame, first: dt
     for o in outs[1:]:
         out = out.unionByName(o)
     return out
+
+
+def _fact_output_sql(readings_cte: str, order: str, source: str, kind: str, where: str = "TRUE") -> str:
+    """DuckDB SQL of the facts a load appends, given a CTE body named `r` of readings."""
+    from skyledger.functions.ids import key_id_sql
+    from skyledger.operators.merge import _PAYLOAD_SQL
+
+    fid = key_id_sql("fact", "name", "country", "CAST(epoch_us(ts) AS VARCHAR)", "source", "kind")
+    return f"""
+WITH r AS ({readings_cte}), firsts AS (
+  SELECT name, country, ts, arg_min(x, ({order})) AS x
+  FROM (SELECT *, struct_pack(temp := temp, feels_like := feels_like, humidity := humidity,
+                              wind_speed := wind_speed, description := description) AS x FROM r)
+  WHERE name IS NOT NULL AND ts IS NOT NULL AND {where}
+  GROUP BY name, country, ts
+), fresh AS (
+  SELECT name, country, ts, '{source}' AS source, '{kind}' AS kind, x.temp AS temp, x.feels_like AS feels_like,
+         x.humidity AS humidity, x.wind_speed AS wind_speed, x.description AS description
+  FROM firsts f
+  WHERE NOT EXISTS (
+    SELECT 1 FROM weather_raw w JOIN cities c ON w.city_id = c.city_id
+    WHERE w.source = '{source}' AND w.kind = '{kind}' AND w.ts = f.ts
+      AND c.name = f.name AND c.country IS NOT DISTINCT FROM f.country
+  )
+)
+SELECT name, country, ts, source, kind, {fid} AS id, {_PAYLOAD_SQL} AS payload FROM fresh
+"""
+
+
+def _reference_sql():
+    from skyledger.operators.flatten import STAGE_CURRENT_SQL, STAGE_FORECASTS_SQL, STAGE_HISTORY_SQL
+
+    daily = _fact_output_sql(
+        f"SELECT * FROM ({STAGE_CURRENT_SQL}) WHERE timezone('UTC', fetched_at) >= TIMESTAMP '2026-04-15' "
+        "AND timezone('UTC', fetched_at) < TIMESTAMP '2026-04-16'",
+        "fetched_at, doc_id", "openweather", "current",
+        "ts >= TIMESTAMP '2026-04-15' AND ts < TIMESTAMP '2026-04-16'",
+    )
+    backfill = _fact_output_sql(STAGE_HISTORY_SQL, "fetched_at, doc_id, pos", "bootstrap", "forecast")
+    forecast = _fact_output_sql(
+        f"SELECT *, issued_at AS fetched_at FROM ({STAGE_FORECASTS_SQL})",
+        "fetched_at, doc_id, pos", "openweather", "forecast",
+    )
+    return daily, backfill, forecast
+
+
+# Reference SQL (DuckDB dialect) of the facts appended by one daily load
+# (processing day 2026-04-15, UTC), one backfill load and one forecast load on
+# the stored tables.
+DAILY_LOAD_SQL, BACKFILL_LOAD_SQL, FORECAST_LOAD_SQL = _reference_sql()
