@@ -105,3 +105,62 @@ def training_pairs(texts: DataFrame, cities: DataFrame, cleaned_refs: DataFrame)
     ref_city = r.join(c, cond).select("ref_id", "city_id", "day", "lang", "text")
     pairs = ref_city.join(inputs, ["city_id", "day"])
     return pairs.select("ref_id", "city_id", "day", "lang", "input", F.col("text").alias("target"))
+
+
+# Reference SQL (DuckDB dialect) for the training-data queries.  `_ONE_DECIMAL`
+# formats a double from its shortest decimal text, rounding halves away from zero.
+_ONE_DECIMAL = "CAST(CAST(round(TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,17)), 1) AS DECIMAL(38,1)) AS VARCHAR)"
+_STRIP = "nullif(regexp_replace({x}, '^[\\t\\n\\v\\f\\r\\p{{Z}}\\x{{85}}]+|[\\t\\n\\v\\f\\r\\p{{Z}}\\x{{85}}]+$', '', 'g'), '')"
+
+
+def _label_sql(label: str, value: str, suffix: str = "") -> str:
+    return f"CASE WHEN ({value}) IS NOT NULL THEN '{label}' || ({value}) || '{suffix}' END"
+
+
+TRAINING_TEXT_SQL = f"""
+SELECT w.id, w.city_id, w.ts, concat_ws('; ',
+  {_label_sql("city: ", _STRIP.format(x="c.name"))},
+  {_label_sql("country: ", _STRIP.format(x="c.country"))},
+  {_label_sql("time: ", "strftime(timezone('UTC', w.ts), '%Y-%m-%d %H:%M')", " UTC")},
+  {_label_sql("temp: ", _ONE_DECIMAL.format(x="w.payload.main.temp"), " C")},
+  {_label_sql("feels like: ", _ONE_DECIMAL.format(x="w.payload.main.feels_like"), " C")},
+  {_label_sql("humidity: ", "CAST(w.payload.main.humidity AS VARCHAR)", "%")},
+  {_label_sql("wind: ", _ONE_DECIMAL.format(x="w.payload.wind.speed"), " m/s")},
+  {_label_sql("sky: ", _STRIP.format(x="w.payload.weather[1].description"))}
+) AS input_text
+FROM weather_raw w JOIN cities c USING (city_id)
+"""
+
+DUPLICATE_TRAINING_TEXTS_SQL = f"""
+SELECT input_text, count(DISTINCT (city_id, CAST(timezone('UTC', ts) AS DATE))) AS n_groups, count(*) AS n_rows
+FROM ({TRAINING_TEXT_SQL}) GROUP BY input_text
+HAVING count(DISTINCT (city_id, CAST(timezone('UTC', ts) AS DATE))) >= 2
+"""
+
+_WS = "[\\t\\n\\v\\f\\r\\p{Z}\\x{85}]"
+
+CLEAN_REFERENCE_REPORTS_SQL = f"""
+WITH c AS (
+  SELECT ref_id, city, country, day, lang,
+         regexp_replace(regexp_replace(nfc_normalize(report), '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+', ' ', 'g') AS text
+  FROM report_refs WHERE report IS NOT NULL
+)
+SELECT ref_id, city, country, day, lang, text FROM (
+  SELECT *, row_number() OVER (PARTITION BY city, country, day, lang ORDER BY ref_id) AS r FROM c WHERE text <> ''
+) WHERE r = 1
+"""
+
+TRAINING_PAIRS_SQL = f"""
+WITH t AS ({TRAINING_TEXT_SQL}), inputs AS (
+  SELECT city_id, CAST(timezone('UTC', ts) AS DATE) AS day,
+         string_agg(input_text, chr(10) ORDER BY ts, id) AS input
+  FROM t GROUP BY 1, 2
+), refs AS ({CLEAN_REFERENCE_REPORTS_SQL}), rc AS (
+  SELECT r.ref_id, c.city_id, r.day, r.lang, r.text
+  FROM refs r JOIN cities c
+    ON regexp_replace(r.city, '^{_WS}+|{_WS}+$', '', 'g') = regexp_replace(c.name, '^{_WS}+|{_WS}+$', '', 'g')
+   AND r.country IS NOT DISTINCT FROM c.country
+)
+SELECT rc.ref_id, rc.city_id, rc.day, rc.lang, i.input, rc.text AS target
+FROM rc JOIN inputs i ON rc.city_id = i.city_id AND rc.day = i.day
+"""
