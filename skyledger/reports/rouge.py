@@ -71,3 +71,49 @@ def rouge_by_model(scores: DataFrame, refs: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("lang").orderBy(F.col("r2_f_mean").desc(), F.col("model").asc())
     return agg.withColumn("best", F.row_number().over(w) == 1)
+
+
+# Reference SQL (DuckDB dialect) for ROUGE: NFC, lower case, tokens of letters,
+# marks and digits; n-gram multiset overlap per draft.
+_TOKENS = "regexp_extract_all(lower(nfc_normalize(coalesce({x}, ''))), '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+')"
+
+REPORT_ROUGE_SQL = f"""
+WITH p AS (
+  SELECT d.draft_id, d.ref_id, d.model, {_TOKENS.format(x="d.text")} AS dt, {_TOKENS.format(x="r.report")} AS rt
+  FROM report_drafts d JOIN report_refs r USING (ref_id)
+), g AS (
+  SELECT draft_id, 1 AS n, 'd' AS side, unnest(dt) AS gram FROM p
+  UNION ALL SELECT draft_id, 1, 'r', unnest(rt) FROM p
+  UNION ALL SELECT draft_id, 2, 'd', dt[i] || ' ' || dt[i + 1] FROM p, range(1, len(dt)) t(i)
+  UNION ALL SELECT draft_id, 2, 'r', rt[i] || ' ' || rt[i + 1] FROM p, range(1, len(rt)) t(i)
+), c AS (
+  SELECT draft_id, n, gram, count(*) FILTER (WHERE side = 'd') AS cd, count(*) FILTER (WHERE side = 'r') AS cr
+  FROM g GROUP BY ALL
+), s AS (
+  SELECT draft_id,
+    coalesce(sum(least(cd, cr)) FILTER (WHERE n = 1), 0) AS o1, coalesce(sum(cd) FILTER (WHERE n = 1), 0) AS d1,
+    coalesce(sum(cr) FILTER (WHERE n = 1), 0) AS r1,
+    coalesce(sum(least(cd, cr)) FILTER (WHERE n = 2), 0) AS o2, coalesce(sum(cd) FILTER (WHERE n = 2), 0) AS d2,
+    coalesce(sum(cr) FILTER (WHERE n = 2), 0) AS r2
+  FROM c GROUP BY draft_id
+), q AS (
+  SELECT p.draft_id, p.ref_id, p.model,
+    CASE WHEN coalesce(d1, 0) > 0 THEN o1 / d1 ELSE 0.0 END AS r1_p,
+    CASE WHEN coalesce(r1, 0) > 0 THEN o1 / r1 ELSE 0.0 END AS r1_r,
+    CASE WHEN coalesce(d2, 0) > 0 THEN o2 / d2 ELSE 0.0 END AS r2_p,
+    CASE WHEN coalesce(r2, 0) > 0 THEN o2 / r2 ELSE 0.0 END AS r2_r
+  FROM p LEFT JOIN s USING (draft_id)
+)
+SELECT draft_id, ref_id, model,
+  r1_p, r1_r, CASE WHEN r1_p + r1_r > 0 THEN 2 * r1_p * r1_r / (r1_p + r1_r) ELSE 0.0 END AS r1_f,
+  r2_p, r2_r, CASE WHEN r2_p + r2_r > 0 THEN 2 * r2_p * r2_r / (r2_p + r2_r) ELSE 0.0 END AS r2_f
+FROM q
+"""
+
+ROUGE_BY_MODEL_SQL = f"""
+WITH a AS (
+  SELECT s.model, r.lang, count(*) AS n, avg(s.r1_f) AS r1_f_mean, avg(s.r2_f) AS r2_f_mean
+  FROM ({REPORT_ROUGE_SQL}) s JOIN report_refs r USING (ref_id) GROUP BY s.model, r.lang
+)
+SELECT *, row_number() OVER (PARTITION BY lang ORDER BY r2_f_mean DESC, model) = 1 AS best FROM a
+"""

@@ -116,3 +116,14 @@ def fetched_as_landed(fetched: DataFrame) -> DataFrame:
         "http_status",
         "raw_json",
     )
+
+
+# Reference SQL (DuckDB dialect) for request_plan with its default parameters.
+_PLAIN = ("regexp_replace(regexp_replace(CAST(TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,18)) AS VARCHAR), "
+          "'(\\.[0-9]*?)0+$', '\\1'), '\\.$', '')")
+REQUEST_PLAN_SQL = f"""
+SELECT c.name, c.lat, c.lon, k.kind,
+  'lat=' || coalesce({_PLAIN.format(x="c.lat")}, '') || '&lon=' || coalesce({_PLAIN.format(x="c.lon")}, '')
+    || '&units=metric&lang=en' AS query
+FROM (SELECT DISTINCT name, lat, lon FROM city_catalogue) c, (VALUES ('current'), ('forecast')) k(kind)
+"""

@@ -158,3 +158,34 @@ def append_to_archive(spark: SparkSession, entries: DataFrame, folder: str) -> D
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Read the dated archive (partition columns kept as text, e.g. '20260415')."""
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(folder)
+
+
+# Reference SQL (DuckDB dialect) for the landing-zone queries.
+_SNAPSHOT_DOCS = """
+docs AS (
+  SELECT doc_id, city, 'current' AS kind, fetched_at, raw_json FROM current_docs WHERE http_status = 200
+  UNION ALL
+  SELECT doc_id, city, kind, fetched_at, raw_json FROM series_docs WHERE kind = 'forecast'
+)"""
+
+LATEST_SNAPSHOT_SQL = f"""
+WITH {_SNAPSHOT_DOCS}
+SELECT city, kind, arg_max(doc_id, (fetched_at, doc_id)) AS doc_id, max(fetched_at) AS fetched_at,
+       city || '_' || kind || '.json' AS path, arg_max(raw_json, (fetched_at, doc_id)) AS raw_json
+FROM docs GROUP BY city, kind
+"""
+
+DATED_ARCHIVE_SQL = f"""
+WITH {_SNAPSHOT_DOCS}, d AS (SELECT DISTINCT doc_id, city, kind, fetched_at FROM docs)
+SELECT strftime(timezone('UTC', fetched_at), '%Y%m%d') AS ingest_date, kind, city, doc_id,
+       strftime(timezone('UTC', fetched_at), '%Y%m%d') || '/' || kind || '/' || city || '_' || kind || '_'
+         || CAST(doc_id AS VARCHAR) || '.json' AS path
+FROM d
+"""
+
+SCAN_LANDING_FOLDER_SQL = """
+SELECT DISTINCT doc_id, file_name, city, fetched_at FROM series_docs
+WHERE kind = 'forecast' AND starts_with(file_name, 'archive/20260415/')
+  AND NOT contains(substr(file_name, length('archive/20260415/') + 1), '/')
+  AND ends_with(file_name, '_forecast.json')
+"""
