@@ -73,3 +73,23 @@ SELECT n.name, n.n_ids, n.min_city_id, coalesce(f.n_facts, 0) AS n_facts,
        coalesce(f.n_distinct_facts, 0) AS n_distinct_facts
 FROM n LEFT JOIN f USING (name)
 """
+
+
+# Reference SQL (DuckDB dialect) for the repaired fact table of merge_duplicate_cities.
+MERGE_DUPLICATE_CITIES_SQL = """
+WITH keep AS (
+  SELECT name, country, min(city_id) AS kept_id FROM cities GROUP BY name, country HAVING count(*) > 1
+), m AS (
+  SELECT c.city_id, k.kept_id FROM cities c
+  JOIN keep k ON c.name = k.name AND c.country IS NOT DISTINCT FROM k.country
+), moved AS (
+  SELECT w.*, m.kept_id FROM weather_raw w LEFT JOIN m USING (city_id)
+), folded AS (
+  SELECT id, kept_id AS city_id, ts, source, kind, payload,
+         row_number() OVER (PARTITION BY kept_id, ts, source, kind ORDER BY id) AS r
+  FROM moved WHERE kept_id IS NOT NULL
+)
+SELECT id, city_id, ts, source, kind, payload FROM moved WHERE kept_id IS NULL
+UNION ALL
+SELECT id, city_id, ts, source, kind, payload FROM folded WHERE r = 1
+"""

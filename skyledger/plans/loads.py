@@ -277,3 +277,51 @@ def _reference_sql():
 # (processing day 2026-04-15, UTC), one backfill load and one forecast load on
 # the stored tables.
 DAILY_LOAD_SQL, BACKFILL_LOAD_SQL, FORECAST_LOAD_SQL = _reference_sql()
+
+
+def _run_sql() -> dict[str, str]:
+    from skyledger.functions.ids import key_id_sql
+    from skyledger.operators.flatten import STAGE_CURRENT_SQL
+
+    same_day = f"""SELECT * FROM ({STAGE_CURRENT_SQL})
+      WHERE timezone('UTC', fetched_at) >= TIMESTAMP '2026-04-01' AND timezone('UTC', fetched_at) < TIMESTAMP '2026-05-01'"""
+    streamed = _fact_output_sql(same_day, "fetched_at, doc_id", "openweather", "current",
+                                "CAST(ts AS DATE) = CAST(timezone('UTC', fetched_at) AS DATE)")
+    batch_keys = f"""
+      SELECT DISTINCT name, country FROM ({STAGE_CURRENT_SQL})
+      WHERE name IS NOT NULL AND timezone('UTC', fetched_at) >= TIMESTAMP '2026-04-15'
+        AND timezone('UTC', fetched_at) < TIMESTAMP '2026-04-16'"""
+    new_cities = f"""
+      SELECT count(*) FROM ({batch_keys}) b
+      WHERE NOT EXISTS (SELECT 1 FROM cities c WHERE c.name = b.name AND c.country IS NOT DISTINCT FROM b.country)"""
+    counts = f"""
+      SELECT 'cities' AS table_name, (SELECT count(*) FROM cities) + ({new_cities}) AS n
+      UNION ALL
+      SELECT 'weather_raw', (SELECT count(*) FROM weather_raw) + (SELECT count(*) FROM ({DAILY_LOAD_SQL}))"""
+    return {
+        "catch_up": f"SELECT *, CAST(ts AS DATE) AS load_day FROM ({streamed})",
+        "ingest": streamed,
+        "daily_run": f"""
+WITH d AS ({DAILY_LOAD_SQL}), k AS (SELECT name, country, min(city_id) AS city_id FROM cities GROUP BY ALL)
+SELECT w.city_id, c.name, c.country, w.ts, w.source, w.kind, w.payload
+FROM weather_raw w LEFT JOIN cities c USING (city_id)
+UNION ALL
+SELECT coalesce(k.city_id, {key_id_sql("city", "d.name", "d.country")}), d.name, d.country, d.ts, d.source,
+       d.kind, d.payload
+FROM d LEFT JOIN k ON d.name = k.name AND d.country IS NOT DISTINCT FROM k.country
+""",
+        "replay": f"SELECT table_name, n AS rows_after_first, n AS rows_after_second, false AS changed FROM ({counts})",
+        "crash": f"SELECT table_name, n AS row_count, true AS equal_to_clean FROM ({counts})",
+    }
+
+
+_RUNS = _run_sql()
+# Reference SQL (DuckDB dialect) for the multi-load jobs on the stored tables:
+# day-by-day catch-up over April 2026 (and the streaming ingest, which must
+# append the same facts), the scheduled run, and the replay and recovery checks
+# of the 2026-04-15 daily load.
+CATCH_UP_DAILY_LOADS_SQL = _RUNS["catch_up"]
+INCREMENTAL_INGEST_SQL = _RUNS["ingest"]
+DAILY_RUN_SQL = _RUNS["daily_run"]
+REPLAY_DAILY_LOAD_SQL = _RUNS["replay"]
+CRASH_RECOVERY_REPLAY_SQL = _RUNS["crash"]

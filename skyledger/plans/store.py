@@ -164,3 +164,18 @@ def load_state_probe(store: WeatherStore) -> dict[str, object]:
     has_rows = has_table and not store.read_facts().select("id").isEmpty()
     branch = "skip_init" if has_rows else "prepare_init_files"
     return {"has_table": has_table, "has_rows": has_rows, "branch": branch}
+
+
+# Reference SQL (DuckDB dialect) for table creation and the load-state probe on
+# existing tables.
+CREATE_TABLES_SQL = """
+SELECT 'cities' AS table_name, count(*) AS row_count, false AS created FROM cities
+UNION ALL
+SELECT 'weather_raw', count(*), false FROM weather_raw
+"""
+
+LOAD_STATE_PROBE_SQL = """
+SELECT true AS has_table, count(*) > 0 AS has_rows,
+       CASE WHEN count(*) > 0 THEN 'skip_init' ELSE 'prepare_init_files' END AS branch
+FROM weather_raw
+"""

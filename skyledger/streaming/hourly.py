@@ -113,3 +113,24 @@ def current_hourly_aggregates(spark: SparkSession, sink: str) -> DataFrame:
     )
     latest = rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
     return latest.select("name", "country", "window_start", "n", "temp_mean", "temp_max")
+
+
+def _hourly_sql() -> str:
+    from skyledger.operators.flatten import STAGE_CURRENT_SQL
+
+    return f"""
+WITH staged AS ({STAGE_CURRENT_SQL}), k AS (
+  SELECT name, country, ts, arg_min_null(temp, (fetched_at, doc_id)) AS temp
+  FROM staged
+  WHERE name IS NOT NULL AND ts IS NOT NULL AND ts >= timezone('UTC', fetched_at) - INTERVAL 2 HOUR
+  GROUP BY name, country, ts
+)
+SELECT name, country, date_trunc('hour', ts) AS window_start, count(*) AS n, avg(temp) AS temp_mean,
+       max(temp) AS temp_max
+FROM k GROUP BY ALL
+"""
+
+
+# Reference SQL (DuckDB dialect) of the final hourly aggregates after the whole
+# table has streamed through.
+STREAMING_HOURLY_AGGREGATES_SQL = _hourly_sql()
