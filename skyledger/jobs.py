@@ -2,9 +2,9 @@
 
 Every job reads the tables it needs from `<tables_dir>/<name>.parquet`, runs one
 library operation over all of their rows and returns a DataFrame.  Jobs that
-write work on a fresh store seeded from the given `cities` and `weather_raw`
-tables, in a new folder under the cluster's shared checkpoint folder, so the
-given tables are never modified.
+write work on a fresh store attached to the given `cities` and `weather_raw`
+tables (read as its base, never copied or written); new snapshots and appended
+facts go to a new folder under the cluster's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -33,10 +33,14 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def seeded_store(spark: SparkSession, tables_dir: str) -> WeatherStore:
-    """A new store holding copies of the given dimension and fact tables."""
+    """A new store attached to the given dimension and fact tables (read, never written)."""
+    use_utc(spark)
     checkpoint_root(spark)
-    store = WeatherStore(spark, new_work_folder(spark, "store"))
-    return store.seed(_t(spark, tables_dir, "cities"), _t(spark, tables_dir, "weather_raw"))
+    folder = tables_dir.rstrip("/")
+    return WeatherStore(
+        spark, new_work_folder(spark, "store"),
+        base_cities=f"{folder}/cities.parquet", base_facts=f"{folder}/weather_raw.parquet",
+    )
 
 
 # -- staging -----------------------------------------------------------------

@@ -9,6 +9,10 @@ Layout under one root folder (any Hadoop file system):
   by the UTC date of `ts` so that key checks read only the dates a batch touches.
 - `quarantine/`: documents and readings a load refused, with the reason.
 
+A store can also be attached to existing tables (`base_cities`, `base_facts`):
+they are read as the first dimension snapshot and the oldest facts, and are
+never written, so a deployment starts from its current tables without a copy.
+
 There is no multi-table transaction.  Loads validate first, publish the
 dimension, then append facts; ids derive from natural keys, so re-running an
 interrupted load completes it without duplicates.  One writer at a time.
@@ -28,9 +32,12 @@ QUARANTINE_SCHEMA = "load_id string, source_table string, doc_id bigint, pos int
 class WeatherStore:
     """The city dimension and fact table of one deployment, rooted at `root`."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base_cities: str | None = None,
+                 base_facts: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base_cities = base_cities
+        self.base_facts = base_facts
         self.cities_root = f"{self.root}/cities"
         self.facts_path = f"{self.root}/weather_raw"
         self.quarantine_path = f"{self.root}/quarantine"
@@ -65,9 +72,13 @@ class WeatherStore:
 
     # -- table existence and creation ----------------------------------------
     def has_cities(self) -> bool:
+        if self.base_cities is not None and self._exists(self.base_cities):
+            return True
         return any(done for _, done in self._snapshots())
 
     def has_facts(self) -> bool:
+        if self.base_facts is not None and self._exists(self.base_facts):
+            return True
         return self._exists(self.facts_path)
 
     def create_tables(self) -> dict[str, bool]:
@@ -79,30 +90,65 @@ class WeatherStore:
         if not self.has_facts():
             self._mkdirs(self.facts_path)
             created["weather_raw"] = True
+        elif not self._exists(self.facts_path):
+            self._mkdirs(self.facts_path)
         return created
 
     # -- reads ----------------------------------------------------------------
     def read_cities(self) -> DataFrame:
         done = [name for name, ok in self._snapshots() if ok]
-        if not done:
-            raise FileNotFoundError(f"no cities snapshot under {self.cities_root}")
-        return self.spark.read.schema(CITIES_SCHEMA).parquet(f"{self.cities_root}/{done[-1]}")
-
-    def read_facts(self, with_partition: bool = False) -> DataFrame:
-        """The fact table; `with_partition` keeps the `ts_date` partition column."""
-        schema = f"{FACTS_SCHEMA}, {FACTS_PARTITION} date"
-        df = self.spark.read.schema(schema).parquet(self.facts_path)
-        return df if with_partition else df.drop(FACTS_PARTITION)
+        if done:
+            return self.spark.read.schema(CITIES_SCHEMA).parquet(f"{self.cities_root}/{done[-1]}")
+        if self.base_cities is not None:
+            return self.spark.read.parquet(self.base_cities).select("city_id", "name", "country", "lat", "lon")
+        raise FileNotFoundError(f"no cities snapshot under {self.cities_root}")
+
+    def _appended_facts(self) -> DataFrame | None:
+        if not self._exists(self.facts_path):
+            return None
+        return self.spark.read.schema(f"{FACTS_SCHEMA}, {FACTS_PARTITION} date").parquet(self.facts_path)
+
+    def _base_facts(self) -> DataFrame | None:
+        if self.base_facts is None:
+            return None
+        return self.spark.read.parquet(self.base_facts).select("id", "city_id", "ts", "source", "kind", "payload")
+
+    def read_facts(self) -> DataFrame:
+        """The whole fact table: the attached base facts and every appended fact."""
+        parts = [df.select("id", "city_id", "ts", "source", "kind", "payload")
+                 for df in (self._base_facts(), self._appended_facts()) if df is not None]
+        if not parts:
+            return self.spark.createDataFrame([], FACTS_SCHEMA)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def read_facts_between(self, start_micros: int, end_micros: int) -> DataFrame:
-        """Facts with ts in [start, end): prunes date partitions, then filters rows."""
+        """Facts with ts in [start, end).
+
+        Appended facts are pruned by date partition; the range on `ts` is pushed to
+        the Parquet scans, whose row-group statistics skip the rest.
+        """
         start = F.timestamp_micros(F.lit(start_micros))
         end = F.timestamp_micros(F.lit(end_micros))
-        df = self.read_facts(with_partition=True)
-        df = df.where(
-            (F.col(FACTS_PARTITION) >= F.to_date(start)) & (F.col(FACTS_PARTITION) <= F.to_date(end))
-        )
-        return df.where((F.col("ts") >= start) & (F.col("ts") < end)).drop(FACTS_PARTITION)
+        in_range = (F.col("ts") >= start) & (F.col("ts") < end)
+        parts = []
+        base = self._base_facts()
+        if base is not None:
+            parts.append(base.where(in_range))
+        app = self._appended_facts()
+        if app is not None:
+            app = app.where(
+                (F.col(FACTS_PARTITION) >= F.to_date(start)) & (F.col(FACTS_PARTITION) <= F.to_date(end))
+            )
+            parts.append(app.where(in_range).drop(FACTS_PARTITION))
+        if not parts:
+            return self.spark.createDataFrame([], FACTS_SCHEMA)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def read_quarantine(self) -> DataFrame:
         if not self._exists(self.quarantine_path):
