@@ -46,7 +46,6 @@ from skyledger.operators.merge import (
     upsert_cities,
 )
 from skyledger.plans.store import WeatherStore, load_state_probe
-from skyledger.session import checkpoint_root
 from skyledger.tables import APPENDED_FACT_COLUMNS
 
 
@@ -104,8 +103,6 @@ def load_readings(
     `check_stored_ids` probes the stored ids for a clash with the new ones (a scan
     of the `id` column; ids are 64-bit hashes of the natural key).
     """
-    spark = store.spark
-    checkpoint_root(spark)
     stored_dim = store.read_cities()
     coords = latest_city_coords(readings, order)
     # The dimension's inputs are immutable (an old snapshot and the batch), so a

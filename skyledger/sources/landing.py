@@ -65,12 +65,7 @@ def read_landed_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     the file name and the fetch time from the file's modification time.  A folder
     without matching files gives an empty result rather than an error.
     """
-    df = (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", f"*_{kind}.json")
-        .option("recursiveFileLookup", False)
-        .text(folder)
-    )
+    df = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*_{kind}.json", recursiveFileLookup=False)
     name = F.col("_metadata.file_name")
     return df.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
