@@ -9,6 +9,8 @@ that does not convert.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,18 @@ def iso_utc(ts: Column) -> Column:
     return F.concat(base, frac, F.lit("+00:00"))
 
 
+def staging_folder(root: str, run: str = "daily", now: dt.datetime | None = None) -> str:
+    """Folder name for one staging CSV: fixed for the backfill, UTC-stamped for daily runs.
+
+    The backfill always writes `<root>/init`; a daily run writes
+    `<root>/today_<yyyyMMdd_HHmmss>` (UTC), so reruns never overwrite each other.
+    """
+    if run == "backfill":
+        return f"{root.rstrip('/')}/init"
+    now = now or dt.datetime.now(dt.timezone.utc)
+    return f"{root.rstrip('/')}/today_{now.astimezone(dt.timezone.utc):%Y%m%d_%H%M%S}"
+
+
 def write_staging_csv(readings: DataFrame, folder: str) -> None:
     """Write readings as staging CSV files (each with the header line)."""
     out = readings.select(*[iso_utc(F.col(c)).alias(c) if c == "ts" else F.col(c) for c in STAGING_COLUMNS])

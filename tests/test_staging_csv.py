@@ -30,3 +30,9 @@ def test_round_trip_of_staged_readings(spark, sf01):
     assert Counter(tuple(r[c] for c in cols) for r in back.collect()) == Counter(
         tuple(r[c] for c in cols) for r in staged.collect()
     )
+
+
+def test_staging_folder_names():
+    now = dt.datetime(2025, 9, 2, 6, 26, 55, tzinfo=dt.timezone.utc)
+    assert staging_csv.staging_folder("/x/", "daily", now) == "/x/today_20250902_062655"
+    assert staging_csv.staging_folder("/x", "backfill") == "/x/init"
