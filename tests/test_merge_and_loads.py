@@ -132,3 +132,21 @@ def test_constraint_check_rejects_repeated_key(spark):
     )
     with pytest.raises(checks.ConstraintError):
         checks.check_load(dim, dim, facts, None)
+
+
+def test_daily_run_on_an_empty_store_backfills_first(spark, sf01, tmp_path):
+    from skyledger.plans import loads
+    from skyledger.plans.store import WeatherStore
+
+    store = WeatherStore(spark, str(tmp_path / "fresh"))
+    docs, series = jobs._t(spark, sf01, "current_docs"), jobs._t(spark, sf01, "series_docs")
+    out = loads.daily_run(store, docs, series, dt.date(2026, 4, 15))
+    assert out["created"] == {"cities": True, "weather_raw": True}
+    assert out["probe"]["branch"] == "prepare_init_files"
+    facts = store.read_facts()
+    n_facts = facts.count()
+    kinds = {(r["source"], r["kind"]) for r in facts.select("source", "kind").distinct().collect()}
+    assert kinds == {("bootstrap", "forecast"), ("openweather", "current")}
+    again = loads.daily_run(store, docs, series, dt.date(2026, 4, 15))
+    assert again["probe"]["branch"] == "skip_init" and again["backfill"] is None
+    assert again["daily"].appended.count() == 0 and store.read_facts().count() == n_facts
