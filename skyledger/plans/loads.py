@@ -11,9 +11,9 @@ Every load follows one plan:
    wins);
 4. check constraints of both results, publish the dimension, append the facts.
 
-The new facts are written once to a staging folder of the store (a shared
-folder), which cuts their lineage before the fact table they were computed
-from is appended to; the new dimension is cached, since its inputs never change.
+The new dimension and the new facts are each written once to a staging folder
+of the store (a shared folder), which cuts their lineage before the tables they
+were computed from change.
 Parsed documents are cached for the length of one load, as they feed the
 quarantine, the dimension and the facts.
 """
@@ -105,10 +105,10 @@ def load_readings(
     """
     stored_dim = store.read_cities()
     coords = latest_city_coords(readings, order)
-    # The dimension's inputs are immutable (an old snapshot and the batch), so a
-    # cached copy may safely be recomputed; the facts below read the table they
-    # are appended to, so they are staged to a written folder before the append.
-    new_dim = upsert_cities(stored_dim, coords).persist(StorageLevel.MEMORY_AND_DISK)
+    # Both results are staged to written folders: the facts because they are
+    # computed from the table they are appended to, the dimension so that the
+    # checks, the fact lookup and the publish read it once, compactly.
+    new_dim = store.stage(upsert_cities(stored_dim, coords), f"cities-{uuid.uuid4().hex[:12]}")
 
     cands = readings.where(F.col("name").isNotNull() & F.col("ts").isNotNull())
     if fact_filter is not None:
@@ -123,7 +123,6 @@ def load_readings(
 
     check_load(new_dim, stored_dim, new_facts, store.read_facts() if check_stored_ids else None)
     snapshot = store.publish_cities(new_dim)
-    new_dim.unpersist()
     if publish_facts:
         store.append_facts(new_facts)
         appended = new_facts
