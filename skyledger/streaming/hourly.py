@@ -94,8 +94,16 @@ def hourly_aggregates_stream(docs_stream: DataFrame, watermark_delay: str = "1 h
 
 
 def start_hourly_aggregates(spark: SparkSession, docs_stream: DataFrame, sink: str, checkpoint: str,
-                            available_now: bool = True):
-    """Append every emitted hour row, tagged with its micro-batch, to Parquet at `sink`."""
+                            available_now: bool = True, state_partitions: int | None = None):
+    """Append every emitted hour row, tagged with its micro-batch, to Parquet at `sink`.
+
+    The state is split into `spark.sql.shuffle.partitions` partitions when the
+    query first starts (fixed afterwards by its checkpoint); `state_partitions`
+    sets that session setting before the start (callers restore it if needed).
+    """
+    if state_partitions is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+
     def write(df: DataFrame, batch_id: int) -> None:
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(sink)
 
