@@ -372,6 +372,11 @@ def forecast_error_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasts.forecast_error_by_lead(forecast_vs_observed(spark, tables_dir))
 
 
+def forecast_skill_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast error (count, MAE, bias, worst miss) per city and lead day."""
+    return forecasts.forecast_skill_by_city(forecast_vs_observed(spark, tables_dir))
+
+
 def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the forecast for a city and target time changed across issues."""
     return forecasts.forecast_revisions(flatten.stage_forecasts(_t(spark, tables_dir, "series_docs")))

@@ -83,6 +83,17 @@ def forecast_error_by_lead(matched: DataFrame) -> DataFrame:
     )
 
 
+def forecast_skill_by_city(matched: DataFrame) -> DataFrame:
+    """Forecast error per city and whole lead day, to find cities whose forecasts drift."""
+    lead_day = F.floor(F.col("lead_hours") / 24).cast("int").alias("lead_day")
+    return matched.groupBy("name", "country", lead_day).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs("error")).alias("mae"),
+        F.avg("error").alias("bias"),
+        F.max(F.abs("error")).alias("max_abs_error"),
+    )
+
+
 def forecast_revisions(staged_forecasts: DataFrame) -> DataFrame:
     """How the forecast for one city and target time changed across issues."""
     r = staged_forecasts.where(F.col("name").isNotNull() & F.col("ts").isNotNull() & F.col("temp").isNotNull())
@@ -136,6 +147,12 @@ SELECT CAST(floor(lead_hours / 24) AS INTEGER) AS lead_day, count(*) AS n,
 FROM ({FORECAST_VS_OBSERVED_SQL}) GROUP BY 1
 """
 
+FORECAST_SKILL_BY_CITY_SQL = f"""
+SELECT name, country, CAST(floor(lead_hours / 24) AS INTEGER) AS lead_day, count(*) AS n,
+       avg(abs(error)) AS mae, avg(error) AS bias, max(abs(error)) AS max_abs_error
+FROM ({FORECAST_VS_OBSERVED_SQL}) GROUP BY 1, 2, 3
+"""
+
 FORECAST_REVISIONS_SQL = _on_staged_forecasts("""
 SELECT name, country, ts, count(DISTINCT issued_at) AS n_issues,
        arg_min(temp, (issued_at, doc_id, pos)) AS first_temp,

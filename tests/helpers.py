@@ -13,7 +13,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        # Nine decimals: beyond the noise of differently ordered float sums, and
+        # away from the half-way ties that rounding to fewer places can hit.
+        return round(v, 9)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
