@@ -32,6 +32,32 @@ def blocked(docs: DataFrame, *more, block_bytes: int = BLOCK_BYTES) -> tuple[Dat
     ), blocks
 
 
+def packed(texts: DataFrame) -> DataFrame:
+    """The rows of `blocked` packed for the way to their block: (block, docs), compressed together."""
+
+    def pack(batches):
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch in batches:
+            blocks = batch.column("block").to_numpy()
+            order = np.argsort(blocks, kind="stable")
+            names, edges = np.unique(blocks[order], return_index=True)
+            docs = []
+            for rows in np.split(order, edges[1:]) if len(names) else []:
+                out = pa.BufferOutputStream()
+                with pa.ipc.new_stream(out, batch.schema, options=options) as stream:
+                    stream.write_batch(batch.take(pa.array(rows)))
+                docs.append(out.getvalue().to_pybytes())
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array(docs, pa.binary())], ["block", "docs"])
+
+    return texts.mapInArrow(pack, "block int, docs binary")
+
+
+def unpacked(table: pa.Table) -> pa.Table:
+    """A block's rows, by id. Memory that earlier groups left in Arrow's pool is given back first."""
+    pa.default_memory_pool().release_unused()
+    return pa.concat_tables(pa.ipc.open_stream(x.as_buffer()).read_all() for x in table.column("docs")).sort_by("doc_id")
+
+
 def by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Order that brings keys of one bucket together, and where each bucket starts, with the end last."""
     bucket = ((keys >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
@@ -40,7 +66,7 @@ def by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def ask(blocks: DataFrame, buckets: int, question: Callable, combine: np.ufunc, watched=()) -> DataFrame:
-    """Answers for each block: the values of equal keys of all blocks, combined by `combine`.
+    """Answers for each of the packed blocks: the values of equal keys, combined by `combine`.
 
     `question` maps a block's Arrow table to distinct keys (unsigned 64-bit) and their values
     (64-bit); it must give the same keys in the same order each time. One row of each bucket
@@ -50,7 +76,7 @@ def ask(blocks: DataFrame, buckets: int, question: Callable, combine: np.ufunc,
     watched = np.sort(np.asarray(watched, np.uint64))
 
     def send(table: pa.Table) -> pa.Table:
-        keys, amounts = question(table)
+        keys, amounts = question(unpacked(table))
         order, edges = by_bucket(keys, buckets)
         keys, amounts = keys[order], amounts[order]
         used = np.flatnonzero(np.diff(edges))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.blocks import answers_for, ask, blocked
+from skyledger.llm.blocks import answers_for, ask, blocked, packed, unpacked
 from skyledger.llm.packed import pieces, word_hashes
 from skyledger.llm.staging import staged
 
@@ -252,6 +252,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column) -> D
     sizes = docs.where(training).agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     ends = sizes[0]
     vocabulary, model = _trained(texts.where("training"), sizes[1])
+    texts = packed(texts)
 
     def question(table: pa.Table):
         hashes, lengths = _words(table)
@@ -266,6 +267,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column) -> D
     rare_mass = mass - (facts[2] + 0.5 * len(vocabulary)) - (ends + 0.5)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        table = unpacked(table)
         hashes, lengths = _words(table)
         names, number = np.unique(hashes, return_inverse=True)
         counts = answers_for(names, answers, buckets)

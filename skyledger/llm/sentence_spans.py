@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.blocks import answers_for, ask, blocked
+from skyledger.llm.blocks import answers_for, ask, blocked, packed, unpacked
 from skyledger.llm.packed import LOWER, pieces, range_hashes, spans, word_places
 
 SENTENCES = 3
@@ -83,8 +83,10 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     an empty result.
     """
     texts, buckets = blocked(docs)
+    texts = packed(texts)
 
     def remove(table: pa.Table, answered: pa.Table) -> pa.Table:
+        table = unpacked(table)
         hashes, owners = _block_spans(table)
         keys, first, numbers = _firsts(hashes, owners)
         mine = answers_for(keys, answered, buckets) == owners[first]

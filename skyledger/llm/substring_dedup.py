@@ -15,13 +15,13 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from skyledger.llm.blocks import blocked
+from skyledger.llm.blocks import blocked, packed, unpacked
 from skyledger.llm.packed import mixed, pieces, range_hashes, spans
 
 LENGTH = 50
 GRAM = 6
 PIECE_BYTES = 4 << 20
-BUCKETS_PER_BLOCK = 4
+BUCKETS_PER_BLOCK = 8
 
 
 def packed_arrays(*arrays: np.ndarray) -> bytes:
@@ -60,15 +60,27 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return row[at], where[at], np.diff(np.append(at, len(where))), anchors[at]
 
 
+def _runs_and_prints(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """All anchored runs of many texts with a hash of each run's text, found a few texts at a time."""
+    found, at = [], 0
+    while at < len(offsets) - 1:
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + (1 << 19), "right")) - 1)
+        part = data[offsets[at]:offsets[to]]
+        row, start, count, anchors = anchored_runs(part, offsets[at:to + 1] - offsets[at])
+        prints = range_hashes(part, start, start + count + LENGTH - 1)
+        found.append((row + at, start + offsets[at], count, anchors, prints))
+        at = to
+    return [np.concatenate(x) for x in zip(*found)]
+
+
 def _deal(buckets: int):
     def deal(batches):
         """Send each run to its anchor's bucket; a run equal to one of an earlier document goes without text."""
         for batch, data, offsets in pieces(batches, size=PIECE_BYTES):
-            row, start, count, anchors = anchored_runs(data, offsets)
+            row, start, count, anchors, prints = _runs_and_prints(data, offsets)
             if not len(row):
                 continue
             docs, blocks = batch.column("doc_id").to_numpy()[row], batch.column("block").to_numpy()[row]
-            prints = range_hashes(data, start, start + count + LENGTH - 1)
             bucket = (mixed(anchors, 1) % np.uint64(buckets)).astype(np.int64)
             order = np.lexsort((start, docs, bucket))
             _, first, number = np.unique(prints[order], return_index=True, return_inverse=True)
@@ -110,14 +122,20 @@ def _sort_bucket(table: pa.Table) -> pa.Table:
     counts = count[sent]
     hashes = _suffix_hashes(text, counts)
     owner = np.repeat(np.arange(len(sent)), counts)
-    docs = doc[sent][owner]
     order = np.argsort(hashes)
-    ordered = hashes[order]
-    edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(order) else order
+    hashes = hashes[order]
+    twin = hashes[1:] == hashes[:-1]
+    del hashes, text
+    # Most suffixes stand alone; only groups of equal ones are looked at further.
+    edges = np.flatnonzero(np.concatenate(([True], ~twin))) if len(order) else order
+    sizes = np.diff(np.append(edges, len(order)))
+    edges, sizes = edges[sizes > 1], sizes[sizes > 1]
     held = np.zeros(len(order), bool)
-    if len(order):
-        earliest = np.repeat(np.minimum.reduceat(docs[order], edges), np.diff(np.append(edges, len(order))))
-        held[order] = earliest < docs[order]
+    if len(edges):
+        order = order[spans(edges, sizes)]
+        docs = doc[sent][owner[order]]
+        earliest = np.repeat(np.minimum.reduceat(docs, np.cumsum(sizes) - sizes), sizes)
+        held[order] = earliest < docs
     at = np.flatnonzero(held)
     begins = np.flatnonzero(np.concatenate(([True], (at[1:] != at[:-1] + 1) | (owner[at[1:]] != owner[at[:-1]])))) if len(at) else at
     head, length = at[begins], np.diff(np.append(begins, len(at)))
@@ -141,7 +159,7 @@ def _cut(table: pa.Table, found: pa.Table) -> pa.Table:
     order = np.argsort(doc, kind="stable")
     doc, begin, end = doc[order], begin[order], end[order]
     out = []
-    for batch, data, offsets in pieces(table.to_batches()):
+    for batch, data, offsets in pieces(unpacked(table).to_batches()):
         ids = batch.column("doc_id").to_numpy()
         low, high = np.searchsorted(doc, ids, "left"), np.searchsorted(doc, ids, "right")
         own, shift = spans(low, high - low), np.repeat(offsets[:-1], high - low)
@@ -172,5 +190,5 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     texts, blocks = blocked(docs)
     buckets = blocks * BUCKETS_PER_BLOCK
     ranges = texts.mapInArrow(_deal(buckets), "bucket int, runs binary, texts binary").groupBy("bucket").applyInArrow(_sort_bucket, "block int, ranges binary")
-    return texts.groupBy("block").cogroup(ranges.groupBy("block")).applyInArrow(
+    return packed(texts).groupBy("block").cogroup(ranges.groupBy("block")).applyInArrow(
         _cut, "doc_id long, left binary, n_bytes long, n_removed long, n_spans long")
