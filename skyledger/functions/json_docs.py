@@ -9,7 +9,7 @@ returns the text of a number token, or the content of a string token.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Fields of a current-weather response that the loads read.
@@ -23,13 +23,14 @@ CURRENT_BODY_SCHEMA = (
 SERIES_ELEMENT_TYPE = (
     "struct<dt:double,"
     "main:struct<temp:double,feels_like:double,humidity:string,temp_min:double,"
-    "temp_max:double,pressure:int>,"
+    "temp_max:double,pressure:double>,"
     "wind:struct<speed:double>,weather:array<struct<description:string>>,"
-    "clouds:struct<all:int>,pop:double,rain:struct<`3h`:double>>"
+    "clouds:struct<all:double>,pop:double,rain:struct<`3h`:double>>"
 )
 
-# `city` is kept as JSON text so that an empty object `{}` can be told apart.
-SERIES_BODY_SCHEMA = f"city string, list array<{SERIES_ELEMENT_TYPE}>"
+# `city` is kept as JSON text so that an empty object `{}` can be told apart, and so are
+# the elements, each parsed on its own, so that one that is no object leaves the others whole.
+SERIES_BODY_SCHEMA = "city string, list array<string>"
 CITY_HEADER_SCHEMA = "name string, country string, coord struct<lat:double,lon:double>"
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -41,10 +42,15 @@ def is_single_json_value(raw: Column) -> Column:
 
     Wrapping the text in brackets makes trailing text or a second value a syntax
     error (or a second array element), and the strict length parser rejects
-    truncated bodies and non-standard tokens such as NaN.
+    truncated bodies and non-standard tokens such as NaN.  Neither sees a body that
+    closes the brackets itself, nor quotes and line breaks that JSON forbids, so the
+    text must also parse as the first of two fields with the second still in its place.
+    Objects may repeat a key.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     n = F.json_array_length(F.concat(F.lit("["), raw, F.lit("]")))
-    return F.coalesce(n == 1, F.lit(False))
+    fields = F.try_parse_json(F.concat(F.lit('{"v":'), raw, F.lit(',"end":1}')))
+    return F.coalesce((n == 1) & (F.try_variant_get(fields, "$.end", "int") == 1), F.lit(False))
 
 
 def is_json_object_text(raw: Column) -> Column:

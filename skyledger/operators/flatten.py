@@ -18,6 +18,7 @@ from skyledger.functions.json_docs import (
     CITY_HEADER_SCHEMA,
     CURRENT_BODY_SCHEMA,
     SERIES_BODY_SCHEMA,
+    SERIES_ELEMENT_TYPE,
     bad_integer_text,
     empty_to_null,
     epoch_seconds_to_ts,
@@ -99,7 +100,7 @@ def _series_reason(raw: Column, body: Column) -> Column:
             city.isNull() | (city == F.lit("{}")) | lst.isNull() | (F.size(lst) == 0),
             F.lit("empty_series"),
         )
-        .when(F.exists(lst, lambda e: e.isNull()), F.lit("null_element"))
+        .when(F.exists(body.getField("texts"), lambda e: e.isNull()), F.lit("null_element"))
         .when(
             F.exists(lst, lambda e: bad_integer_text(e.getField("main").getField("humidity"))),
             F.lit("bad_humidity"),
@@ -114,6 +115,10 @@ def parse_series_documents(docs: DataFrame) -> DataFrame:
     malformed, not_object, empty_series, null_element or bad_humidity.
     """
     parsed = docs.withColumn("body", F.from_json(F.col("raw_json"), SERIES_BODY_SCHEMA))
+    parsed = parsed.withColumn("body", F.struct(
+        "body.city", F.col("body.list").alias("texts"),
+        F.transform("body.list", lambda e: F.from_json(e, SERIES_ELEMENT_TYPE)).alias("list"),
+    ))
     return parsed.withColumn("reason", _series_reason(F.col("raw_json"), F.col("body")))
 
 
@@ -172,8 +177,8 @@ def series_readings(parsed: DataFrame, forecast: bool = False, keep: Sequence[st
         cols += [
             e.getField("main").getField("temp_min").alias("temp_min"),
             e.getField("main").getField("temp_max").alias("temp_max"),
-            e.getField("main").getField("pressure").alias("pressure"),
-            e.getField("clouds").getField("all").alias("clouds"),
+            e.getField("main").getField("pressure").try_cast("int").alias("pressure"),
+            e.getField("clouds").getField("all").try_cast("int").alias("clouds"),
             e.getField("pop").alias("pop"),
             e.getField("rain").getField("3h").alias("rain_3h"),
         ]

@@ -27,7 +27,7 @@ FETCHED_SCHEMA = (
 
 def plain_decimal(x: Column) -> Column:
     """A double as plain decimal text (no exponent) that reads back to the same value."""
-    dec = x.cast("string").try_cast("decimal(38,18)")
+    dec = x.cast("string").try_cast("decimal(38,30)")
     text = dec.cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
     return F.coalesce(trimmed, x.cast("string"))
@@ -59,7 +59,9 @@ def http_transport(base_url: str, key_env: str = "WEATHER_API_KEY", timeout: flo
         import urllib.request
 
         endpoint = "weather" if kind == "current" else "forecast"
-        key = os.environ.get(key_env, "")
+        key = os.environ.get(key_env)
+        if not key:
+            raise RuntimeError(f"environment variable {key_env} is not set")
         url = f"{base_url.rstrip('/')}/{endpoint}?{query}&appid={key}"
         try:
             with urllib.request.urlopen(url, timeout=timeout) as resp:

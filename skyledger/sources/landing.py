@@ -1,7 +1,7 @@
 """The landing zone: file discovery, the latest snapshot and the dated archive.
 
 A landed document has the shape (doc_id, file_name, city, kind, fetched_at,
-raw_json), whether it came from a fetch, from a table of landed documents, or
+raw_json, http_status), whether it came from a fetch, from a table of landed documents, or
 from files on disk (`read_landed_files`).
 """
 
@@ -10,13 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LANDED_COLUMNS = ["doc_id", "file_name", "city", "kind", "fetched_at", "raw_json"]
+LANDED_COLUMNS = ["doc_id", "file_name", "city", "kind", "fetched_at", "raw_json", "http_status"]
 ARCHIVE_SCHEMA = (
     "city string, doc_id bigint, path string, fetched_at timestamp, file_name string, "
-    "raw_json string, ingest_date string, kind string"
+    "raw_json string, http_status int, ingest_date string, kind string"
 )
 
 
+def _with_status(docs: DataFrame) -> DataFrame:
+    """Documents without a status were landed by a fetch that succeeded."""
+    return docs if "http_status" in docs.columns else docs.withColumn("http_status", F.lit(200))
+
+
 def landed_documents(current_docs: DataFrame | None, series_docs: DataFrame | None,
                      current_ok_only: bool = False, series_kinds: tuple[str, ...] | None = None) -> DataFrame:
     """Current and series documents as one landed-document set (union by name)."""
@@ -26,12 +31,12 @@ def landed_documents(current_docs: DataFrame | None, series_docs: DataFrame | No
         if current_ok_only:
             c = c.where(F.col("http_status") == 200)
         parts.append(c.select("doc_id", "file_name", "city", F.lit("current").alias("kind"),
-                              "fetched_at", "raw_json"))
+                              "fetched_at", "raw_json", "http_status"))
     if series_docs is not None:
         s = series_docs
         if series_kinds is not None:
             s = s.where(F.col("kind").isin(*series_kinds))
-        parts.append(s.select(*LANDED_COLUMNS))
+        parts.append(_with_status(s).select(*LANDED_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -74,6 +79,7 @@ def read_landed_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
         F.lit(kind).alias("kind"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("raw_json"),
+        F.lit(200).alias("http_status"),
     )
 
 
@@ -113,7 +119,7 @@ def write_latest_snapshot(snapshot: DataFrame, folder: str) -> None:
 
 def archive_entries(docs: DataFrame) -> DataFrame:
     """Archive rows: every distinct document under its UTC fetch date and kind."""
-    d = docs.dropDuplicates(["kind", "doc_id"])
+    d = _with_status(docs).dropDuplicates(["kind", "doc_id"])
     ingest = F.date_format(F.col("fetched_at"), "yyyyMMdd")
     return d.select(
         ingest.alias("ingest_date"),
@@ -126,6 +132,7 @@ def archive_entries(docs: DataFrame) -> DataFrame:
         "fetched_at",
         "file_name",
         "raw_json",
+        "http_status",
     )
 
 

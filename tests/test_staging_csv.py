@@ -33,6 +33,6 @@ def test_round_trip_of_staged_readings(spark, sf01):
 
 
 def test_staging_folder_names():
-    now = dt.datetime(2025, 9, 2, 6, 26, 55, tzinfo=dt.timezone.utc)
-    assert staging_csv.staging_folder("/x/", "daily", now) == "/x/today_20250902_062655"
+    now = dt.datetime(2031, 1, 3, 4, 5, 6, tzinfo=dt.timezone.utc)
+    assert staging_csv.staging_folder("/x/", "daily", now) == "/x/today_20310103_040506"
     assert staging_csv.staging_folder("/x", "backfill") == "/x/init"
