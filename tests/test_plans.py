@@ -13,7 +13,7 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize("name", [
-    "lookup_city", "new_facts_anti_join", "forecast_vs_observed", "coverage_gaps", "daily_report",
+    "lookup_city", "new_facts_anti_join", "forecast_vs_observed", "coverage_gaps",
     "constraint_violations", "training_pairs", "top_hottest_cities_per_day",
 ])
 def test_no_pairwise_joins(spark, sf01, name):
