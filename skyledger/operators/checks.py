@@ -103,9 +103,11 @@ def check_load(new_dimension: DataFrame, stored_dimension: DataFrame, new_facts:
         return df.select(F.lit(problem).alias("problem"))
 
     added = new_dimension.join(stored_dimension.select("city_id"), "city_id", "left_anti")
+    repeated = new_dimension.groupBy("city_id").count().where(F.col("count") > 1).join(
+        stored_dimension.groupBy("city_id").agg(F.count("*").alias("stored")), "city_id", "left")
     parts = [
         tag(added.where(F.col("name").isNull()), "new city without name"),
-        tag(new_dimension.groupBy("city_id").count().where(F.col("count") > 1), "city_id repeated"),
+        tag(repeated.where(F.col("count") > F.coalesce("stored", F.lit(0))), "city_id repeated"),
         tag(new_facts.groupBy("name", "country", "ts", "source", "kind").count().where(F.col("count") > 1),
             "fact key repeated"),
         tag(new_facts.groupBy("id").count().where(F.col("count") > 1), "fact id repeated"),

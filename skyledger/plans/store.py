@@ -171,6 +171,8 @@ class WeatherStore:
         rows = facts.select("id", "city_id", "ts", "source", "kind", "payload").withColumn(
             FACTS_PARTITION, F.to_date(F.col("ts"))
         )
+        # One task writes one date, or part of a large one, so a load adds few files.
+        rows = rows.hint("rebalance", FACTS_PARTITION)
         rows.write.mode("append").partitionBy(FACTS_PARTITION).parquet(self.facts_path)
 
     def quarantine(self, rows: DataFrame, load_id: str) -> None:

@@ -17,7 +17,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, setting one only when unset.
 
     On a cluster `spark.checkpoint.dir` names a shared folder (HDFS, S3, ...).
-    Only when nothing is configured (local runs and tests) is a local folder made.
+    Only a local master may go without: a folder of this machine is made for it.
+    Elsewhere executors would each write to a disk of their own, so a missing
+    setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -25,6 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="skyledger-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
