@@ -78,11 +78,10 @@ def learn_lexicon(labelled: DataFrame) -> tuple[dict[str, float], set[str]]:
     entries = {r["feature"]: r["weight"] for r in found.orderBy(F.desc("weight"), "feature").limit(ENTRIES).collect()}
     short = {f: w for f, w in entries.items() if not any(f[:n] in entries for n in range(STEMS.start + 1, len(f)))}
     whole = F.col("feature").endswith(" ")
-    begins = F.array([F.lit(f) for f in short]) if short else None
     exceptions = set()
     if short:
         stem = F.exists(F.transform(F.array(*[F.lit(n + 1) for n in STEMS]), lambda n: F.substring("feature", F.lit(1), n)),
-                        lambda s: F.array_contains(begins, s))
+                        lambda s: s.isin(list(short)))
         exceptions = {r["feature"] for r in counts.where(whole & (F.col("weight") < 0)).where(stem).limit(ENTRIES).collect()}
     return short, exceptions
 
