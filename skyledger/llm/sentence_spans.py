@@ -46,6 +46,10 @@ def piece_spans(data: np.ndarray, offsets: np.ndarray):
     last = np.where(whole, limits[row + 1], last)
     fits = last <= limits[row + 1]
     first, last, row_of = first[fits], last[fits], row[fits]
+    # The last span of a text is also taken up to the text's end, so a copy leaves no rest.
+    final = np.flatnonzero(np.append(row_of[1:] != row_of[:-1], True)) if len(row_of) else row_of
+    final = final[last[final] < limits[row_of[final] + 1]]
+    first, last, row_of = (np.concatenate(x) for x in ((first, first[final]), (last, limits[row_of[final] + 1]), (row_of, row_of[final])))
     hashes = range_hashes(range_hashes(LOWER[data], starts, ends), words[first], words[last])
     return hashes, row_of, first, last, starts[sentences], row
 
