@@ -47,27 +47,32 @@ def staging_folder(root: str, run: str = "daily", now: dt.datetime | None = None
     return f"{root.rstrip('/')}/today_{now.astimezone(dt.timezone.utc):%Y%m%d_%H%M%S}"
 
 
+def _csv_field(value: Column, is_text: bool) -> Column:
+    """One field: NULL is empty; text that plain CSV would change is quoted, quotes doubled."""
+    text = value.cast("string")
+    if is_text:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = F.when((text == "") | text.rlike(r'(?U)[,"\r\n]|^\s|\s$'), quoted).otherwise(text)
+    return F.coalesce(text, F.lit(""))
+
+
 def write_staging_csv(readings: DataFrame, folder: str) -> None:
     """Write readings as staging CSV files (each with the header line)."""
-    out = readings.select(*[iso_utc(F.col(c)).alias(c) if c == "ts" else F.col(c) for c in STAGING_COLUMNS])
-    (
-        out.write.mode("errorifexists")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .option("lineSep", "\n")
-        .csv(folder)
-    )
+    rows = readings.select(*[iso_utc(F.col(c)).alias(c) if c == "ts" else F.col(c) for c in STAGING_COLUMNS])
+    text_columns = {"name", "country", "description"}
+    line = F.concat_ws(",", *[_csv_field(F.col(c), c in text_columns) for c in STAGING_COLUMNS])
+    # The low 33 bits of the id count a partition's rows, and a partition becomes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    header = F.when(first, F.lit(",".join(STAGING_COLUMNS) + "\n")).otherwise(F.lit(""))
+    rows.select(F.concat(header, line).alias("value")).write.mode("errorifexists").text(folder)
 
 
 def read_staging_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Load staging CSV back with the declared schema; a bad value fails the read."""
-    return (
+    """Load staging CSV back with the declared schema; a bad value in any column fails here.
+
+    Reads the files once to check them, as later queries convert only the columns they use.
+    """
+    rows = (
         spark.read.schema(STAGING_SCHEMA)
         .option("header", True)
         .option("multiLine", True)
@@ -82,3 +87,5 @@ def read_staging_csv(spark: SparkSession, folder: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(folder)
     )
+    rows.write.format("noop").mode("overwrite").save()
+    return rows

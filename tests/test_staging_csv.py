@@ -3,6 +3,8 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
+
 from skyledger.sources import staging_csv
 from tests.helpers import rows_of
 
@@ -22,6 +24,22 @@ def test_round_trip_keeps_every_value(spark, tmp_path):
     assert sorted(map(tuple, (r.values() for r in rows_of(back)))) == sorted(rows)
 
 
+def test_padded_text_is_quoted(spark, tmp_path):
+    row = (2, " padded ", "", None, None, None, None, None, None, None, "plain")
+    folder = tmp_path / "csv"
+    staging_csv.write_staging_csv(spark.createDataFrame([row], SCHEMA), str(folder))
+    text = "".join(p.read_text(encoding="utf-8") for p in folder.glob("part-*"))
+    assert text == ",".join(staging_csv.STAGING_COLUMNS) + '\n2," padded ","",,,,,,,,plain\n'
+
+
+def test_bad_value_in_any_column_fails_the_load(spark, tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "bad.csv").write_text(",".join(staging_csv.STAGING_COLUMNS) + "\n1,a,,,,,,,60.5,,\n", encoding="utf-8")
+    with pytest.raises(Exception, match="60.5|MALFORMED"):
+        staging_csv.read_staging_csv(spark, str(folder))
+
+
 def test_round_trip_of_staged_readings(spark, sf01):
     from skyledger import jobs
     back = jobs.staging_csv_round_trip(spark, sf01)
