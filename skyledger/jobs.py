@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import analytics, checks, flatten, forecasts, merge, quality, repair
+from skyledger.operators import analytics, checks, flatten, forecasts, merge, quality, reconcile, repair
 from skyledger.plans import loads
 from skyledger.reports import daily, rouge, training
 from skyledger.plans.store import WeatherStore
@@ -312,6 +312,37 @@ def catch_up_daily_loads(spark: SparkSession, tables_dir: str, first: dt.date =
     return loads.catch_up_daily_loads(store, _t(spark, tables_dir, "current_docs"), first, last, tz)
 
 
+def quarantine_report(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2026, 4, 1),
+                      last: dt.date = dt.date(2026, 4, 30), tz: str = "UTC") -> DataFrame:
+    """What the backfill, forecast and daily loads refused, with the reason, from the store's quarantine."""
+    store = seeded_store(spark, tables_dir)
+    series = _t(spark, tables_dir, "series_docs")
+    loads.backfill_load(store, series)
+    loads.forecast_load(store, series)
+    loads.catch_up_daily_loads(store, _t(spark, tables_dir, "current_docs"), first, last, tz)
+    return store.read_quarantine()
+
+
+def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed reading traced to its stored fact, or to the cause why there is none."""
+    current = _t(spark, tables_dir, "current_docs")
+    series = _t(spark, tables_dir, "series_docs").where(F.col("kind") == "init")
+    return reconcile.load_reconciliation(
+        flatten.validate_documents(current, series), flatten.stage_current(current), flatten.stage_history(series),
+        _t(spark, tables_dir, "weather_raw"), _t(spark, tables_dir, "cities"),
+    )
+
+
+def apply_reading_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the fact table with the values its source later corrected; returns the changed facts."""
+    facts = _t(spark, tables_dir, "weather_raw")
+    store = WeatherStore(spark, new_work_folder(spark, "store"))
+    changed = reconcile.reading_corrections_to_apply(
+        facts, _t(spark, tables_dir, "cities"), flatten.stage_current(_t(spark, tables_dir, "current_docs"))
+    ).checkpoint()
+    store.append_facts(reconcile.apply_corrections(facts, changed))
+    return changed
+
 
 # -- analytics over stored facts ---------------------------------------------
 
@@ -509,6 +540,15 @@ def training_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def build_dataset(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """The report model's training, validation and test rows, written partitioned by split."""
+    rows = training.report_dataset(
+        flatten.stage_current(_t(spark, tables_dir, "current_docs")), clean_reference_reports(spark, tables_dir), seed)
+    folder = new_work_folder(spark, "report-dataset")
+    rows.write.partitionBy("split").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def report_rouge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROUGE-1 and ROUGE-2 precision, recall and F1 of every draft."""
     return rouge.report_rouge(_t(spark, tables_dir, "report_drafts"), _t(spark, tables_dir, "report_refs"))

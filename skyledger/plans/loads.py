@@ -65,19 +65,19 @@ def _cached(parsed: DataFrame) -> DataFrame:
 def _readings_without_time(readings: DataFrame) -> DataFrame:
     """Series readings that cannot become facts because their time is missing."""
     return readings.where(F.col("ts").isNull()).select(
-        F.lit("series_docs").alias("source_table"), "doc_id", "pos", F.lit("null_ts").alias("reason")
+        F.lit("series_docs").alias("source_table"), "doc_id", "pos", F.lit("ts_null").alias("reason")
     )
 
 
-def _quarantine_documents(store: WeatherStore, parsed: DataFrame, table: str, load_id: str,
-                          skip_reasons: Sequence[str] = ()) -> None:
+def _quarantine_documents(store: WeatherStore, parsed: DataFrame, table: str, load: str,
+                          load_day: dt.date | None = None, skip_reasons: Sequence[str] = ()) -> None:
     bad = parsed.where(F.col("reason").isNotNull())
     if skip_reasons:
         bad = bad.where(~F.col("reason").isin(*skip_reasons))
     rows = bad.select(
         F.lit(table).alias("source_table"), "doc_id", F.lit(None).cast("int").alias("pos"), "reason"
     ).dropDuplicates(["doc_id"])
-    store.quarantine(rows, load_id)
+    store.quarantine(rows, load, load_day)
 
 
 def load_readings(
@@ -96,9 +96,9 @@ def load_readings(
 
     `order` names the arrival-order columns: the latest reading per city sets its
     coordinates and the earliest reading per fact key wins.  `fact_filter` limits
-    which readings may become facts (the dimension sees them all).  When the
-    batch's fact times are known to lie in `stored_window` (epoch micros), only
-    those dates of the stored facts are read for the first-load-wins check.
+    which readings may become facts (the dimension sees them all).  The first-load-wins
+    check reads stored facts only of `stored_window` (epoch micros), by default the span
+    of the batch's own times.
     With `publish_facts=False` the load stops after publishing the dimension.
     `check_stored_ids` probes the stored ids for a clash with the new ones (a scan
     of the `id` column; ids are 64-bit hashes of the natural key).
@@ -115,9 +115,10 @@ def load_readings(
         cands = cands.where(fact_filter)
     looked = lookup_city(cands, new_dim)
     firsts = dedup_fact_keys(looked, order)
-    stored = (
-        store.read_facts_between(*stored_window) if stored_window is not None else store.read_facts()
-    )
+    if stored_window is None:
+        span = cands.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
+        stored_window = (span["lo"] or 0, (span["hi"] or 0) + 1)
+    stored = store.read_facts_between(*stored_window)
     fresh = new_facts_anti_join(firsts, stored_fact_keys(stored, new_dim, source, kind))
     new_facts = store.stage(fact_rows(fresh, source, kind), f"facts-{uuid.uuid4().hex[:12]}")
 
@@ -138,11 +139,10 @@ def backfill_load(store: WeatherStore, series_docs: DataFrame, *, source: str =
     Empty series are skipped silently; other failing documents and readings
     without a time are quarantined.
     """
-    load_id = f"backfill-{uuid.uuid4().hex[:8]}"
     parsed = _cached(parse_series_documents(series_docs.where(F.col("kind") == "init")))
-    _quarantine_documents(store, parsed, "series_docs", load_id, skip_reasons=("empty_series",))
+    _quarantine_documents(store, parsed, "series_docs", "backfill_load", skip_reasons=("empty_series",))
     readings = series_readings(parsed, forecast=False)
-    store.quarantine(_readings_without_time(readings), load_id)
+    store.quarantine(_readings_without_time(readings), "backfill_load")
     try:
         return load_readings(
             store, readings, source=source, kind=kind, order=["fetched_at", "doc_id", "pos"],
@@ -155,11 +155,10 @@ def backfill_load(store: WeatherStore, series_docs: DataFrame, *, source: str =
 def forecast_load(store: WeatherStore, series_docs: DataFrame, *, source: str = "openweather",
                   kind: str = "forecast") -> LoadResult:
     """Load forecast series as facts; the earliest issued forecast for each time wins."""
-    load_id = f"forecast-{uuid.uuid4().hex[:8]}"
     parsed = _cached(parse_series_documents(series_docs.where(F.col("kind") == "forecast")))
-    _quarantine_documents(store, parsed, "series_docs", load_id, skip_reasons=("empty_series",))
+    _quarantine_documents(store, parsed, "series_docs", "forecast_load", skip_reasons=("empty_series",))
     readings = series_readings(parsed, forecast=False)
-    store.quarantine(_readings_without_time(readings), load_id)
+    store.quarantine(_readings_without_time(readings), "forecast_load")
     try:
         return load_readings(store, readings, source=source, kind=kind, order=["fetched_at", "doc_id", "pos"])
     finally:
@@ -174,10 +173,9 @@ def daily_load(store: WeatherStore, current_docs: DataFrame, as_of: dt.date, tz:
     updates the dimension; only readings whose time falls on `as_of` become facts,
     so stale readings can move a city but add no fact.
     """
-    load_id = f"daily-{as_of.isoformat()}-{uuid.uuid4().hex[:8]}"
     batch = current_docs.where(in_local_day(F.col("fetched_at"), as_of, tz))
     parsed = _cached(parse_current_documents(batch))
-    _quarantine_documents(store, parsed, "current_docs", load_id)
+    _quarantine_documents(store, parsed, "current_docs", "daily_load", as_of)
     readings = current_readings(parsed).dropDuplicates(["doc_id"])
     try:
         return load_readings(

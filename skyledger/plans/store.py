@@ -5,8 +5,12 @@ Layout under one root folder (any Hadoop file system):
 - `cities/v<NNNNNNNNNNNN>/`: dimension snapshots.  A load writes a complete new
   snapshot; readers take the newest folder that has Spark's `_SUCCESS` marker,
   so a crashed write is never read and publishing is atomic.
-- `weather_raw/ts_date=<yyyy-mm-dd>/`: the append-only fact table, partitioned
-  by the UTC date of `ts` so that key checks read only the dates a batch touches.
+- `weather_raw/segment=<n>/ts_date=<yyyy-mm-dd>/`: the fact table, partitioned by the
+  UTC date of `ts` so that key checks read only the dates a batch touches.  Loads append
+  to even segments; a compaction writes the next odd one.
+- `compactions/segment=<n>/`: the dates that a finished compaction rewrote.  Its segment
+  is read from then on, in place of those dates' earlier segments.  The replaced files
+  stay, so running readers keep working; delete them once none needs them.
 - `quarantine/`: documents and readings a load refused, with the reason.
 
 A store can also be attached to existing tables (`base_cities`, `base_facts`):
@@ -20,13 +24,15 @@ interrupted load completes it without duplicates.  One writer at a time.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.tables import CITIES_SCHEMA, FACTS_SCHEMA
 
 FACTS_PARTITION = "ts_date"
-QUARANTINE_SCHEMA = "load_id string, source_table string, doc_id bigint, pos int, reason string"
+QUARANTINE_SCHEMA = "load string, load_day date, source_table string, doc_id bigint, pos int, reason string"
 
 
 class WeatherStore:
@@ -40,6 +46,7 @@ class WeatherStore:
         self.base_facts = base_facts
         self.cities_root = f"{self.root}/cities"
         self.facts_path = f"{self.root}/weather_raw"
+        self.compactions_root = f"{self.root}/compactions"
         self.quarantine_path = f"{self.root}/quarantine"
 
     # -- file system helpers (Hadoop API, so HDFS/S3/local all work) ---------
@@ -103,10 +110,30 @@ class WeatherStore:
             return self.spark.read.parquet(self.base_cities).select("city_id", "name", "country", "lat", "lon")
         raise FileNotFoundError(f"no cities snapshot under {self.cities_root}")
 
+    def _segments(self, folder: str) -> list[int]:
+        """Numbers of the segment folders in `folder`, lowest first."""
+        fs, path = self._path(folder)
+        names = [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
+        return sorted(int(n.removeprefix("segment=")) for n in names if n.startswith("segment="))
+
+    def _compactions(self) -> list[int]:
+        """Segments of the finished compactions, oldest first."""
+        root = self.compactions_root
+        return [n for n in self._segments(root) if self._exists(f"{root}/segment={n}/_SUCCESS")]
+
     def _appended_facts(self) -> DataFrame | None:
+        """Live rows of the fact table, chosen by partition: one date list per compaction."""
         if not self._exists(self.facts_path):
             return None
-        return self.spark.read.schema(f"{FACTS_SCHEMA}, {FACTS_PARTITION} date").parquet(self.facts_path)
+        facts = self.spark.read.schema(
+            f"{FACTS_SCHEMA}, segment int, {FACTS_PARTITION} date").parquet(self.facts_path)
+        finished = self._compactions()
+        facts = facts.where((F.col("segment") % 2 == 0) | F.col("segment").isin(finished))
+        for n in finished:
+            dates = self.spark.read.schema(f"{FACTS_PARTITION} date").parquet(f"{self.compactions_root}/segment={n}")
+            replaced = F.col(FACTS_PARTITION).isin([r[0] for r in dates.collect()]) & (F.col("segment") < n)
+            facts = facts.where(~F.coalesce(replaced, F.lit(False)))
+        return facts
 
     def _base_facts(self) -> DataFrame | None:
         if self.base_facts is None:
@@ -142,7 +169,7 @@ class WeatherStore:
             app = app.where(
                 (F.col(FACTS_PARTITION) >= F.to_date(start)) & (F.col(FACTS_PARTITION) <= F.to_date(end))
             )
-            parts.append(app.where(in_range).drop(FACTS_PARTITION))
+            parts.append(app.where(in_range).drop("segment", FACTS_PARTITION))
         if not parts:
             return self.spark.createDataFrame([], FACTS_SCHEMA)
         out = parts[0]
@@ -151,9 +178,10 @@ class WeatherStore:
         return out
 
     def read_quarantine(self) -> DataFrame:
+        """What each load refused, once however often the load ran."""
         if not self._exists(self.quarantine_path):
             return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
-        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path)
+        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path).distinct()
 
     # -- writes ---------------------------------------------------------------
     def publish_cities(self, dimension: DataFrame) -> str:
@@ -167,18 +195,66 @@ class WeatherStore:
         return target
 
     def append_facts(self, facts: DataFrame) -> None:
-        """Append fact rows (FACTS_SCHEMA columns), partitioned by UTC date of ts."""
+        """Append fact rows (FACTS_SCHEMA columns), partitioned by UTC date of ts.
+
+        Rows without a `source` column are observations of 'openweather'.
+        """
+        if "source" not in facts.columns:
+            facts = facts.withColumn("source", F.lit("openweather"))
         rows = facts.select("id", "city_id", "ts", "source", "kind", "payload").withColumn(
             FACTS_PARTITION, F.to_date(F.col("ts"))
         )
         # One task writes one date, or part of a large one, so a load adds few files.
         rows = rows.hint("rebalance", FACTS_PARTITION)
-        rows.write.mode("append").partitionBy(FACTS_PARTITION).parquet(self.facts_path)
+        segment = max(self._compactions(), default=-1) + 1
+        rows.write.mode("append").partitionBy(FACTS_PARTITION).parquet(f"{self.facts_path}/segment={segment}")
+
+    def compact_facts(self, target_bytes: int = 128 << 20) -> int:
+        """Rewrite each date's small appended files into as few as `target_bytes` allows.
 
-    def quarantine(self, rows: DataFrame, load_id: str) -> None:
-        """Record refused documents or readings (source_table, doc_id, pos, reason)."""
+        Returns the number of dates rewritten; a second run finds none.  Rows of an interrupted
+        run are never read, as its segment is not listed among the finished compactions.
+        """
+        facts = self._appended_facts()
+        if facts is None:
+            return 0
+        files = facts.select(
+            FACTS_PARTITION, "segment", F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_size").alias("size")).distinct()
+        needed = F.ceil(F.sum("size") / F.lit(target_bytes)).cast("int")
+        # One row per calendar date, so the plan stays small however large the table.
+        small = files.groupBy(FACTS_PARTITION).agg(
+            needed.alias("needed"), F.count("*").alias("files"), F.max(F.col("segment") % 2 == 0).alias("appended"),
+        ).where(F.col("appended") & (F.col("files") > F.col("needed"))).orderBy(FACTS_PARTITION).collect()
+        if not small:
+            return 0
+        slots, total = [], 0
+        for row in small:
+            slots.append((row[FACTS_PARTITION], total, row["needed"]))
+            total += row["needed"]
+        plan = self.spark.createDataFrame(slots, f"{FACTS_PARTITION} date, first int, needed int")
+        slot = (F.col("first") + F.pmod(F.xxhash64("id"), F.col("needed"))).cast("int")
+        segment = max(self._segments(self.facts_path)) + 1
+        segment += 1 - segment % 2
+        (
+            facts.join(plan, FACTS_PARTITION).repartitionById(total, slot).drop("segment", "first", "needed")
+            .write.partitionBy(FACTS_PARTITION).parquet(f"{self.facts_path}/segment={segment}")
+        )
+        plan.select(FACTS_PARTITION).coalesce(1).write.parquet(f"{self.compactions_root}/segment={segment}")
+        return len(small)
+
+    def facts_with_files(self) -> DataFrame:
+        """Appended facts with `data_file`, the file that holds each, relative to the fact table."""
+        file = F.concat(F.lit("segment="), "segment", F.lit(f"/{FACTS_PARTITION}="), FACTS_PARTITION,
+                        F.lit("/"), "_metadata.file_name")
+        return self._appended_facts().select(
+            "id", "city_id", "ts", "source", "kind", "payload", file.alias("data_file"))
+
+    def quarantine(self, rows: DataFrame, load: str, load_day: dt.date | None = None) -> None:
+        """Record what `load` refused (source_table, doc_id, pos, reason); daily loads name their day."""
         out = rows.select(
-            F.lit(load_id).alias("load_id"),
+            F.lit(load).alias("load"),
+            F.lit(load_day).cast("date").alias("load_day"),
             F.col("source_table").cast("string"),
             F.col("doc_id").cast("bigint"),
             F.col("pos").cast("int"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import collapse_ws, nfc, one_decimal, strip_to_null
-from skyledger.operators.merge import first_per_key
+from skyledger.operators.merge import first_per_key, payload_of
 
 SPLITS = (("train", 0.8), ("validation", 0.1), ("test", 0.1))
 
@@ -107,6 +107,36 @@ def training_pairs(texts: DataFrame, cities: DataFrame, cleaned_refs: DataFrame)
     return pairs.select("ref_id", "city_id", "day", "lang", "input", F.col("text").alias("target"))
 
 
+def report_dataset(readings: DataFrame, cleaned_refs: DataFrame, seed: int = 42) -> DataFrame:
+    """The report model's data set: each reference report with its city-day's readings and split.
+
+    A city is its name without surrounding white space, and its country.  Of repeated
+    readings of a city and time the earliest fetch stays.  Only city-days that have a
+    report are worded.  The split depends on city, day and seed alone.
+    """
+    def stripped(name: Column) -> Column:
+        return F.regexp_replace(name, r"(?U)^\s+|\s+$", "")
+
+    refs = cleaned_refs.select(
+        "ref_id", stripped(F.col("city")).alias("city"), "country", "day", "lang", F.col("text").alias("target"))
+    r = readings.where(F.col("name").isNotNull() & F.col("ts").isNotNull()).select(
+        stripped(F.col("name")).alias("city"), "country", "ts", F.to_date("ts").alias("day"),
+        "fetched_at", "doc_id", payload_of().alias("payload"))
+
+    def same_day(left: DataFrame, right: DataFrame) -> Column:
+        return (left["city"] == right["city"]) & left["country"].eqNullSafe(right["country"]) & (left["day"] == right["day"])
+
+    wanted = r.join(refs, same_day(r, refs), "left_semi")
+    firsts = first_per_key(wanted, ["city", "country", "ts"], ["fetched_at", "doc_id"])
+    line = input_text(F.col("city"), F.col("country"), F.col("ts"), F.col("payload"))
+    inputs = firsts.groupBy("city", "country", "day").agg(
+        F.array_sort(F.collect_list(F.struct("ts", line.alias("line")))).alias("rows")
+    ).withColumn("input", F.concat_ws("\n", F.col("rows.line")))
+    split = split_of(F.xxhash64(refs["city"], F.coalesce(refs["country"], F.lit(""))), refs["day"], seed)
+    return refs.join(inputs, same_day(refs, inputs)).select(
+        "ref_id", refs["city"], refs["country"], refs["day"], "lang", "input", "target", split.alias("split"))
+
+
 # Reference SQL (DuckDB dialect) for the training-data queries.  `_ONE_DECIMAL`
 # formats a double from its shortest decimal text, rounding halves away from zero.
 _ONE_DECIMAL = "CAST(CAST(round(TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,17)), 1) AS DECIMAL(38,1)) AS VARCHAR)"

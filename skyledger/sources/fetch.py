@@ -48,6 +48,14 @@ def request_plan(catalogue: DataFrame, lang: str = "en", units: str = "metric",
     ).withColumn("query", query)
 
 
+def api_key(key_env: str = "WEATHER_API_KEY") -> str:
+    """The service's key; a run without one fails here, before any request."""
+    key = os.environ.get(key_env)
+    if not key:
+        raise RuntimeError(f"environment variable {key_env} is not set")
+    return key
+
+
 def http_transport(base_url: str, key_env: str = "WEATHER_API_KEY", timeout: float = 30.0) -> Transport:
     """A transport calling `<base_url>/<endpoint>?<query>&appid=<key>`.
 
@@ -59,9 +67,7 @@ def http_transport(base_url: str, key_env: str = "WEATHER_API_KEY", timeout: flo
         import urllib.request
 
         endpoint = "weather" if kind == "current" else "forecast"
-        key = os.environ.get(key_env)
-        if not key:
-            raise RuntimeError(f"environment variable {key_env} is not set")
+        key = api_key(key_env)
         url = f"{base_url.rstrip('/')}/{endpoint}?{query}&appid={key}"
         try:
             with urllib.request.urlopen(url, timeout=timeout) as resp:
@@ -107,8 +113,13 @@ def collect_documents(plan: DataFrame, transport: Transport, partitions: int = 8
 
 
 def fetched_as_landed(fetched: DataFrame) -> DataFrame:
-    """Fetched documents in the landed-document shape, with a stable doc_id."""
+    """Fetched documents in the landed-document shape, with a stable doc_id.
+
+    A service that names its documents gives `doc_id` itself.
+    """
     doc_id = F.xxhash64(F.col("name"), F.col("kind"), F.col("query"), F.col("fetched_at"))
+    if "doc_id" in fetched.columns:
+        doc_id = F.coalesce(F.col("doc_id"), doc_id)
     return fetched.select(
         doc_id.alias("doc_id"),
         F.concat(F.col("name"), F.lit("_"), F.col("kind"), F.lit(".json")).alias("file_name"),

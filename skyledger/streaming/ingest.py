@@ -29,25 +29,28 @@ def local_date(ts: F.Column, tz: str) -> F.Column:
     return F.to_date(F.from_utc_timestamp(ts, tz))
 
 
-def ingest_batch(store: WeatherStore, docs: DataFrame, batch_id: int, tz: str = "UTC") -> None:
+def ingest_batch(store: WeatherStore, docs: DataFrame, tz: str = "UTC") -> None:
     """Load one micro-batch of current documents, judging each against its fetch day."""
     span = docs.agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).first()
     if span is None or span["lo"] is None:
         return
-    parsed = parse_current_documents(docs)
+    parsed = parse_current_documents(docs).drop("raw_json").persist()
     bad = parsed.where(F.col("reason").isNotNull()).select(
         F.lit("current_docs").alias("source_table"), "doc_id", F.lit(None).cast("int").alias("pos"), "reason"
     ).dropDuplicates(["doc_id"])
-    store.quarantine(bad, f"stream-{batch_id}")
+    store.quarantine(bad, "incremental_ingest")
     readings = current_readings(parsed).dropDuplicates(["doc_id"])
     same_day = local_date(F.col("ts"), tz) == local_date(F.col("fetched_at"), tz)
     zone_lo = span["lo"].date() - dt.timedelta(days=1)
     zone_hi = span["hi"].date() + dt.timedelta(days=1)
     window = (day_bounds_micros(zone_lo, tz)[0], day_bounds_micros(zone_hi, tz)[1])
-    load_readings(
-        store, readings, source="openweather", kind="current", order=["fetched_at", "doc_id"],
-        fact_filter=same_day, stored_window=window,
-    )
+    try:
+        load_readings(
+            store, readings, source="openweather", kind="current", order=["fetched_at", "doc_id"],
+            fact_filter=same_day, stored_window=window,
+        )
+    finally:
+        parsed.unpersist()
 
 
 def landed_current_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -63,7 +66,7 @@ def start_incremental_ingest(store: WeatherStore, docs_stream: DataFrame, checkp
                              tz: str = "UTC", available_now: bool = True) -> StreamingQuery:
     """Start the ingest; with `available_now` it processes what has landed, then stops."""
     writer = docs_stream.writeStream.foreachBatch(
-        lambda df, batch_id: ingest_batch(store, df, batch_id, tz)
+        lambda df, batch_id: ingest_batch(store, df, tz)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
