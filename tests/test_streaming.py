@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.plans import loads
 from skyledger.plans.store import WeatherStore
-from skyledger.streaming.hourly import current_hourly_aggregates, start_hourly_aggregates
+from skyledger.streaming.hourly import close_remaining_hours, hourly_aggregates, start_hourly_aggregates
 from skyledger.streaming.ingest import appended_since, landed_current_stream, start_incremental_ingest
 from skyledger.tables import CITIES_SCHEMA, CURRENT_DOCS_SCHEMA, FACTS_SCHEMA
 
@@ -47,17 +47,40 @@ def test_hourly_stream_equals_batch_definition(spark, tmp_path):
         rows += day_docs(day)
         land(spark, day_docs(day), landing)
     land(spark, [day_docs(3)[0]], landing)  # re-delivery
-    q = start_hourly_aggregates(spark, landed_current_stream(spark, landing, 1), str(tmp_path / "sink"),
-                                str(tmp_path / "ckpt"))
-    q.awaitTermination()
+    start_hourly_aggregates(landed_current_stream(spark, landing, 1), str(tmp_path / "sink"),
+                            str(tmp_path / "ckpt")).awaitTermination()
     got = {(r["name"], r["window_start"]): (r["n"], r["temp_mean"], r["temp_max"])
-           for r in current_hourly_aggregates(spark, str(tmp_path / "sink")).collect()}
+           for r in hourly_aggregates(spark, str(tmp_path / "sink")).collect()}
     alpha1 = dt.datetime(2026, 4, 1, 1, 0)
     assert got[("Alpha", alpha1)] == (2, 11.0, 12.0)        # 10.0 kept over the later 11.0 correction
     assert ("Beta", dt.datetime(2026, 4, 1, 2, 0)) not in got  # late reading dropped
     assert got[("Beta", dt.datetime(2026, 4, 1, 6, 0))] == (1, 6.0, 6.0)
 
 
+def test_hourly_stream_merges_documents_that_land_late(spark, tmp_path):
+    rows = [r for day in (1, 2, 3) for r in day_docs(day)]
+    results = []
+    for name, parts in (("one", [rows]), ("many", [rows[1::3], rows[2::3], rows[0::3]])):
+        folder = tmp_path / name
+        for part in parts:
+            land(spark, part, str(folder / "landing"))
+            start_hourly_aggregates(landed_current_stream(spark, str(folder / "landing"), 1), str(folder / "sink"),
+                                    str(folder / "ckpt")).awaitTermination()
+        close_remaining_hours(spark, str(folder / "sink"))
+        results.append(sorted(map(tuple, hourly_aggregates(spark, str(folder / "sink")).collect())))
+    assert results[0] == results[1] and len(results[0]) == 6
+
+
+def test_open_hours_are_not_emitted(spark, tmp_path):
+    hour = dt.datetime(2026, 4, 1, 5, tzinfo=UTC)
+    land(spark, [doc(1, "Alpha", hour, hour, 1.0)], str(tmp_path / "landing"))
+    start_hourly_aggregates(landed_current_stream(spark, str(tmp_path / "landing"), 1), str(tmp_path / "sink"),
+                            str(tmp_path / "ckpt")).awaitTermination()
+    assert hourly_aggregates(spark, str(tmp_path / "sink")).isEmpty()
+    close_remaining_hours(spark, str(tmp_path / "sink"))
+    assert hourly_aggregates(spark, str(tmp_path / "sink")).count() == 1
+
+
 def test_ingest_equals_daily_loads_and_survives_restart(spark, tmp_path):
     def fresh_store(name):
         store = WeatherStore(spark, str(tmp_path / name))
