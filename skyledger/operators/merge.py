@@ -65,30 +65,16 @@ def upsert_cities(stored: DataFrame, batch: DataFrame) -> DataFrame:
     Batch keys without a stored row are inserted with an id derived from the key.
     Applying the same batch twice gives the same dimension.
     """
-    b = batch.select(
-        F.col("name").alias("b_name"),
-        F.col("country").alias("b_country"),
-        F.col("lat").alias("b_lat"),
-        F.col("lon").alias("b_lon"),
+    b = batch.select(*[F.col(c).alias(f"b_{c}") for c in (*CITY_KEY, "lat", "lon")])
+    s = stored.select("city_id", *CITY_KEY, "lat", "lon", F.lit(True).alias("is_stored"))
+    both = s.join(b, (s["name"] == b["b_name"]) & s["country"].eqNullSafe(b["b_country"]), "full")
+    is_stored, in_batch = F.col("is_stored").isNotNull(), F.col("b_name").isNotNull()
+    new_id = city_id_of(F.col("b_name"), F.col("b_country"))
+    return both.select(
+        F.when(is_stored, F.col("city_id")).otherwise(new_id).alias("city_id"),
+        *[F.when(is_stored, F.col(c)).otherwise(F.col(f"b_{c}")).alias(c) for c in CITY_KEY],
+        *[F.when(in_batch, F.col(f"b_{c}")).otherwise(F.col(c)).alias(c) for c in ("lat", "lon")],
     )
-    s = stored.select("city_id", *CITY_KEY, "lat", "lon")
-    cond = (s["name"] == b["b_name"]) & s["country"].eqNullSafe(b["b_country"])
-    matched = F.col("b_name").isNotNull()
-    kept = s.join(b, cond, "left").select(
-        "city_id",
-        "name",
-        "country",
-        F.when(matched, F.col("b_lat")).otherwise(F.col("lat")).alias("lat"),
-        F.when(matched, F.col("b_lon")).otherwise(F.col("lon")).alias("lon"),
-    )
-    added = b.join(s, cond, "left_anti").select(
-        city_id_of(F.col("b_name"), F.col("b_country")).alias("city_id"),
-        F.col("b_name").alias("name"),
-        F.col("b_country").alias("country"),
-        F.col("b_lat").alias("lat"),
-        F.col("b_lon").alias("lon"),
-    )
-    return kept.unionByName(added)
 
 
 def city_lookup_table(dimension: DataFrame) -> DataFrame:

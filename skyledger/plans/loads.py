@@ -11,9 +11,9 @@ Every load follows one plan:
    wins);
 4. check constraints of both results, publish the dimension, append the facts.
 
-The new dimension and the new facts are each written once to a staging folder
-of the store (a shared folder), which cuts their lineage before the tables they
-were computed from change.
+The new dimension is written once, as a snapshot that is published after the checks.
+The new facts are first written to a staging folder of the store (a shared folder),
+which cuts their lineage before the tables they were computed from change.
 Parsed documents are cached for the length of one load, as they feed the
 quarantine, the dimension and the facts.
 """
@@ -26,9 +26,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.ids import fact_id
 from skyledger.operators.checks import check_load, day_bounds_micros, in_local_day
 from skyledger.operators.flatten import (
     parse_current_documents,
@@ -46,7 +47,7 @@ from skyledger.operators.merge import (
     upsert_cities,
 )
 from skyledger.plans.store import WeatherStore, load_state_probe
-from skyledger.tables import APPENDED_FACT_COLUMNS
+from skyledger.tables import APPENDED_FACT_COLUMNS, CITIES_SCHEMA
 
 
 @dataclass
@@ -70,14 +71,12 @@ def _readings_without_time(readings: DataFrame) -> DataFrame:
 
 
 def _quarantine_documents(store: WeatherStore, parsed: DataFrame, table: str, load: str,
-                          load_day: dt.date | None = None, skip_reasons: Sequence[str] = ()) -> None:
+                          load_day: dt.date | Column | None = None, skip_reasons: Sequence[str] = ()) -> None:
     bad = parsed.where(F.col("reason").isNotNull())
     if skip_reasons:
         bad = bad.where(~F.col("reason").isin(*skip_reasons))
-    rows = bad.select(
-        F.lit(table).alias("source_table"), "doc_id", F.lit(None).cast("int").alias("pos"), "reason"
-    ).dropDuplicates(["doc_id"])
-    store.quarantine(rows, load, load_day)
+    rows = bad.withColumns({"source_table": F.lit(table), "pos": F.lit(None).cast("int")})
+    store.quarantine(rows.dropDuplicates(["doc_id"]), load, load_day)
 
 
 def load_readings(
@@ -90,7 +89,7 @@ def load_readings(
     fact_filter=None,
     stored_window: tuple[int, int] | None = None,
     publish_facts: bool = True,
-    check_stored_ids: bool = True,
+    taken_ids: DataFrame | None = None,
 ) -> LoadResult:
     """Merge staged readings into the store (steps 2-4 of the module plan).
 
@@ -100,15 +99,14 @@ def load_readings(
     check reads stored facts only of `stored_window` (epoch micros), by default the span
     of the batch's own times.
     With `publish_facts=False` the load stops after publishing the dimension.
-    `check_stored_ids` probes the stored ids for a clash with the new ones (a scan
-    of the `id` column; ids are 64-bit hashes of the natural key).
+    A new fact may not take a stored id (ids are 64-bit hashes of the natural key).
+    `taken_ids` names the stored ids that this batch could meet; by default the `id`
+    column of all stored facts is scanned.
     """
     stored_dim = store.read_cities()
     coords = latest_city_coords(readings, order)
-    # Both results are staged to written folders: the facts because they are
-    # computed from the table they are appended to, the dimension so that the
-    # checks, the fact lookup and the publish read it once, compactly.
-    new_dim = store.stage(upsert_cities(stored_dim, coords), f"cities-{uuid.uuid4().hex[:12]}")
+    snapshot = store.write_cities(upsert_cities(stored_dim, coords))
+    new_dim = store.spark.read.schema(CITIES_SCHEMA).parquet(snapshot)
 
     cands = readings.where(F.col("name").isNotNull() & F.col("ts").isNotNull())
     if fact_filter is not None:
@@ -122,8 +120,8 @@ def load_readings(
     fresh = new_facts_anti_join(firsts, stored_fact_keys(stored, new_dim, source, kind))
     new_facts = store.stage(fact_rows(fresh, source, kind), f"facts-{uuid.uuid4().hex[:12]}")
 
-    check_load(new_dim, stored_dim, new_facts, store.read_facts() if check_stored_ids else None)
-    snapshot = store.publish_cities(new_dim)
+    check_load(new_dim, stored_dim, new_facts, store.read_facts() if taken_ids is None else taken_ids)
+    store.publish_snapshot(snapshot)
     if publish_facts:
         store.append_facts(new_facts)
         appended = new_facts
@@ -178,20 +176,27 @@ def daily_load(store: WeatherStore, current_docs: DataFrame, as_of: dt.date, tz:
     _quarantine_documents(store, parsed, "current_docs", "daily_load", as_of)
     readings = current_readings(parsed).dropDuplicates(["doc_id"])
     try:
-        return load_readings(
-            store,
-            readings,
-            source="openweather",
-            kind="current",
-            order=["fetched_at", "doc_id"],
-            fact_filter=in_local_day(F.col("ts"), as_of, tz),
-            stored_window=day_bounds_micros(as_of, tz),
-            publish_facts=publish_facts,
-        )
+        return _load_day(store, readings, as_of, tz, publish_facts=publish_facts)
     finally:
         parsed.unpersist()
 
 
+def _load_day(store: WeatherStore, readings: DataFrame, as_of: dt.date, tz: str, **options) -> LoadResult:
+    """Load the readings fetched on `as_of`; only those dated on it become facts."""
+    return load_readings(
+        store, readings, source="openweather", kind="current", order=["fetched_at", "doc_id"],
+        fact_filter=in_local_day(F.col("ts"), as_of, tz), stored_window=day_bounds_micros(as_of, tz), **options,
+    )
+
+
+def _ids_met(store: WeatherStore, readings: DataFrame) -> DataFrame:
+    """Ids that these current readings could take but that are stored, or that two keys share."""
+    keys = readings.where(F.col("name").isNotNull() & F.col("ts").isNotNull()).select("name", "country", "ts").distinct()
+    ids = keys.select(fact_id(F.col("name"), F.col("country"), F.col("ts"), F.lit("openweather"), F.lit("current")).alias("id"))
+    stored = store.read_facts().select("id").join(ids, "id", "left_semi")
+    return stored.union(ids.groupBy("id").count().where(F.col("count") > 1).select("id"))
+
+
 def daily_run(store: WeatherStore, current_docs: DataFrame, series_docs: DataFrame,
               as_of: dt.date, tz: str = "UTC") -> dict[str, object]:
     """The scheduled entry point: create tables, backfill when empty, load the day."""
@@ -208,13 +213,27 @@ def catch_up_daily_loads(store: WeatherStore, current_docs: DataFrame, first: dt
                          last: dt.date, tz: str = "UTC") -> DataFrame:
     """Run the daily load for each day from `first` to `last`, in order.
 
-    Each day runs on the tables the previous day left.  Returns every appended
-    fact with `load_day`, the processing day that appended it.
+    Each day runs on the tables the previous day left.  The documents are parsed once for
+    the whole range and staged by fetch day, and the stored ids are scanned once.  Returns
+    every appended fact with `load_day`, the processing day that appended it.
     """
+    run = uuid.uuid4().hex[:12]
+    start, end = day_bounds_micros(first, tz)[0], day_bounds_micros(last, tz)[1]
+    fetch_day = F.to_date(F.from_utc_timestamp("fetched_at", tz))
+    batch = current_docs.where(
+        (F.col("fetched_at") >= F.timestamp_micros(F.lit(start))) & (F.col("fetched_at") < F.timestamp_micros(F.lit(end))))
+    parsed = _cached(parse_current_documents(batch))
+    _quarantine_documents(store, parsed, "current_docs", "daily_load", fetch_day)
+    readings = current_readings(parsed).dropDuplicates(["doc_id"]).withColumn("fetch_day", fetch_day)
+    readings = store.stage(readings, f"readings-{run}", partition="fetch_day")
+    parsed.unpersist()
+    taken = store.stage(_ids_met(store, readings), f"ids-{run}")
+
     outs = []
     day = first
     while day <= last:
-        res = daily_load(store, current_docs, day, tz)
+        of_day = readings.where(F.col("fetch_day") == F.lit(day)).drop("fetch_day")
+        res = _load_day(store, of_day, day, tz, taken_ids=taken)
         outs.append(res.appended.withColumn("load_day", F.lit(day)))
         day += dt.timedelta(days=1)
     out = outs[0]

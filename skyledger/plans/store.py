@@ -3,8 +3,8 @@
 Layout under one root folder (any Hadoop file system):
 
 - `cities/v<NNNNNNNNNNNN>/`: dimension snapshots.  A load writes a complete new
-  snapshot; readers take the newest folder that has Spark's `_SUCCESS` marker,
-  so a crashed write is never read and publishing is atomic.
+  snapshot, checks it and then adds its `_SUCCESS` marker; readers take the newest
+  marked folder, so publishing is atomic and an unfinished or refused one is never read.
 - `weather_raw/segment=<n>/ts_date=<yyyy-mm-dd>/`: the fact table, partitioned by the
   UTC date of `ts` so that key checks read only the dates a batch touches.  Loads append
   to even segments; a compaction writes the next odd one.
@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.tables import CITIES_SCHEMA, FACTS_SCHEMA
@@ -184,16 +184,27 @@ class WeatherStore:
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path).distinct()
 
     # -- writes ---------------------------------------------------------------
-    def publish_cities(self, dimension: DataFrame) -> str:
-        """Write `dimension` as the next snapshot and return its folder."""
+    def write_cities(self, dimension: DataFrame) -> str:
+        """Write `dimension` as the next snapshot, not yet published, and return its folder."""
         snaps = self._snapshots()
         n = int(snaps[-1][0][1:]) + 1 if snaps else 1
         target = f"{self.cities_root}/v{n:012d}"
-        dimension.select("city_id", "name", "country", "lat", "lon").write.mode(
-            "errorifexists"
+        dimension.select("city_id", "name", "country", "lat", "lon").write.mode("errorifexists").option(
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
         ).parquet(target)
         return target
 
+    def publish_snapshot(self, folder: str) -> None:
+        """Let readers see a snapshot that `write_cities` wrote."""
+        fs, marker = self._path(f"{folder}/_SUCCESS")
+        fs.create(marker).close()
+
+    def publish_cities(self, dimension: DataFrame) -> str:
+        """Write `dimension` as the next snapshot, publish it and return its folder."""
+        target = self.write_cities(dimension)
+        self.publish_snapshot(target)
+        return target
+
     def append_facts(self, facts: DataFrame) -> None:
         """Append fact rows (FACTS_SCHEMA columns), partitioned by UTC date of ts.
 
@@ -250,7 +261,7 @@ class WeatherStore:
         return self._appended_facts().select(
             "id", "city_id", "ts", "source", "kind", "payload", file.alias("data_file"))
 
-    def quarantine(self, rows: DataFrame, load: str, load_day: dt.date | None = None) -> None:
+    def quarantine(self, rows: DataFrame, load: str, load_day: dt.date | Column | None = None) -> None:
         """Record what `load` refused (source_table, doc_id, pos, reason); daily loads name their day."""
         out = rows.select(
             F.lit(load).alias("load"),
@@ -262,13 +273,16 @@ class WeatherStore:
         )
         out.write.mode("append").parquet(self.quarantine_path)
 
-    def stage(self, rows: DataFrame, name: str) -> DataFrame:
-        """Write `rows` once under `_staging/<name>` and return them read back.
+    def stage(self, rows: DataFrame, name: str, partition: str | None = None) -> DataFrame:
+        """Write `rows` once under `_staging/<name>`, by `partition` if given, and return them read back.
 
         Cuts the lineage of rows computed from the store before the store changes.
         """
         path = f"{self.root}/_staging/{name}"
-        rows.write.mode("errorifexists").parquet(path)
+        if partition is None:
+            rows.write.mode("errorifexists").parquet(path)
+        else:
+            rows.hint("rebalance", partition).write.mode("errorifexists").partitionBy(partition).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def seed(self, cities: DataFrame, facts: DataFrame) -> "WeatherStore":
