@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import reconcile
-from skyledger.plans.loads import daily_load
+from skyledger.operators.checks import ConstraintError
+from skyledger.plans.loads import catch_up_daily_loads, daily_load
 from skyledger.plans.scheduled import fetch_and_load
 from skyledger.plans.store import WeatherStore
 from skyledger.reports import training
@@ -124,3 +125,40 @@ def test_report_dataset_joins_a_city_day_in_time_order(spark):
     assert set(rows) == {1, 2} and rows[1]["split"] == rows[2]["split"]
     assert rows[1]["input"] == ("city: A; time: 2026-04-01 01:00 UTC; temp: 1.0 C\n"
                                 "city: A; time: 2026-04-01 02:00 UTC; temp: 2.0 C")
+
+
+def april_documents(spark):
+    """Three days of one moving city: a stale reading, a repeated time, a broken body and a copy."""
+    def doc(n, day, hour, observed, lat):
+        body = {"name": "Alpha", "coord": {"lat": lat, "lon": 2.0}, "main": {"temp": float(n)},
+                "dt": int(dt.datetime(2026, 4, *observed, tzinfo=dt.timezone.utc).timestamp())}
+        return (n, f"f{n}", "Alpha", dt.datetime(2026, 4, day, hour), 200, json.dumps(body))
+
+    rows = [doc(1, 1, 5, (1, 5), 1.0), doc(2, 1, 6, (1, 5), 1.5), doc(3, 2, 5, (1, 9), 2.0), doc(4, 3, 5, (3, 4), 3.0)]
+    broken = (5, "f5", "Alpha", dt.datetime(2026, 4, 2, 7), 200, "{")
+    return spark.createDataFrame([*rows, rows[0], broken], CURRENT_DOCS_SCHEMA)
+
+
+def test_catching_up_equals_daily_loads_in_order(spark, tmp_path):
+    docs, days = april_documents(spark), [dt.date(2026, 4, d) for d in (1, 2, 3)]
+    daily, range_ = empty_store(spark, tmp_path / "daily"), empty_store(spark, tmp_path / "range")
+    for day in days:
+        daily_load(daily, docs, day)
+    appended = catch_up_daily_loads(range_, docs, days[0], days[-1])
+    assert sorted((r["load_day"], r["payload"]["main"]["temp"]) for r in appended.collect()) == [(days[0], 1.0), (days[2], 4.0)]
+    for read in (WeatherStore.read_cities, WeatherStore.read_facts, WeatherStore.read_quarantine):
+        assert sorted(map(str, read(daily).collect())) == sorted(map(str, read(range_).collect()))
+    assert catch_up_daily_loads(range_, docs, days[0], days[-1]).count() == 0
+
+
+def test_refused_load_publishes_nothing(spark, tmp_path):
+    docs, day = april_documents(spark), dt.date(2026, 4, 1)
+    first = empty_store(spark, tmp_path / "first")
+    daily_load(first, docs, day)
+    # Another observation already holds the id that the new fact would take.
+    store = empty_store(spark, tmp_path / "second")
+    store.append_facts(first.read_facts().withColumn("ts", F.lit(dt.datetime(2020, 1, 1))))
+    for load in (lambda: daily_load(store, docs, day), lambda: catch_up_daily_loads(store, docs, day, day)):
+        with pytest.raises(ConstraintError, match="id already stored"):
+            load()
+    assert store.read_cities().count() == 0 and store.read_facts().count() == 1
