@@ -39,6 +39,26 @@ def test_repeated_passages_go_once(spark):
     assert 0.5 * len(SHARED) < got[8].n_removed <= len(SHARED) + 1
 
 
+def test_passages_go_whatever_their_sentences(spark):
+    # Made-up texts: each passage stands in mid-sentence in two texts that share nothing else.
+    words = lambda seed, n: prose(seed, n).replace(".", "").split()
+    passages = []
+    for sentences in (1, 2, 3):
+        for seed in range(4):
+            passage = words(200 + 10 * sentences + seed, 60)
+            for k in range(1, sentences):
+                passage[k * 60 // sentences - 1] += "."
+            passages.append(" ".join(passage))
+    around = lambda i, passage: " ".join(words(300 + i, 30)) + f" {passage} " + " ".join(words(400 + i, 30))
+    got = by_id(remove_repeated_spans(documents(spark, [around(i, p) for i, p in enumerate(passages + passages)])))
+    for i, passage in enumerate(passages):
+        assert got[i].n_removed == 0
+        copy = got[i + len(passages)]
+        assert 0.7 * len(passage) < copy.n_removed <= len(passage) + 1, i
+        assert copy.text.startswith(" ".join(words(300 + i + len(passages), 30))) and copy.text.endswith(" ".join(words(400 + i + len(passages), 30)))
+        assert copy.n_sentences == passage.count(".") + 1
+
+
 def test_similar_documents_match_brute_force(spark):
     texts = TEXTS + [prose(7, 150 + k) for k in range(12)]
     runs = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in ((t or "").lower().split() for t in texts)]
