@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 16 << 20
 
 SENT = "bucket int, block int, keys binary, amounts binary"
-ANSWERED = "block int, bucket int, answers binary, total long, distinct long, watched long"
+ANSWERED = "block int, bucket int, answers binary, total long, distinct long, top binary"
 
 
 def blocked(docs: DataFrame, *more, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
@@ -65,15 +65,14 @@ def by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 
-def ask(blocks: DataFrame, buckets: int, question: Callable, combine: np.ufunc, watched=()) -> DataFrame:
+def ask(blocks: DataFrame, buckets: int, question: Callable, combine: np.ufunc, top: int = 0) -> DataFrame:
     """Answers for each of the packed blocks: the values of equal keys, combined by `combine`.
 
     `question` maps a block's Arrow table to distinct keys (unsigned 64-bit) and their values
     (64-bit); it must give the same keys in the same order each time. One row of each bucket
     also tells the sum of the bucket's combined values, how many of them aren't 0, and
-    the sum over the `watched` keys.
+    its `top` keys of the greatest values, followed by these values.
     """
-    watched = np.sort(np.asarray(watched, np.uint64))
 
     def send(table: pa.Table) -> pa.Table:
         keys, amounts = question(unpacked(table))
@@ -93,11 +92,14 @@ def ask(blocks: DataFrame, buckets: int, question: Callable, combine: np.ufunc,
         totals = np.empty(len(keys), np.int64)
         totals[order] = np.repeat(combined, np.diff(np.append(edges, len(keys))))
         once = lambda x: pa.array([int(x)] + [0] * (table.num_rows - 1), pa.int64())
-        facts = [once(combined.sum()), once(np.count_nonzero(combined)), once(combined[np.isin(keys[order][edges], watched)].sum())]
+        names = keys[order][edges]
+        most = np.lexsort((names, -combined))[:top] if top else order[:0]
+        most = names[most].tobytes() + combined[most].tobytes()
+        facts = [once(combined.sum()), once(np.count_nonzero(combined)), pa.array([most] + [b""] * (table.num_rows - 1), pa.binary())]
         ends = np.cumsum([len(x.as_buffer()) // 8 for x in table.column("keys")])
         parts = [x.tobytes() for x in np.split(totals, ends[:-1])]
         return pa.table([table.column("block"), table.column("bucket"), pa.array(parts, pa.binary()), *facts],
-                        ["block", "bucket", "answers", "total", "distinct", "watched"])
+                        ["block", "bucket", "answers", "total", "distinct", "top"])
 
     return blocks.groupBy("block").applyInArrow(send, SENT).groupBy("bucket").applyInArrow(answer, ANSWERED)
 

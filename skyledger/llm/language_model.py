@@ -6,15 +6,14 @@ instead of one over all words. It is trained by truncated backpropagation: gradi
 at the edge of a window, while the state is carried on. Scoring carries the state through
 all windows of a document, whatever its length.
 
-The network knows the most frequent words of its training sample. All others share one
-output, whose probability is divided among them by their counts in the whole corpus. So
-the network is small and fixed in size, and the counts grow with the corpus.
+The network reads every training document once an epoch. Each block of documents trains a copy
+on its own texts, and the copies' weights are averaged by their numbers of words before the next
+epoch. The network knows the most frequent words of all training documents. The others share one
+output, whose probability is divided among them by their counts.
 """
 
 from __future__ import annotations
 
-import io
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +23,6 @@ from skyledger.llm.blocks import answers_for, ask, blocked, packed, unpacked
 from skyledger.llm.packed import pieces, word_hashes
 from skyledger.llm.staging import staged
 
-SAMPLE_BYTES = 4 << 20  # text that the network is trained on, about
 WORDS = 2_046  # words that the network knows
 UNITS = 16
 WINDOW = 16  # words between truncations in training
@@ -123,38 +121,51 @@ class RecurrentModel:
         logs, back = self.predict(np.concatenate(states), targets.reshape(-1), gradients)
         back = back.reshape(len(inputs), -1, u)
         gradients["inputs"], gradients["state"] = np.zeros_like(self.weights["inputs"]), np.zeros_like(self.weights["state"])
-        later = np.zeros_like(h)
+        later, read = np.zeros_like(h), []
         for (before, z, r, new, s, words), own in zip(reversed(kept), back[::-1]):
             d = own + later
             d_new = d * (1 - z) * (1 - new * new)
             d_z, d_r = d * (before - new) * z * (1 - z), d_new * s * r * (1 - r)
-            np.add.at(gradients["inputs"], words, np.hstack([d_z, d_r, d_new]))
+            read.append(np.hstack([d_z, d_r, d_new]))
             d_state = np.hstack([d_z, d_r, d_new * r])
             gradients["state"] += before.T @ d_state
             later = np.where((words == self.end)[:, None], np.float32(0), d * z + d_state @ self.weights["state"].T)
+        words = inputs[::-1].reshape(-1)
+        order = np.argsort(words, kind="stable")
+        edges = np.flatnonzero(np.diff(words[order], prepend=-1))
+        gradients["inputs"][words[order[edges]]] = np.add.reduceat(np.concatenate(read)[order], edges)
         return -logs.sum(), gradients, h
 
-    def train(self, words: np.ndarray, epochs: int = EPOCHS, streams: int = STREAMS) -> None:
-        """Fit to a sequence of texts that each close with `end`."""
+    def train(self, words: np.ndarray, epoch: int = 0, epochs: int = EPOCHS, streams: int = STREAMS) -> None:
+        """Read a sequence of texts that each close with `end` once, as number `epoch` of `epochs` readings."""
         streams = max(1, min(streams, len(words) // (4 * WINDOW)))
-        length = len(words) // streams
-        targets = words[:streams * length].reshape(streams, length).T
+        length = -(-len(words) // streams)  # the last stream is filled up with `end`
+        words = np.append(words, np.full(streams * length - len(words), self.end))
+        targets = words.reshape(streams, length).T
         inputs = np.concatenate([np.full((1, streams), self.end), targets[:-1]])
-        steps = epochs * -(-length // WINDOW)
+        steps = -(-length // WINDOW)
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        step = 0
-        for _ in range(epochs):
-            h = np.zeros((streams, self.units), np.float32)
-            for t in range(0, length, WINDOW):
-                _, gradients, h = self.window_gradients(h, inputs[t:t + WINDOW], targets[t:t + WINDOW])
-                step += 1
-                rate = RATE * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
-                for k, g in gradients.items():
-                    g = g / np.float32(streams * WINDOW)
-                    first[k] += np.float32(0.1) * (g - first[k])
-                    second[k] += np.float32(0.001) * (g * g - second[k])
-                    self.weights[k] -= np.float32(rate) * first[k] / (np.sqrt(second[k]) + np.float32(1e-7))
+        h = np.zeros((streams, self.units), np.float32)
+        for step in range(1, steps + 1):
+            t = (step - 1) * WINDOW
+            _, gradients, h = self.window_gradients(h, inputs[t:t + WINDOW], targets[t:t + WINDOW])
+            done = (epoch * steps + step - 1) / (epochs * steps)
+            rate = RATE * (1 - done) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
+            for k, g in gradients.items():
+                g = g / np.float32(streams * WINDOW)
+                first[k] += np.float32(0.1) * (g - first[k])
+                second[k] += np.float32(0.001) * (g * g - second[k])
+                self.weights[k] -= np.float32(rate) * first[k] / (np.sqrt(second[k]) + np.float32(1e-7))
+
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def load(self, flat: np.ndarray) -> None:
+        """Take over weights given as by `flat`."""
+        parts = np.split(flat.astype(np.float32), np.cumsum([w.size for w in self.weights.values()])[:-1])
+        self.weights = {k: part.reshape(w.shape) for (k, w), part in zip(self.weights.items(), parts)}
 
     def score(self, words: np.ndarray, rows: np.ndarray, most: int = 1 << 16) -> np.ndarray:
         """Natural log probability of each word; text i holds words rows[i] to rows[i + 1].
@@ -207,51 +218,64 @@ def _known(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == hashes, at, len(vocabulary)) if len(vocabulary) else np.zeros(len(hashes), np.int64)
 
 
-def fit(table: pa.Table) -> tuple[np.ndarray, RecurrentModel]:
-    """Vocabulary and network from a table of texts."""
-    hashes, lengths = _words(table)
-    names, counts = np.unique(hashes, return_counts=True)
-    vocabulary = np.sort(names[np.lexsort((names, -counts))[:WORDS]])
-    words, _ = _with_ends(_known(hashes, vocabulary), lengths, len(vocabulary) + 1)
-    model = RecurrentModel(np.bincount(words, minlength=len(vocabulary) + 2).astype(float))
-    if len(words) > WINDOW:
-        model.train(words)
-    return vocabulary, model
+def _vocabulary(answered: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent words of all training documents, sorted by hash, and their counts."""
+    tops = [np.frombuffer(r["top"], np.int64).reshape(2, -1) for r in answered.where("length(top) > 0").select("top").collect()]
+    names, counts = np.concatenate([np.zeros((2, 0), np.int64), *tops], axis=1)
+    names, counts = names[counts > 0].view(np.uint64), counts[counts > 0]
+    most = np.lexsort((names, -counts))[:WORDS]
+    most = most[np.argsort(names[most])]
+    return names[most], counts[most]
+
+
+def _train(spark: SparkSession, texts: DataFrame, blocks: int, vocabulary: np.ndarray, model: RecurrentModel) -> None:
+    """Train on all training documents of the packed blocks, with the weights averaged after each epoch."""
+
+    def numbered(table: pa.Table) -> pa.Table:
+        own = unpacked(table)
+        hashes, lengths = _words(own.filter(own.column("training")))
+        words, _ = _with_ends(_known(hashes, vocabulary), lengths, model.end)
+        return pa.table([table.column("block")[:1], pa.array([words.astype(np.int16).tobytes()], pa.binary())], ["block", "words"])
+
+    words = staged(spark, texts.groupBy("block").applyInArrow(numbered, "block int, words binary"), "training-words")
+    groups = int(np.ceil(np.sqrt(blocks)))  # sums are taken in two steps, so the driver gets few of them
 
+    def summed(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        counts = table.column("n").to_pylist()
+        total = sum(n * np.frombuffer(w.as_buffer(), np.float32).astype(np.float64) for n, w in zip(counts, table.column("weights")))
+        return pa.table([table.column("part")[:1], pa.array([sum(counts)], pa.int64()), pa.array([total.tobytes()], pa.binary())], ["part", "n", "total"])
 
-def _trained(training: DataFrame, total_bytes: int) -> tuple[np.ndarray, RecurrentModel]:
-    """Train in one task on a sample of about `SAMPLE_BYTES`, chosen by id."""
-    share = min(1.0, SAMPLE_BYTES / max(1, total_bytes))
-    sample = training.where(F.pmod(F.xxhash64(F.lit(2), "doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    for epoch in range(EPOCHS):
+        start = model.flat()
 
-    def train(table: pa.Table) -> pa.Table:
-        vocabulary, model = fit(table.sort_by("doc_id"))
-        out = io.BytesIO()
-        np.savez(out, vocabulary=vocabulary, counts=model.class_of * model.members + model.member_of, **model.weights)
-        return pa.table([pa.array([out.getvalue()], pa.binary())], ["model"])
+        def train(batches):
+            for batch in batches:
+                for block, own in zip(batch.column("block").to_pylist(), batch.column("words")):
+                    own = np.frombuffer(own.as_buffer(), np.int16).astype(np.int64)
+                    if len(own):
+                        model.load(start)
+                        model.train(own, epoch)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([block % groups], pa.int32()), pa.array([block], pa.int32()), pa.array([len(own)], pa.int64()), pa.array([model.flat().tobytes()], pa.binary())],
+                            ["part", "block", "n", "weights"])
 
-    found = sample.select(F.lit(0).alias("one"), "doc_id", "text").groupBy("one").applyInArrow(train, "model binary").collect()
-    if not found:
-        return np.zeros(0, np.uint64), RecurrentModel(np.ones(2))
-    parts = dict(np.load(io.BytesIO(found[0]["model"])))
-    model = RecurrentModel(-parts.pop("counts").astype(float) + len(parts["inputs"]))
-    vocabulary = parts.pop("vocabulary")
-    model.weights = parts
-    return vocabulary, model
+        trained = words.mapInArrow(train, "part int, block int, n long, weights binary")
+        sums = sorted(trained.groupBy("part").applyInArrow(summed, "part int, n long, total binary").collect(), key=lambda r: r["part"])
+        if sums:
+            model.load(sum(np.frombuffer(r["total"], np.float64) for r in sums) / sum(r["n"] for r in sums))
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, training: Column) -> DataFrame:
     """Per document of (doc_id, text) its log10 probability, next to that by word counts alone.
 
-    Documents for which `training` is true give the counts and the network's sample. Words are
+    Documents for which `training` is true give the counts and train the network. Words are
     runs of non-space characters in lower case (A-Z), followed by one end, which counts as a
     token. Null and empty texts are just that end. Ids are whole numbers; repeated ids are
     scored row by row; extra columns are ignored; an empty table gives an empty result.
     """
     texts, buckets = blocked(docs, training.alias("training"))
-    sizes = docs.where(training).agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    ends = sizes[0]
-    vocabulary, model = _trained(texts.where("training"), sizes[1])
+    ends = docs.where(training).count()
     texts = packed(texts)
 
     def question(table: pa.Table):
@@ -260,11 +284,15 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column) -> D
         counted = np.repeat(table.column("training").to_numpy().astype(bool), lengths)
         return names, np.bincount(number[counted], minlength=len(names)).astype(np.int64)
 
-    answered = staged(spark, ask(texts, buckets, question, np.add, vocabulary), "word-counts")
-    facts = answered.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct", "watched")]).first()
+    # Words are dealt evenly by hash: no bucket holds nearly four times its share of the most frequent ones and 64 more.
+    answered = staged(spark, ask(texts, buckets, question, np.add, 4 * WORDS // buckets + 64), "word-counts")
+    facts = answered.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct")]).first()
+    vocabulary, frequent = _vocabulary(answered)
+    model = RecurrentModel(np.append(frequent, [facts[0] - frequent.sum(), ends]).astype(float))
+    _train(spark, texts, buckets, vocabulary, model)
     tokens, distinct = facts[0] + ends, facts[1] + (ends > 0)
     mass = tokens + 0.5 * (distinct + 1)
-    rare_mass = mass - (facts[2] + 0.5 * len(vocabulary)) - (ends + 0.5)
+    rare_mass = mass - (frequent.sum() + 0.5 * len(vocabulary)) - (ends + 0.5)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = unpacked(table)

@@ -30,6 +30,13 @@ def test_scores_of_odd_texts(spark):
     assert (got[32].n_tokens, got[32].n_known, got[0].train_tokens) == (3, 1, 30 * 121)
 
 
+def test_network_learns_from_every_training_document(spark):
+    # Made-up documents of 300 kB: each repeats two long words of its own in turn.
+    docs = documents(spark, [" ".join([f"{i}a".ljust(100, "x"), f"{i}b".ljust(100, "x")] * 1500) for i in range(24)])
+    got = by_id(language_model.score_documents(spark, docs, F.lit(True)))
+    assert all(r.score > 0.8 * r.base_score for r in got.values()), [r.score / r.base_score for r in got.values()]
+
+
 def test_toxic_words_and_exceptions(spark):
     # Made-up words stand for insults here.
     toxic = [prose(i, 30) + " Grumbold " + prose(i + 50, 10) for i in range(20)]
