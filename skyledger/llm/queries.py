@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import (
-    decontamination, jaccard_join, language_id, language_model, mixing, quality_rules, sentence_spans, sharding,
-    substring_dedup, toxicity,
+    decontamination, jaccard_join, language_id, language_model, mixing, personal_data, quality_rules, sentence_spans,
+    sharding, substring_dedup, toxicity, vector_codes,
 )
 
 
@@ -82,3 +84,24 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What removing strings that an earlier document holds leaves of every document."""
     left = substring_dedup.remove_repeated_strings(_table(spark, sf_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("left", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document and the terms that give it away, as spans of code points."""
+    found = personal_data.find_disclosures(spark, _table(spark, sf_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    kinds = F.col("base.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.concat("base", "added")).alias("spans"))
+
+
+def vector_codes_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compressed code and error of every embedding, with a digest of the codebooks."""
+    coded, books = vector_codes.compress(spark, _table(spark, sf_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
