@@ -57,23 +57,23 @@ def latest_city_coords(readings: DataFrame, order: Sequence[str]) -> DataFrame:
     return first_per_key(named, CITY_KEY, order, latest=True).select(*CITY_KEY, "lat", "lon")
 
 
-def upsert_cities(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_cities(stored: DataFrame, batch: DataFrame, values: Sequence[str] = ("lat", "lon")) -> DataFrame:
     """Merge one row per batch city key into the stored dimension.
 
-    Stored rows keep their city_id; where their key is in the batch, lat and lon
-    take the batch's values (every stored row of a repeated key is updated).
+    Stored rows keep their city_id; where their key is in the batch, `values`
+    take the batch's (every stored row of a repeated key is updated).
     Batch keys without a stored row are inserted with an id derived from the key.
     Applying the same batch twice gives the same dimension.
     """
-    b = batch.select(*[F.col(c).alias(f"b_{c}") for c in (*CITY_KEY, "lat", "lon")])
-    s = stored.select("city_id", *CITY_KEY, "lat", "lon", F.lit(True).alias("is_stored"))
+    b = batch.select(*[F.col(c).alias(f"b_{c}") for c in (*CITY_KEY, *values)])
+    s = stored.select("city_id", *CITY_KEY, *values, F.lit(True).alias("is_stored"))
     both = s.join(b, (s["name"] == b["b_name"]) & s["country"].eqNullSafe(b["b_country"]), "full")
     is_stored, in_batch = F.col("is_stored").isNotNull(), F.col("b_name").isNotNull()
     new_id = city_id_of(F.col("b_name"), F.col("b_country"))
     return both.select(
         F.when(is_stored, F.col("city_id")).otherwise(new_id).alias("city_id"),
         *[F.when(is_stored, F.col(c)).otherwise(F.col(f"b_{c}")).alias(c) for c in CITY_KEY],
-        *[F.when(in_batch, F.col(f"b_{c}")).otherwise(F.col(c)).alias(c) for c in ("lat", "lon")],
+        *[F.when(in_batch, F.col(f"b_{c}")).otherwise(F.col(c)).alias(c) for c in values],
     )
 
 
@@ -157,8 +157,8 @@ def build_payload(readings: DataFrame, source: str = "openweather", kind: str =
     )
 
 
-def fact_rows(rows: DataFrame, source: str, kind: str) -> DataFrame:
-    """Fact-table rows (with natural key and id) from deduplicated, looked-up readings."""
+def fact_rows(rows: DataFrame, source: str, kind: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Fact-table rows (with natural key, id and the columns `keep`) from deduplicated, looked-up readings."""
     src, knd = F.lit(source), F.lit(kind)
     return rows.select(
         "name",
@@ -169,6 +169,7 @@ def fact_rows(rows: DataFrame, source: str, kind: str) -> DataFrame:
         fact_id_of(F.col("name"), F.col("country"), F.col("ts"), src, knd).alias("id"),
         payload_of().alias("payload"),
         "city_id",
+        *keep,
     )
 
 

@@ -8,8 +8,8 @@ Layout under one root folder (any Hadoop file system):
 - `weather_raw/segment=<n>/ts_date=<yyyy-mm-dd>/`: the fact table, partitioned by the
   UTC date of `ts` so that key checks read only the dates a batch touches.  Loads append
   to even segments; a compaction writes the next odd one.
-- `compactions/segment=<n>/`: the dates that a finished compaction rewrote.  Its segment
-  is read from then on, in place of those dates' earlier segments.  The replaced files
+- `compactions/segment=<n>/`: the dates that a finished compaction or correction rewrote.  Its
+  segment is read from then on, in place of those dates' earlier segments.  The replaced files
   stay, so running readers keep working; delete them once none needs them.
 - `quarantine/`: documents and readings a load refused, with the reason.
 
@@ -32,9 +32,18 @@ from pyspark.sql import functions as F
 from skyledger.tables import CITIES_SCHEMA, FACTS_SCHEMA
 
 FACTS_PARTITION = "ts_date"
+FACT_COLUMNS = ["id", "city_id", "ts", "source", "kind", "payload"]
+CITY_COLUMNS = ["city_id", "name", "country", "lat", "lon"]
+# The fetch that a row's values come from.  Rows of loads that don't need it have none.
+FETCH = {"fetched_at": "timestamp", "doc_id": "bigint"}
+FETCH_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FETCH.items())
 QUARANTINE_SCHEMA = "load string, load_day date, source_table string, doc_id bigint, pos int, reason string"
 
 
+def _no_fetch() -> dict[str, Column]:
+    return {name: F.lit(None).cast(kind) for name, kind in FETCH.items()}
+
+
 class WeatherStore:
     """The city dimension and fact table of one deployment, rooted at `root`."""
 
@@ -60,6 +69,11 @@ class WeatherStore:
         fs, path = self._path(p)
         return bool(fs.exists(path))
 
+    def names_in(self, folder: str) -> list[str]:
+        """Names of the files and folders in `folder`, sorted."""
+        fs, path = self._path(folder)
+        return sorted(st.getPath().getName() for st in fs.listStatus(path))
+
     def _mkdirs(self, p: str) -> None:
         fs, path = self._path(p)
         fs.mkdirs(path)
@@ -102,12 +116,15 @@ class WeatherStore:
         return created
 
     # -- reads ----------------------------------------------------------------
-    def read_cities(self) -> DataFrame:
+    def read_cities(self, with_fetch: bool = False) -> DataFrame:
+        """The newest dimension snapshot, `with_fetch` also the fetch each city's place comes from."""
         done = [name for name, ok in self._snapshots() if ok]
         if done:
-            return self.spark.read.schema(CITIES_SCHEMA).parquet(f"{self.cities_root}/{done[-1]}")
+            schema = f"{CITIES_SCHEMA}, {FETCH_SCHEMA}" if with_fetch else CITIES_SCHEMA
+            return self.spark.read.schema(schema).parquet(f"{self.cities_root}/{done[-1]}")
         if self.base_cities is not None:
-            return self.spark.read.parquet(self.base_cities).select("city_id", "name", "country", "lat", "lon")
+            base = self.spark.read.parquet(self.base_cities).select(*CITY_COLUMNS)
+            return base.withColumns(_no_fetch()) if with_fetch else base
         raise FileNotFoundError(f"no cities snapshot under {self.cities_root}")
 
     def _segments(self, folder: str) -> list[int]:
@@ -122,28 +139,34 @@ class WeatherStore:
         return [n for n in self._segments(root) if self._exists(f"{root}/segment={n}/_SUCCESS")]
 
     def _appended_facts(self) -> DataFrame | None:
-        """Live rows of the fact table, chosen by partition: one date list per compaction."""
+        """Live rows of the fact table, chosen by partition: each date from its latest rewriting on."""
         if not self._exists(self.facts_path):
             return None
         facts = self.spark.read.schema(
-            f"{FACTS_SCHEMA}, segment int, {FACTS_PARTITION} date").parquet(self.facts_path)
+            f"{FACTS_SCHEMA}, {FETCH_SCHEMA}, segment int, {FACTS_PARTITION} date").parquet(self.facts_path)
         finished = self._compactions()
         facts = facts.where((F.col("segment") % 2 == 0) | F.col("segment").isin(finished))
-        for n in finished:
-            dates = self.spark.read.schema(f"{FACTS_PARTITION} date").parquet(f"{self.compactions_root}/segment={n}")
-            replaced = F.col(FACTS_PARTITION).isin([r[0] for r in dates.collect()]) & (F.col("segment") < n)
+        if not finished:
+            return facts
+        root = self.compactions_root
+        marks = self.spark.read.schema(f"{FACTS_PARTITION} date, segment int").option("basePath", root).parquet(
+            *[f"{root}/segment={n}" for n in finished])
+        rewritten: dict[int, list[dt.date]] = {}
+        for day, last in marks.groupBy(FACTS_PARTITION).agg(F.max("segment")).collect():
+            rewritten.setdefault(last, []).append(day)
+        for last, days in rewritten.items():
+            replaced = F.col(FACTS_PARTITION).isin(days) & (F.col("segment") < last)
             facts = facts.where(~F.coalesce(replaced, F.lit(False)))
         return facts
 
     def _base_facts(self) -> DataFrame | None:
         if self.base_facts is None:
             return None
-        return self.spark.read.parquet(self.base_facts).select("id", "city_id", "ts", "source", "kind", "payload")
+        return self.spark.read.parquet(self.base_facts).select(*FACT_COLUMNS)
 
     def read_facts(self) -> DataFrame:
         """The whole fact table: the attached base facts and every appended fact."""
-        parts = [df.select("id", "city_id", "ts", "source", "kind", "payload")
-                 for df in (self._base_facts(), self._appended_facts()) if df is not None]
+        parts = [df.select(*FACT_COLUMNS) for df in (self._base_facts(), self._appended_facts()) if df is not None]
         if not parts:
             return self.spark.createDataFrame([], FACTS_SCHEMA)
         out = parts[0]
@@ -151,8 +174,8 @@ class WeatherStore:
             out = out.unionByName(p)
         return out
 
-    def read_facts_between(self, start_micros: int, end_micros: int) -> DataFrame:
-        """Facts with ts in [start, end).
+    def read_facts_between(self, start_micros: int, end_micros: int, with_fetch: bool = False) -> DataFrame:
+        """Facts with ts in [start, end), `with_fetch` also the fetch that each comes from.
 
         Appended facts are pruned by date partition; the range on `ts` is pushed to
         the Parquet scans, whose row-group statistics skip the rest.
@@ -160,16 +183,17 @@ class WeatherStore:
         start = F.timestamp_micros(F.lit(start_micros))
         end = F.timestamp_micros(F.lit(end_micros))
         in_range = (F.col("ts") >= start) & (F.col("ts") < end)
+        columns = [*FACT_COLUMNS, *(FETCH if with_fetch else ())]
         parts = []
         base = self._base_facts()
         if base is not None:
-            parts.append(base.where(in_range))
+            parts.append(base.where(in_range).withColumns(_no_fetch()).select(*columns))
         app = self._appended_facts()
         if app is not None:
             app = app.where(
                 (F.col(FACTS_PARTITION) >= F.to_date(start)) & (F.col(FACTS_PARTITION) <= F.to_date(end))
             )
-            parts.append(app.where(in_range).drop("segment", FACTS_PARTITION))
+            parts.append(app.where(in_range).select(*columns))
         if not parts:
             return self.spark.createDataFrame([], FACTS_SCHEMA)
         out = parts[0]
@@ -189,7 +213,8 @@ class WeatherStore:
         snaps = self._snapshots()
         n = int(snaps[-1][0][1:]) + 1 if snaps else 1
         target = f"{self.cities_root}/v{n:012d}"
-        dimension.select("city_id", "name", "country", "lat", "lon").write.mode("errorifexists").option(
+        columns = CITY_COLUMNS + [c for c in FETCH if c in dimension.columns]
+        dimension.select(*columns).write.mode("errorifexists").option(
             "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
         ).parquet(target)
         return target
@@ -206,20 +231,41 @@ class WeatherStore:
         return target
 
     def append_facts(self, facts: DataFrame) -> None:
-        """Append fact rows (FACTS_SCHEMA columns), partitioned by UTC date of ts.
+        """Append fact rows (FACTS_SCHEMA columns and, if known, their fetch), partitioned by UTC date of ts.
 
         Rows without a `source` column are observations of 'openweather'.
         """
         if "source" not in facts.columns:
             facts = facts.withColumn("source", F.lit("openweather"))
-        rows = facts.select("id", "city_id", "ts", "source", "kind", "payload").withColumn(
-            FACTS_PARTITION, F.to_date(F.col("ts"))
-        )
+        columns = FACT_COLUMNS + [c for c in FETCH if c in facts.columns]
+        rows = facts.select(*columns).withColumn(FACTS_PARTITION, F.to_date(F.col("ts")))
         # One task writes one date, or part of a large one, so a load adds few files.
         rows = rows.hint("rebalance", FACTS_PARTITION)
         segment = max(self._compactions(), default=-1) + 1
         rows.write.mode("append").partitionBy(FACTS_PARTITION).parquet(f"{self.facts_path}/segment={segment}")
 
+    def _next_rewriting(self) -> int:
+        """The next odd segment, not used by any earlier rewriting, finished or not."""
+        segment = max(self._segments(self.facts_path), default=-1) + 1
+        return segment + 1 - segment % 2
+
+    def replace_facts(self, facts: DataFrame) -> None:
+        """Put `facts` in the place of the appended facts with the same ids.
+
+        Rewrites the dates of these facts, all published at once.  A run that stops before
+        that changes nothing and can be repeated.
+        """
+        rows = facts.select(*FACT_COLUMNS, *FETCH).withColumn(FACTS_PARTITION, F.to_date("ts"))
+        days = [r[0] for r in rows.select(FACTS_PARTITION).distinct().collect()]
+        if not days:
+            return
+        others = self._appended_facts().where(F.col(FACTS_PARTITION).isin(days)).drop("segment")
+        rows = others.join(rows.select("id"), "id", "left_anti").unionByName(rows)
+        segment = self._next_rewriting()
+        rows.hint("rebalance", FACTS_PARTITION).write.partitionBy(FACTS_PARTITION).parquet(f"{self.facts_path}/segment={segment}")
+        marks = self.spark.createDataFrame([(d,) for d in days], f"{FACTS_PARTITION} date")
+        marks.coalesce(1).write.parquet(f"{self.compactions_root}/segment={segment}")
+
     def compact_facts(self, target_bytes: int = 128 << 20) -> int:
         """Rewrite each date's small appended files into as few as `target_bytes` allows.
 
@@ -245,8 +291,7 @@ class WeatherStore:
             total += row["needed"]
         plan = self.spark.createDataFrame(slots, f"{FACTS_PARTITION} date, first int, needed int")
         slot = (F.col("first") + F.pmod(F.xxhash64("id"), F.col("needed"))).cast("int")
-        segment = max(self._segments(self.facts_path)) + 1
-        segment += 1 - segment % 2
+        segment = self._next_rewriting()
         (
             facts.join(plan, FACTS_PARTITION).repartitionById(total, slot).drop("segment", "first", "needed")
             .write.partitionBy(FACTS_PARTITION).parquet(f"{self.facts_path}/segment={segment}")

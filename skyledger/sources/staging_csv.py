@@ -5,11 +5,16 @@ field holding a comma, quote, CR, LF or surrounding white space quoted with
 quotes doubled, and times in ISO-8601 with offset `+00:00` and a fraction only
 when it is non-zero.  Loading back declares the schema and fails on any value
 that does not convert.
+
+A staging file is one CSV file or a folder of part files, whose lines follow each
+other in the order of the part names.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +27,11 @@ STAGING_SCHEMA = (
     "doc_id bigint, name string, country string, lat double, lon double, ts timestamp, "
     "temp double, feels_like double, humidity int, wind_speed double, description string"
 )
+READING_LINE_SCHEMA = STAGING_SCHEMA.removeprefix("doc_id bigint, ")
+READ_OPTIONS = {
+    "header": True, "multiLine": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "encoding": "UTF-8",
+}
 TS_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
@@ -56,14 +66,17 @@ def _csv_field(value: Column, is_text: bool) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def write_staging_csv(readings: DataFrame, folder: str) -> None:
-    """Write readings as staging CSV files (each with the header line)."""
-    rows = readings.select(*[iso_utc(F.col(c)).alias(c) if c == "ts" else F.col(c) for c in STAGING_COLUMNS])
+def write_staging_csv(readings: DataFrame, folder: str, columns: Sequence[str] = STAGING_COLUMNS,
+                      order: Sequence[str] = ()) -> None:
+    """Write readings as staging CSV files (each with the header line), sorted by `order` if given."""
+    if order:
+        readings = readings.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = readings.select(*[iso_utc(F.col(c)).alias(c) if c == "ts" else F.col(c) for c in columns])
     text_columns = {"name", "country", "description"}
-    line = F.concat_ws(",", *[_csv_field(F.col(c), c in text_columns) for c in STAGING_COLUMNS])
+    line = F.concat_ws(",", *[_csv_field(F.col(c), c in text_columns) for c in columns])
     # The low 33 bits of the id count a partition's rows, and a partition becomes one file.
     first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
-    header = F.when(first, F.lit(",".join(STAGING_COLUMNS) + "\n")).otherwise(F.lit(""))
+    header = F.when(first, F.lit(",".join(columns) + "\n")).otherwise(F.lit(""))
     rows.select(F.concat(header, line).alias("value")).write.mode("errorifexists").text(folder)
 
 
@@ -72,20 +85,21 @@ def read_staging_csv(spark: SparkSession, folder: str) -> DataFrame:
 
     Reads the files once to check them, as later queries convert only the columns they use.
     """
-    rows = (
-        spark.read.schema(STAGING_SCHEMA)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", TS_PATTERN)
-        .option("encoding", "UTF-8")
-        .option("mode", "FAILFAST")
-        .csv(folder)
-    )
+    rows = spark.read.schema(STAGING_SCHEMA).options(**READ_OPTIONS, timestampFormat=TS_PATTERN, mode="FAILFAST").csv(folder)
     rows.write.format("noop").mode("overwrite").save()
     return rows
+
+
+def read_staging_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Lines of several staging files with their place: `file`, `part` and, rising within a part, `line`.
+
+    `bad_line` holds the text of a line with a value that does not convert, else NULL.  Places hold
+    only until the rows are moved, so write the result before anything else.
+    """
+    rows = spark.read.schema(f"{READING_LINE_SCHEMA}, bad_line string").options(
+        **READ_OPTIONS, timestampFormat=TS_PATTERN, mode="PERMISSIVE", columnNameOfCorruptRecord="bad_line").csv(list(files))
+    path = F.col("_metadata.file_path")
+    names = "|".join(re.escape(f.rstrip("/").rsplit("/", 1)[-1]) for f in files)
+    return rows.select(
+        F.regexp_extract(path, f"/({names})(/[^/]*)?$", 1).alias("file"), F.col("_metadata.file_name").alias("part"),
+        F.monotonically_increasing_id().alias("line"), *rows.columns)

@@ -13,6 +13,7 @@ query's checkpoint, so a stopped ingest resumes where it left off.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,25 +30,34 @@ def local_date(ts: F.Column, tz: str) -> F.Column:
     return F.to_date(F.from_utc_timestamp(ts, tz))
 
 
+def on_fetch_day(tz: str = "UTC") -> F.Column:
+    """The reading's time falls on the day it was fetched, so it may become a fact."""
+    return local_date(F.col("ts"), tz) == local_date(F.col("fetched_at"), tz)
+
+
+def quarantine_failing(store: WeatherStore, parsed: DataFrame, load: str) -> None:
+    """Record the parsed current documents that cannot be loaded."""
+    bad = parsed.where(F.col("reason").isNotNull()).select(
+        F.lit("current_docs").alias("source_table"), "doc_id", F.lit(None).cast("int").alias("pos"), "reason"
+    ).dropDuplicates(["doc_id"])
+    store.quarantine(bad, load)
+
+
 def ingest_batch(store: WeatherStore, docs: DataFrame, tz: str = "UTC") -> None:
     """Load one micro-batch of current documents, judging each against its fetch day."""
     span = docs.agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).first()
     if span is None or span["lo"] is None:
         return
     parsed = parse_current_documents(docs).drop("raw_json").persist()
-    bad = parsed.where(F.col("reason").isNotNull()).select(
-        F.lit("current_docs").alias("source_table"), "doc_id", F.lit(None).cast("int").alias("pos"), "reason"
-    ).dropDuplicates(["doc_id"])
-    store.quarantine(bad, "incremental_ingest")
+    quarantine_failing(store, parsed, "incremental_ingest")
     readings = current_readings(parsed).dropDuplicates(["doc_id"])
-    same_day = local_date(F.col("ts"), tz) == local_date(F.col("fetched_at"), tz)
     zone_lo = span["lo"].date() - dt.timedelta(days=1)
     zone_hi = span["hi"].date() + dt.timedelta(days=1)
     window = (day_bounds_micros(zone_lo, tz)[0], day_bounds_micros(zone_hi, tz)[1])
     try:
         load_readings(
             store, readings, source="openweather", kind="current", order=["fetched_at", "doc_id"],
-            fact_filter=same_day, stored_window=window,
+            fact_filter=on_fetch_day(tz), stored_window=window,
         )
     finally:
         parsed.unpersist()
@@ -62,11 +72,14 @@ def landed_current_stream(spark: SparkSession, landing: str, max_files_per_trigg
     )
 
 
-def start_incremental_ingest(store: WeatherStore, docs_stream: DataFrame, checkpoint: str,
-                             tz: str = "UTC", available_now: bool = True) -> StreamingQuery:
-    """Start the ingest; with `available_now` it processes what has landed, then stops."""
+def start_incremental_ingest(store: WeatherStore, docs_stream: DataFrame, checkpoint: str, tz: str = "UTC",
+                             available_now: bool = True, load_batch: Callable = ingest_batch) -> StreamingQuery:
+    """Start the ingest; with `available_now` it processes what has landed, then stops.
+
+    Documents must arrive in fetch order, or else take `late.ingest_any_order` as `load_batch`.
+    """
     writer = docs_stream.writeStream.foreachBatch(
-        lambda df, batch_id: ingest_batch(store, df, tz)
+        lambda df, batch_id: load_batch(store, df, tz)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
