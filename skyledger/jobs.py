@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import analytics, checks, flatten, forecasts, merge, quality, reconcile, repair
+from skyledger.operators import analytics, checks, flatten, forecasts, merge, nearest, quality, reconcile, repair
 from skyledger.plans import loads
-from skyledger.reports import daily, rouge, training
+from skyledger.reports import compare, daily, rouge, similar, training
 from skyledger.plans.store import WeatherStore
 from skyledger.session import checkpoint_root, new_work_folder, use_utc
 from skyledger.functions.ids import city_id as city_id_of
@@ -448,6 +448,12 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_documents(_t(spark, tables_dir, "current_docs"), _t(spark, tables_dir, "series_docs"))
 
 
+def match_cities_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored city nearest to each catalogue entry, whatever name it is stored under."""
+    checkpoint_root(spark)
+    return nearest.match_cities_by_place(_t(spark, tables_dir, "city_catalogue"), _t(spark, tables_dir, "cities"))
+
+
 def stale_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings observed on a day before the day they were fetched."""
     return quality.stale_readings(flatten.stage_current(_t(spark, tables_dir, "current_docs")))
@@ -549,6 +555,13 @@ def build_dataset(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataF
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def reports_from_similar_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A draft for each city-day and language: the report of the most similar other day."""
+    checkpoint_root(spark)
+    return similar.reports_from_similar_days(
+        flatten.stage_current(_t(spark, tables_dir, "current_docs")), clean_reference_reports(spark, tables_dir))
+
+
 def report_rouge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROUGE-1 and ROUGE-2 precision, recall and F1 of every draft."""
     return rouge.report_rouge(_t(spark, tables_dir, "report_drafts"), _t(spark, tables_dir, "report_refs"))
@@ -557,3 +570,9 @@ def report_rouge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rouge_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean ROUGE per model and language, with the best model per language."""
     return rouge.rouge_by_model(report_rouge(spark, tables_dir), _t(spark, tables_dir, "report_refs"))
+
+
+def compare_report_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language and two models, the difference in ROUGE-L with its confidence interval."""
+    scored = compare.scores(_t(spark, tables_dir, "report_drafts"), _t(spark, tables_dir, "report_refs"))
+    return compare.compare_models(scored)
