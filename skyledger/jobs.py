@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import analytics, checks, flatten, forecasts, merge, nearest, quality, reconcile, repair
 from skyledger.plans import loads
 from skyledger.reports import compare, daily, rouge, similar, training
+from skyledger.plans.statistics import DailyStatistics
 from skyledger.plans.store import WeatherStore
 from skyledger.session import checkpoint_root, new_work_folder, use_utc
 from skyledger.functions.ids import city_id as city_id_of
@@ -312,6 +313,17 @@ def catch_up_daily_loads(spark: SparkSession, tables_dir: str, first: dt.date =
     return loads.catch_up_daily_loads(store, _t(spark, tables_dir, "current_docs"), first, last, tz)
 
 
+def maintain_daily_statistics(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2026, 4, 1),
+                              last: dt.date = dt.date(2026, 4, 30)) -> DataFrame:
+    """Catches up the daily loads with the stored daily statistics following each; returns the statistics."""
+    store = seeded_store(spark, tables_dir)
+    statistics = DailyStatistics(store)
+    statistics.update()
+    loads.catch_up_daily_loads(
+        store, _t(spark, tables_dir, "current_docs"), first, last, after_load=lambda day: statistics.update([day]))
+    return statistics.read()
+
+
 def quarantine_report(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2026, 4, 1),
                       last: dt.date = dt.date(2026, 4, 30), tz: str = "UTC") -> DataFrame:
     """What the backfill, forecast and daily loads refused, with the reason, from the store's quarantine."""

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -209,9 +209,9 @@ def daily_run(store: WeatherStore, current_docs: DataFrame, series_docs: DataFra
     return {"created": created, "probe": probe, "backfill": backfilled, "daily": daily}
 
 
-def catch_up_daily_loads(store: WeatherStore, current_docs: DataFrame, first: dt.date,
-                         last: dt.date, tz: str = "UTC") -> DataFrame:
-    """Run the daily load for each day from `first` to `last`, in order.
+def catch_up_daily_loads(store: WeatherStore, current_docs: DataFrame, first: dt.date, last: dt.date,
+                         tz: str = "UTC", after_load: Callable[[dt.date], None] | None = None) -> DataFrame:
+    """Run the daily load for each day from `first` to `last`, in order, and `after_load` after each.
 
     Each day runs on the tables the previous day left.  The documents are parsed once for
     the whole range and staged by fetch day, and the stored ids are scanned once.  Returns
@@ -235,6 +235,8 @@ def catch_up_daily_loads(store: WeatherStore, current_docs: DataFrame, first: dt
         of_day = readings.where(F.col("fetch_day") == F.lit(day)).drop("fetch_day")
         res = _load_day(store, of_day, day, tz, taken_ids=taken)
         outs.append(res.appended.withColumn("load_day", F.lit(day)))
+        if after_load:
+            after_load(day)
         day += dt.timedelta(days=1)
     out = outs[0]
     for o in outs[1:]:

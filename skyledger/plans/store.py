@@ -299,12 +299,25 @@ class WeatherStore:
         plan.select(FACTS_PARTITION).coalesce(1).write.parquet(f"{self.compactions_root}/segment={segment}")
         return len(small)
 
-    def facts_with_files(self) -> DataFrame:
-        """Appended facts with `data_file`, the file that holds each, relative to the fact table."""
+    def facts_with_files(self, days: list[dt.date] | None = None) -> DataFrame:
+        """Appended facts, of all dates or of `days`, with `data_file`, the file that holds each.
+
+        Files are named relative to the fact table.
+        """
+        facts = self._appended_facts()
+        if days is not None:
+            facts = facts.where(F.col(FACTS_PARTITION).isin(days))
         file = F.concat(F.lit("segment="), "segment", F.lit(f"/{FACTS_PARTITION}="), FACTS_PARTITION,
                         F.lit("/"), "_metadata.file_name")
-        return self._appended_facts().select(
-            "id", "city_id", "ts", "source", "kind", "payload", file.alias("data_file"))
+        return facts.select(*FACT_COLUMNS, file.alias("data_file"))
+
+    def all_facts_with_files(self) -> DataFrame:
+        """The whole fact table with the `data_file` of each fact; those of the base start with `base/`."""
+        if self.base_facts is None:
+            return self.facts_with_files()
+        file = F.concat(F.lit("base/"), "_metadata.file_name")
+        base = self.spark.read.parquet(self.base_facts).select(*FACT_COLUMNS, file.alias("data_file"))
+        return base.unionByName(self.facts_with_files())
 
     def quarantine(self, rows: DataFrame, load: str, load_day: dt.date | Column | None = None) -> None:
         """Record what `load` refused (source_table, doc_id, pos, reason); daily loads name their day."""
