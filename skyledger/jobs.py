@@ -52,13 +52,15 @@ def validate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current-weather documents flattened to one typed reading per loadable document."""
-    return flatten.stage_current(_t(spark, tables_dir, "current_docs"))
+    """Current-weather documents flattened to one typed reading each; failing ones are quarantined."""
+    store = WeatherStore(spark, new_work_folder(spark, "store"))
+    return loads.stage_current(store, _t(spark, tables_dir, "current_docs"))
 
 
 def stage_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill series flattened to one reading per list element, header repeated."""
-    return flatten.stage_history(_t(spark, tables_dir, "series_docs"))
+    """Backfill series flattened to one reading per list element; failing ones are quarantined."""
+    store = WeatherStore(spark, new_work_folder(spark, "store"))
+    return loads.stage_history(store, _t(spark, tables_dir, "series_docs"))
 
 
 def stage_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,7 +128,7 @@ def _batch_dimension(spark: SparkSession, tables_dir: str, readings: DataFrame)
 
 def upsert_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dimension after merging the readings' cities (latest coordinates win), as published."""
-    readings = flatten.stage_current(_t(spark, tables_dir, "current_docs"))
+    readings = stage_current(spark, tables_dir)
     store = WeatherStore(spark, new_work_folder(spark, "store"))
     snapshot = store.publish_cities(_batch_dimension(spark, tables_dir, readings))
     return spark.read.parquet(snapshot)
@@ -134,7 +136,7 @@ def upsert_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each named reading with the city_id of its city in the merged dimension."""
-    readings = flatten.stage_current(_t(spark, tables_dir, "current_docs"))
+    readings = stage_current(spark, tables_dir)
     dim = _batch_dimension(spark, tables_dir, readings)
     return merge.lookup_city(readings, dim).select("doc_id", "city_id", "name", "country", "ts")
 
@@ -146,7 +148,7 @@ def build_payload(spark: SparkSession, tables_dir: str, source: str = "openweath
 
 
 def _first_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    readings = flatten.stage_current(_t(spark, tables_dir, "current_docs"))
+    readings = stage_current(spark, tables_dir)
     dim = _batch_dimension(spark, tables_dir, readings)
     looked = merge.lookup_city(readings.where(F.col("ts").isNotNull()), dim)
     firsts = merge.dedup_fact_keys(looked.select("name", "country", "ts", "fetched_at", "doc_id"),
@@ -428,7 +430,8 @@ def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_forecast_asof(spark: SparkSession, tables_dir: str,
                          as_of: dt.datetime = dt.datetime(2026, 4, 15, 12, 0, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Per city and future time, the latest forecast issued by a given moment."""
-    return forecasts.latest_forecast_asof(flatten.stage_forecasts(_t(spark, tables_dir, "series_docs")), as_of)
+    issued = _t(spark, tables_dir, "series_docs").where(F.col("fetched_at") <= F.lit(as_of))
+    return forecasts.latest_forecast_asof(flatten.stage_forecasts(issued), as_of)
 
 
 # -- data quality ------------------------------------------------------------

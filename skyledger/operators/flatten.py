@@ -61,10 +61,9 @@ def parse_current_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def current_readings(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed readings of parsed, loadable current documents (one per row)."""
+def _reading_columns(keep: Sequence[str]) -> list[str | Column]:
     b = F.col("body")
-    return parsed.where(F.col("reason").isNull()).select(
+    return [
         "doc_id",
         "fetched_at",
         *keep,
@@ -78,7 +77,12 @@ def current_readings(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         integer_from_text(b.getField("main").getField("humidity")).alias("humidity"),
         b.getField("wind").getField("speed").alias("wind_speed"),
         first_description(b.getField("weather")).alias("description"),
-    )
+    ]
+
+
+def current_readings(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed readings of parsed, loadable current documents (one per row)."""
+    return parsed.where(F.col("reason").isNull()).select(*_reading_columns(keep))
 
 
 def stage_current(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -86,8 +90,9 @@ def stage_current(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     `keep` names extra document columns to carry along (for example `city`).
     """
-    readings = current_readings(parse_current_documents(docs), keep)
-    return readings.dropDuplicates(["doc_id"])
+    # Failing documents leave after the copies do: a filter before that would parse each body again.
+    rows = parse_current_documents(docs).select(*_reading_columns(keep), "reason").dropDuplicates(["doc_id"])
+    return rows.where(F.col("reason").isNull()).drop("reason")
 
 
 def _series_reason(raw: Column, body: Column) -> Column:
@@ -145,14 +150,16 @@ def validate_documents(current_docs: DataFrame | None, series_docs: DataFrame |
 
 def series_readings(parsed: DataFrame, forecast: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """One typed reading per list element of parsed, loadable series documents."""
-    docs = parsed.where(F.col("reason").isNull()).select(
+    # As in `stage_current`, failing documents leave after the copies do.
+    docs = parsed.select(
         "doc_id",
         "fetched_at",
         *keep,
         F.from_json(F.col("body.city"), CITY_HEADER_SCHEMA).alias("hdr"),
         F.col("body.list").alias("list"),
+        "reason",
     )
-    docs = docs.dropDuplicates(["doc_id"])
+    docs = docs.dropDuplicates(["doc_id"]).where(F.col("reason").isNull())
     exploded = docs.select(
         "doc_id", "fetched_at", *keep, "hdr", F.posexplode("list").alias("pos", "e")
     )

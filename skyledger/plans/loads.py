@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.ids import fact_id
 from skyledger.operators.checks import check_load, day_bounds_micros, in_local_day
 from skyledger.operators.flatten import (
+    STAGED_SERIES_COLUMNS,
     parse_current_documents,
     current_readings,
     parse_series_documents,
@@ -79,6 +80,26 @@ def _quarantine_documents(store: WeatherStore, parsed: DataFrame, table: str, lo
     store.quarantine(rows.dropDuplicates(["doc_id"]), load, load_day)
 
 
+def stage_current(store: WeatherStore, current_docs: DataFrame) -> DataFrame:
+    """Flatten current documents once, quarantine the failing ones and return the readings, written."""
+    parsed = _cached(parse_current_documents(current_docs))
+    try:
+        _quarantine_documents(store, parsed, "current_docs", "stage_current")
+        return store.stage(current_readings(parsed).dropDuplicates(["doc_id"]), f"readings-{uuid.uuid4().hex[:12]}")
+    finally:
+        parsed.unpersist()
+
+
+def stage_history(store: WeatherStore, series_docs: DataFrame) -> DataFrame:
+    """As `stage_current`, for backfill series; empty ones are skipped silently."""
+    parsed = _cached(parse_series_documents(series_docs.where(F.col("kind") == "init")))
+    try:
+        _quarantine_documents(store, parsed, "series_docs", "stage_history", skip_reasons=("empty_series",))
+        return store.stage(series_readings(parsed).select(*STAGED_SERIES_COLUMNS), f"readings-{uuid.uuid4().hex[:12]}")
+    finally:
+        parsed.unpersist()
+
+
 def load_readings(
     store: WeatherStore,
     readings: DataFrame,

@@ -25,6 +25,7 @@ interrupted load completes it without duplicates.  One writer at a time.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,21 +145,24 @@ class WeatherStore:
             return None
         facts = self.spark.read.schema(
             f"{FACTS_SCHEMA}, {FETCH_SCHEMA}, segment int, {FACTS_PARTITION} date").parquet(self.facts_path)
-        finished = self._compactions()
-        facts = facts.where((F.col("segment") % 2 == 0) | F.col("segment").isin(finished))
-        if not finished:
-            return facts
-        root = self.compactions_root
-        marks = self.spark.read.schema(f"{FACTS_PARTITION} date, segment int").option("basePath", root).parquet(
-            *[f"{root}/segment={n}" for n in finished])
-        rewritten: dict[int, list[dt.date]] = {}
-        for day, last in marks.groupBy(FACTS_PARTITION).agg(F.max("segment")).collect():
-            rewritten.setdefault(last, []).append(day)
-        for last, days in rewritten.items():
+        facts = facts.where((F.col("segment") % 2 == 0) | F.col("segment").isin(self._compactions()))
+        days_of: dict[int, list[dt.date]] = {}
+        for day, last in self._rewritten().items():
+            days_of.setdefault(last, []).append(day)
+        for last, days in days_of.items():
             replaced = F.col(FACTS_PARTITION).isin(days) & (F.col("segment") < last)
             facts = facts.where(~F.coalesce(replaced, F.lit(False)))
         return facts
 
+    def _rewritten(self) -> dict[dt.date, int]:
+        """The segment that last rewrote each date, of those that were rewritten."""
+        root, finished = self.compactions_root, self._compactions()
+        if not finished:
+            return {}
+        marks = self.spark.read.schema(f"{FACTS_PARTITION} date, segment int").option("basePath", root).parquet(
+            *[f"{root}/segment={n}" for n in finished])
+        return dict(map(tuple, marks.groupBy(FACTS_PARTITION).agg(F.max("segment")).collect()))
+
     def _base_facts(self) -> DataFrame | None:
         if self.base_facts is None:
             return None
@@ -343,6 +347,37 @@ class WeatherStore:
             rows.hint("rebalance", partition).write.mode("errorifexists").partitionBy(partition).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def unused_files(self, min_age: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+        """Folders that no reader or later load needs: (path, reason, modified), for you to delete.
+
+        Younger ones than `min_age` are left out, as a running load or reader may still use them.
+        The store itself never deletes anything.
+        """
+        found = []
+
+        def look(folder: str, reason_of: Callable[[str], str | None]) -> None:
+            fs, path = self._path(folder)
+            for st in fs.listStatus(path) if fs.exists(path) else []:
+                modified = dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc)
+                reason = reason_of(st.getPath().getName())
+                if reason and dt.datetime.now(dt.timezone.utc) - modified >= min_age:
+                    found.append((st.getPath().toString(), reason, modified))
+
+        snapshots = dict(self._snapshots())
+        newest = max((name for name, done in snapshots.items() if done), default="")
+        look(self.cities_root, lambda name: None if name == newest or name not in snapshots
+             else "superseded snapshot" if snapshots[name] else "stopped load")
+        look(f"{self.root}/_staging", lambda name: "staged rows")
+        finished, rewritten = self._compactions(), {str(day): last for day, last in self._rewritten().items()}
+        for n in self._segments(self.facts_path):
+            folder = f"{self.facts_path}/segment={n}"
+            if n % 2 and n not in finished:
+                look(folder, lambda name: "stopped rewriting")
+            else:
+                look(folder, lambda name, n=n: "stopped load" if name == "_temporary"
+                     else "rewritten date" if rewritten.get(name.removeprefix(f"{FACTS_PARTITION}="), -1) > n else None)
+        return self.spark.createDataFrame(found, "path string, reason string, modified timestamp")
+
     def seed(self, cities: DataFrame, facts: DataFrame) -> "WeatherStore":
         """Initialise the store from existing dimension and fact tables."""
         self.publish_cities(cities)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +89,28 @@ def test_compaction_keeps_rows_and_allows_later_loads(spark, tmp_path):
     assert sorted(r["id"] for r in store.read_facts().collect()) == list(range(31))
 
 
+def test_unused_files_are_listed_and_not_needed(spark, tmp_path):
+    """Deleting everything that is listed changes nothing that readers see."""
+    store = empty_store(spark, tmp_path)
+    for start in range(0, 30, 10):
+        store.publish_cities(store.read_cities())
+        store.append_facts(facts(spark, range(start, start + 10)))
+    store.stage(store.read_facts(), "left-behind")
+    store.compact_facts()
+    store.append_facts(facts(spark, [30]))
+    store.write_cities(store.read_cities())
+    facts(spark, [0]).withColumn("ts_date", F.to_date("ts")).write.partitionBy("ts_date").parquet(f"{store.facts_path}/segment=99")
+    assert store.unused_files().isEmpty()
+    unused = store.unused_files(dt.timedelta(0)).collect()
+    reasons = [r["reason"] for r in unused]
+    assert {r: reasons.count(r) for r in reasons if r != "stopped rewriting"} == {
+        "superseded snapshot": 3, "stopped load": 1, "staged rows": 1, "rewritten date": 3}
+    for row in unused:
+        shutil.rmtree(row["path"].removeprefix("file:"), ignore_errors=True)
+    assert sorted(r["id"] for r in store.read_facts().collect()) == list(range(31)) and store.read_cities().count() == 0
+    assert not any(r["reason"] != "stopped rewriting" for r in store.unused_files(dt.timedelta(0)).collect())
+
+
 def test_corrections_take_the_latest_value_of_each_measure(spark):
     ts = dt.datetime(2026, 4, 1, 1)
     cities = spark.createDataFrame([(1, "A", None), (2, "A", None), (3, "B", "ZZ")], "city_id long, name string, country string")
