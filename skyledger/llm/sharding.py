@@ -4,9 +4,10 @@ Documents are ordered by the hash of their text, then by the hash of their id, s
 texts lie together. The boundaries between shards are found by counting: each round puts
 probes between the nearest known boundaries, counts the exact bytes below every probe in one
 distributed aggregation, and narrows the search to the gap that holds the target, until a
-boundary is within the tolerance or no document lies in the gap. Only then are documents
-moved, once, to the shard they belong to. A text whose copies outweigh a shard is divided
-by the second part of the key.
+boundary is within the tolerance or the gap holds a single text. Only then are documents
+moved, once, to the shard they belong to. Equal texts, null and empty ones among them, share a
+shard, and the boundary moves to their nearer end; only a text whose copies outweigh a shard is
+divided, by the second part of the key.
 """
 
 from __future__ import annotations
@@ -39,13 +40,14 @@ class Search:
     def step(self) -> int:
         return max(1, -(-(self.high - self.low) // PROBES))
 
-    def settled(self, tolerance: float) -> "Search":
+    def settled(self, tolerance: float, share: float) -> "Search":
         """Fix the boundary at the nearer end when it is close enough or the gap can't narrow."""
         low_off, high_off = self.target - self.below_low, self.below_high - self.target
-        if min(low_off, high_off) <= tolerance or (self.high - self.low <= 1 and self.hash is not None):
-            return replace(self, done=self.low if low_off <= high_off else self.high)
-        if self.high - self.low <= 1:
+        narrow = self.high - self.low <= 1
+        if min(low_off, high_off) > tolerance and narrow and self.hash is None and self.below_high - self.below_low > share:
             return replace(self, hash=self.low, low=LOW, high=HIGH)
+        if min(low_off, high_off) <= tolerance or narrow:
+            return replace(self, done=self.low if low_off <= high_off else self.high)
         return self
 
     def boundary(self) -> tuple[int, int]:
@@ -79,26 +81,29 @@ def find_boundaries(keyed: DataFrame, shards: int, tolerance: float = TOLERANCE)
     while open_ := [s for s in searches if s.done is None]:
         counted = (
             keyed.withColumn("at", _probe_of(open_)).where("at is not null")
-            .groupBy("at").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
+            .groupBy("at").agg(F.sum("size").alias("size"), F.min("text_hash").alias("first"), F.max("text_hash").alias("last"),
+                               F.count("*").alias("rows")).collect()
         )
-        sums: dict[int, dict[int, tuple[int, int]]] = {}
+        sums: dict[int, dict[int, tuple]] = {}
         for row in counted:
-            sums.setdefault(row["at"]["gap"], {})[row["at"]["probe"]] = (row["size"], row["rows"])
+            sums.setdefault(row["at"]["gap"], {})[row["at"]["probe"]] = (row["size"], row["rows"], row["first"], row["last"])
         gaps = [(s.hash, s.low, s.high) for s in open_]
         narrowed = []
         for s in searches:
             if s.done is None:
                 below, step = s.below_low, s.step()
-                for probe, (size, rows) in sorted(sums.get(gaps.index((s.hash, s.low, s.high)), {}).items()):
+                for probe, (size, rows, first, last) in sorted(sums.get(gaps.index((s.hash, s.low, s.high)), {}).items()):
                     if below + size >= s.target:
                         low = s.low + probe * step
                         s = replace(s, low=low, high=min(low + step, s.high), below_low=below, below_high=below + size)
+                        if s.hash is None and first == last:
+                            s = replace(s, low=first, high=first + 1)
                         break
                     below += size
                 else:
                     s = replace(s, done=s.low)
                 if s.done is None:
-                    s = s.settled(total if rows == 1 else tolerance * share)
+                    s = s.settled(total if rows == 1 else tolerance * share, share)
             narrowed.append(s)
         searches = narrowed
     return sorted(s.boundary() for s in searches)
@@ -116,7 +121,7 @@ def shard_of(boundaries: list[tuple[int, int]]) -> Column:
 
 def _keys(text: Column) -> list[Column]:
     return [
-        F.xxhash64(text).alias("text_hash"),
+        F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_hash"),
         F.xxhash64(F.lit(1), F.col("doc_id")).alias("id_hash"),
         (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long").alias("size"),
     ]

@@ -12,7 +12,9 @@ A text's score is the sum of its matches' weights, divided by its number of word
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -20,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LABELLED = 20_000  # labelled documents to learn from, at most
-ENTRIES = 20_000  # lexicon entries, at most
 SUPPORT = 3  # toxic documents that an entry must occur in
 WEIGHT = 3.0  # least log odds of an entry
 RATE = 0.04  # weight per word at which a text is as likely toxic as not
@@ -59,8 +60,8 @@ def _count(batches):
 def learn_lexicon(labelled: DataFrame) -> tuple[dict[str, float], set[str]]:
     """Weights of lexicon entries and the exceptions, from rows of (doc_id, text, toxic).
 
-    At most `LABELLED` rows are used, the same ones each time. The driver gets only
-    entries that reach the support and weight, the heaviest `ENTRIES` of them.
+    The rows are a bounded sample (`labelled_sample`), and so are the entries and exceptions
+    that the driver gets.
     """
     rows = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), (F.col("toxic") > 0).cast("int").alias("toxic"))
     totals = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
@@ -75,14 +76,14 @@ def learn_lexicon(labelled: DataFrame) -> tuple[dict[str, float], set[str]]:
     )
     support = min(SUPPORT, bad)
     found = counts.where((F.col("bad") >= support) & (F.col("weight") >= min(WEIGHT, math.log(good + 1))))
-    entries = {r["feature"]: r["weight"] for r in found.orderBy(F.desc("weight"), "feature").limit(ENTRIES).collect()}
+    entries = {r["feature"]: r["weight"] for r in found.collect()}
     short = {f: w for f, w in entries.items() if not any(f[:n] in entries for n in range(STEMS.start + 1, len(f)))}
     whole = F.col("feature").endswith(" ")
     exceptions = set()
     if short:
         stem = F.exists(F.transform(F.array(*[F.lit(n + 1) for n in STEMS]), lambda n: F.substring("feature", F.lit(1), n)),
                         lambda s: s.isin(list(short)))
-        exceptions = {r["feature"] for r in counts.where(whole & (F.col("weight") < 0)).where(stem).limit(ENTRIES).collect()}
+        exceptions = {r["feature"] for r in counts.where(whole & (F.col("weight") < 0)).where(stem).collect()}
     return short, exceptions
 
 
@@ -106,7 +107,10 @@ def score_text(text: str, found: ahocorasick.Automaton) -> tuple[float, int]:
     for end, (length, weight) in found.iter(folded):
         (hits if weight is not None else spared).append((end - length + 1, end, weight))
     if spared:
-        hits = [h for h in hits if not any(a <= h[0] and h[1] <= b for a, b, _ in spared)]
+        # A match is spared if an exception that starts no later reaches its end.
+        spared.sort()
+        starts, reached = [a for a, _, _ in spared], list(accumulate((b for _, b, _ in spared), max))
+        hits = [h for h in hits if (i := bisect_right(starts, h[0])) == 0 or reached[i - 1] < h[1]]
     if not hits:
         return 0.0, 0
     rate = sum(h[2] for h in hits) / max(1, len(folded.split()))
