@@ -26,7 +26,8 @@ from skyledger.llm.staging import staged
 WORDS = 2_046  # words that the network knows
 UNITS = 16
 WINDOW = 16  # words between truncations in training
-STREAMS = 64
+STREAMS = 512  # texts read side by side in training, at most
+STREAM_WINDOWS = 300  # windows that a stream has at least, beyond the first 64 streams
 EPOCHS = 3
 RATE = 0.01
 
@@ -77,36 +78,46 @@ class RecurrentModel:
         w = self.weights
         classes, members = self.class_of[targets], self.member_of[targets]
         at = np.arange(len(targets))
-        scores = states @ w["class"] + w["class_bias"]
-        scores -= scores.max(axis=1, keepdims=True)
-        odds = np.exp(scores)
-        total = odds.sum(axis=1)
-        logs = scores[at, classes] - np.log(total)
+        odds = states @ w["class"]
+        odds += w["class_bias"]
+        odds -= odds.max(axis=1, keepdims=True)
+        logs = odds[at, classes]
+        np.exp(odds, out=odds)
+        total = odds @ np.ones(odds.shape[1], odds.dtype)  # faster than a sum over short rows
+        logs -= np.log(total)
         back = None
         if gradients is not None:
-            off = odds / total[:, None]
+            off = np.divide(odds, total[:, None], out=odds)
             off[at, classes] -= 1
             gradients["class"] = states.T @ off
             gradients["class_bias"] = off.sum(axis=0)
             gradients["member"], gradients["member_bias"] = np.zeros_like(w["member"]), np.zeros_like(w["member_bias"])
             back = off @ w["class"].T
-        order = np.argsort(classes, kind="stable")
+        # Sorted by class, so that each class works on one run of rows.
+        order = np.argsort(classes.astype(np.int16), kind="stable")
         edges = np.searchsorted(classes[order], np.arange(self.classes + 1))
+        sorted_states, sorted_members, within = states[order], members[order], np.empty(len(order), states.dtype)
+        sorted_back = np.empty_like(states) if gradients is not None else None
         for c in np.flatnonzero(np.diff(edges)):
-            own = order[edges[c]:edges[c + 1]]
-            h = states[own]
-            scores = h @ w["member"][c] + w["member_bias"][c]
-            scores -= scores.max(axis=1, keepdims=True)
-            odds = np.exp(scores)
-            total = odds.sum(axis=1)
-            near = np.arange(len(own))
-            logs[own] += scores[near, members[own]] - np.log(total)
+            run = slice(edges[c], edges[c + 1])
+            h, own = sorted_states[run], sorted_members[run]
+            odds = h @ w["member"][c]
+            odds += w["member_bias"][c]
+            odds -= odds.max(axis=1, keepdims=True)
+            near = at[:len(own)]
+            chosen = odds[near, own]
+            np.exp(odds, out=odds)
+            total = odds @ np.ones(odds.shape[1], odds.dtype)
+            within[run] = chosen - np.log(total)
             if gradients is not None:
-                off = odds / total[:, None]
-                off[near, members[own]] -= 1
-                gradients["member"][c] = h.T @ off
-                gradients["member_bias"][c] = off.sum(axis=0)
-                back[own] += off @ w["member"][c].T
+                odds /= total[:, None]
+                odds[near, own] -= 1
+                gradients["member"][c] = h.T @ odds
+                gradients["member_bias"][c] = odds.sum(axis=0)
+                sorted_back[run] = odds @ w["member"][c].T
+        logs[order] += within
+        if gradients is not None:
+            back[order] += sorted_back
         return logs, back
 
     def window_gradients(self, h: np.ndarray, inputs: np.ndarray, targets: np.ndarray):
@@ -137,8 +148,11 @@ class RecurrentModel:
         return -logs.sum(), gradients, h
 
     def train(self, words: np.ndarray, epoch: int = 0, epochs: int = EPOCHS, streams: int = STREAMS) -> None:
-        """Read a sequence of texts that each close with `end` once, as number `epoch` of `epochs` readings."""
-        streams = max(1, min(streams, len(words) // (4 * WINDOW)))
+        """Read a sequence of texts that each close with `end` once, as number `epoch` of `epochs` readings.
+
+        More streams take less time a word but leave fewer updates, so their number follows the words.
+        """
+        streams = max(1, min(streams, len(words) // (4 * WINDOW), max(64, len(words) // (STREAM_WINDOWS * WINDOW))))
         length = -(-len(words) // streams)  # the last stream is filled up with `end`
         words = np.append(words, np.full(streams * length - len(words), self.end))
         targets = words.reshape(streams, length).T
