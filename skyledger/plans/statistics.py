@@ -86,3 +86,28 @@ class DailyStatistics:
         """The statistics of all files taken in so far that still belong to the fact table."""
         live = self.store.all_facts_with_files().select("data_file").distinct()
         return merged_statistics(self._partials().join(live, "data_file", "left_semi"), self.store.read_cities())
+
+
+def daily_statistics_sql(first: str = "2026-04-01", last: str = "2026-04-30") -> str:
+    """Reference SQL (DuckDB dialect) of the statistics, without the median, after the daily loads of these days."""
+    from skyledger.plans.loads import CATCH_UP_DAILY_LOADS_SQL
+
+    return f"""
+WITH f AS (
+  SELECT c.name, c.country, CAST(timezone('UTC', w.ts) AS DATE) AS day, w.payload FROM weather_raw w JOIN cities c USING (city_id)
+  UNION ALL
+  SELECT name, country, load_day, payload FROM ({CATCH_UP_DAILY_LOADS_SQL})
+  WHERE load_day BETWEEN DATE '{first}' AND DATE '{last}'
+), d AS (
+  SELECT *, nullif(regexp_replace(payload.weather[1].description, '^\\s+|\\s+$', '', 'g'), '') AS description FROM f
+), top AS (
+  SELECT name, country, day, description FROM d WHERE description IS NOT NULL GROUP BY name, country, day, description
+  QUALIFY row_number() OVER (PARTITION BY name, country, day ORDER BY count(*) DESC, description) = 1
+), a AS (
+  SELECT name, country, day, count(*) AS n, min(payload.main.temp) AS temp_min, max(payload.main.temp) AS temp_max,
+         avg(payload.main.temp) AS temp_mean, avg(payload.main.humidity) AS humidity_mean, max(payload.wind.speed) AS wind_max
+  FROM f GROUP BY ALL
+)
+SELECT a.*, top.description AS top_description
+FROM a LEFT JOIN top ON a.name = top.name AND a.country IS NOT DISTINCT FROM top.country AND a.day = top.day
+"""

@@ -8,9 +8,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.plans.statistics import DailyStatistics
+from skyledger import jobs
+from skyledger.plans.statistics import DailyStatistics, daily_statistics_sql
 from skyledger.plans.store import FETCH, WeatherStore
 from skyledger.tables import CITIES_SCHEMA, FACTS_SCHEMA
+from tests.helpers import duckdb_rows, spark_rows
+from tests.test_oracles import TABLES
 
 CITIES = [(1, "A", None, 0.0, 0.0), (2, "A", None, 0.0, 0.0), (3, "B", "X", 0.0, 0.0), (4, "C", "X", 0.0, 0.0)]
 
@@ -89,3 +92,9 @@ def test_an_unfinished_update_is_not_read(spark, tmp_path):
     next((tmp_path / "daily_statistics").glob("update=*/_SUCCESS")).unlink()
     kept.update()
     check(store, facts)
+
+
+def test_statistics_after_loads_match_reference_sql(spark, sf01):
+    first, last = dt.date(2026, 4, 14), dt.date(2026, 4, 15)
+    df = jobs.maintain_daily_statistics(spark, sf01, first, last).drop("temp_median")
+    assert spark_rows(df, df.columns) == duckdb_rows(daily_statistics_sql(str(first), str(last)), sf01, TABLES, df.columns)
