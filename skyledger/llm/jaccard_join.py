@@ -1,11 +1,12 @@
 """Join documents whose sets of five-word runs have a Jaccard similarity of 0.8 or more.
 
-The search follows chosen paths: in each of `RUNS` runs a set walks down a path of its own
-sampled tokens, so similar sets tend to walk together. Sets that still walk together after
-two steps are compared by sketch when they are few; where they are many they are split by two
-more tokens, and those that stay together even then are taken as one candidate group. A
-pair at the threshold meets within two steps of a run with chance 0.64, so that twelve runs
-miss about 5 such pairs in a million.
+The search follows chosen paths. In each run all sets start together and are split by a token
+that each set draws from itself, by an order that depends on the path so far; similar sets
+mostly draw the same one. A bucket of few sets is compared pair by pair, by sketches; a larger
+one is split again, up to `STEPS` times, and sets that stay together even then are taken as one
+candidate group. A pair at the threshold stays together in a split with chance 0.8, so runs
+are repeated until at most `MISSED` of such pairs never met: eight runs for sets whose buckets
+were small at once, more for those that had to be split further.
 
 Candidates only say which texts to bring together. Every similarity is then computed
 exactly, group by group; large groups are cut into tiles, and each pair of tiles is a task
@@ -14,51 +15,65 @@ of its own. Equal texts take part once.
 
 from __future__ import annotations
 
+from functools import reduce
+from math import ceil, log
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import components
-from skyledger.llm.packed import LOWER, pieces, word_hashes, word_runs
+from skyledger.llm.packed import LOWER, mixed, pieces, word_hashes, word_runs
 from skyledger.llm.staging import staged
 
 RUN = 5
 SIMILAR = 0.8
-RUNS = 12
+MISSED = 1e-5  # share of the pairs at the threshold that may stay unfound
 STEPS = 4
+SMALL = 200  # sets of one bucket that are compared pair by pair
 SKETCH = 64
 ALIKE = 34  # of the 64 sketch bytes; a pair at the threshold falls below it once in a million
-FEW = 1_000  # sets of one path that are compared pair by pair
+SALTS = 32  # tasks that share the sets of one bucket
 TILE_BYTES = 4 << 20
 
 FACTORS = np.random.default_rng(9).integers(1, 1 << 63, SKETCH, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def runs_needed(steps: int) -> int:
+    """Runs after which a pair at the threshold has met, if meeting takes `steps` shared draws."""
+    return ceil(log(MISSED) / log(1 - SIMILAR ** steps))
+
+
+RUNS = runs_needed(STEPS)
+
+
 def sets_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all five-word runs and the row of each."""
     return word_runs(*word_hashes(data, offsets, LOWER), RUN)
 
 
 def _walk(batches):
-    """Sampled tokens of each set, in the order of the paths, and its sketch."""
+    """The tokens that each set draws on its path in each run, and its sketch."""
     for batch, data, offsets in pieces(batches):
         runs, row = sets_of(data, offsets)
         if not len(runs):
             continue
         cuts = np.flatnonzero(np.concatenate(([True], row[1:] != row[:-1])))
-        least = np.stack([np.minimum.reduceat(runs * f, cuts) for f in FACTORS], axis=1)
-        least ^= least >> np.uint64(31)
-        paths = np.zeros((len(cuts), RUNS, 2), np.uint64)
+        sizes = np.diff(np.append(cuts, len(runs)))
+        sketch = np.stack([np.minimum.reduceat(runs * f, cuts) for f in FACTORS], axis=1)
+        drawn = np.zeros((len(cuts), RUNS, STEPS), np.uint64)
         for r in range(RUNS):
-            t = least[:, r * STEPS:(r + 1) * STEPS]
-            paths[:, r, 0] = (t[:, 0] * np.uint64(3) + t[:, 1]) * np.uint64(2 * r + 0x9E3779B97F4A7C15 & ~1 | 1)
-            paths[:, r, 1] = (paths[:, r, 0] + t[:, 2]) * np.uint64(0xC2B2AE3D27D4EB4F) + t[:, 3]
-        lists = lambda x: pa.ListArray.from_arrays(pa.array(np.arange(len(cuts) + 1) * RUNS, pa.int32()), pa.array(x.reshape(-1).view(np.int64)))
-        sketch = (least >> np.uint64(8)).astype(np.uint8)
+            drawn[:, r, 0] = path = sketch[:, r]
+            for k in range(1, STEPS):
+                path = mixed(path, r * STEPS + k)
+                drawn[:, r, k] = np.minimum.reduceat(runs * np.repeat(path | np.uint64(1), sizes), cuts)
+                path = path + drawn[:, r, k]
+        tokens = mixed(drawn).astype(np.uint32).view(np.int32).reshape(-1)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(row[cuts])), lists(np.ascontiguousarray(paths[:, :, 0])), lists(np.ascontiguousarray(paths[:, :, 1])),
-             pa.array([s.tobytes() for s in sketch], pa.binary())], ["doc_id", "short", "long", "sketch"])
+            [batch.column("doc_id").take(pa.array(row[cuts])),
+             pa.ListArray.from_arrays(pa.array(np.arange(len(cuts) + 1) * (RUNS * STEPS), pa.int32()), pa.array(tokens)),
+             pa.array([s.tobytes() for s in mixed(sketch).astype(np.uint8)], pa.binary())], ["doc_id", "tokens", "sketch"])
 
 
 def labels_of(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -75,7 +90,7 @@ def labels_of(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _alike(table: pa.Table) -> pa.Table:
-    """Join sets that share a path and have like sketches; one edge for each set joined."""
+    """Join sets that share a bucket and have like sketches; one edge for each set joined."""
     keys, ids = table.column("path").to_numpy(), table.column("doc_id").to_numpy()
     order = np.lexsort((ids, keys))
     keys, ids = keys[order], ids[order]
@@ -94,18 +109,35 @@ def _alike(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(ids[joined]), pa.array(ids[label[joined]])], ["a", "b"])
 
 
+def _search(spark: SparkSession, walks: DataFrame, runs: range) -> tuple[list[DataFrame], DataFrame | None]:
+    """Candidate edges (a, b) that these runs find, and the ids of sets that one split didn't part."""
+    sets = walks.select("doc_id", "sketch", "tokens", F.explode(F.sequence(F.lit(runs.start), F.lit(runs.stop - 1))).alias("run"))
+    sets = sets.withColumn("tokens", F.slice("tokens", F.col("run") * STEPS + 1, STEPS))
+    edges, crowded = [], None
+    for step in range(1, STEPS + 1):
+        sets = sets.withColumn("path", F.xxhash64("run", F.slice("tokens", 1, step)))
+        shared = sets.groupBy("path").agg(F.count("*").alias("sets")).where("sets > 1")
+        meeting = staged(spark, sets.join(shared, "path"), "buckets")
+        few, many = meeting.where(F.col("sets") <= SMALL), meeting.where(F.col("sets") > SMALL)
+        parts = few.count() // 200_000 + 1
+        edges.append(few.select(F.pmod(F.xxhash64("path"), F.lit(parts)).alias("part"), "path", "doc_id", "sketch")
+                     .groupBy("part").applyInArrow(_alike, "a long, b long"))
+        if many.isEmpty():
+            return edges, crowded
+        crowded = many.select("doc_id").distinct() if crowded is None else crowded
+        sets = many.drop("path", "sets")
+    heads = many.groupBy("path").agg(F.min("doc_id").alias("b")).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = many.select("path", F.col("doc_id").alias("a"), F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt"))
+    return [*edges, salted.join(heads, ["path", "salt"]).select("a", "b")], crowded
+
+
 def candidate_groups(spark: SparkSession, walks: DataFrame) -> DataFrame:
     """Rows (node, component): texts that may be similar, joined into groups."""
-    steps = walks.select("doc_id", "sketch", F.explode(F.arrays_zip("short", "long")).alias("p")).select(
-        "doc_id", "sketch", F.col("p.short").alias("path"), F.col("p.long").alias("longer"))
-    met = steps.groupBy("path").agg(F.count("*").alias("sets")).where("sets > 1")
-    meeting = steps.join(met, "path")
-    parts = max(1, walks.count() * RUNS // 200_000)
-    few = meeting.where(F.col("sets") <= FEW).withColumn("part", F.pmod(F.xxhash64("path"), F.lit(parts)))
-    pairs = few.select("part", "path", "doc_id", "sketch").groupBy("part").applyInArrow(_alike, "a long, b long")
-    many = meeting.where(F.col("sets") > FEW).select("longer", "doc_id")
-    heads = many.groupBy("longer").agg(F.min("doc_id").alias("b"))
-    return components(spark, pairs.unionByName(many.join(heads, "longer").select(F.col("doc_id").alias("a"), "b")))
+    first = runs_needed(1)
+    edges, crowded = _search(spark, walks, range(first))
+    if crowded is not None:
+        edges += _search(spark, walks.join(crowded, "doc_id", "left_semi"), range(first, RUNS))[0]
+    return components(spark, reduce(DataFrame.unionByName, edges))
 
 
 def _links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, same: bool):
@@ -172,7 +204,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     keyed = staged(spark, texts.select("doc_id", *equal), "text-keys")
     firsts = staged(spark, keyed.groupBy("h1", "h2").agg(F.min("doc_id").alias("first")), "distinct-texts")
     binary = texts.select("doc_id", F.col("text").cast("binary").alias("text"))
-    walks = binary.mapInArrow(_walk, "doc_id long, short array<long>, long array<long>, sketch binary")
+    walks = binary.mapInArrow(_walk, "doc_id long, tokens array<int>, sketch binary")
     walks = staged(spark, walks.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "paths")
     groups = staged(spark, candidate_groups(spark, walks), "candidates")
 

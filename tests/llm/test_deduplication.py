@@ -1,6 +1,7 @@
 import hashlib
+import random
 
-from skyledger.llm.jaccard_join import one_of_each, similar_documents
+from skyledger.llm.jaccard_join import SMALL, one_of_each, similar_documents
 from skyledger.llm.sentence_spans import remove_repeated_spans
 from skyledger.llm.substring_dedup import remove_repeated_strings
 
@@ -76,6 +77,27 @@ def test_similar_documents_match_brute_force(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(label.values())
 
 
+def test_large_groups_of_near_copies_match_brute_force(spark):
+    # Made-up texts: more near copies of one text than a bucket may hold, and as many that share half of it.
+    draw, base = random.Random(3), prose(1, 200).split()
+    texts = []
+    for i in range(SMALL + 50):
+        copy = list(base)
+        for _ in range(draw.randrange(1, 10)):
+            copy[draw.randrange(len(copy))] = f"x{draw.randrange(10**6)}"
+        texts += [" ".join(copy), " ".join(base[:100]) + " " + prose(1000 + i, 100)]
+    runs = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.lower().split() for t in texts)]
+    links = [0] * len(texts)
+    for i, a in enumerate(runs):
+        for j, b in enumerate(runs[:i]):
+            if len(a & b) >= 0.8 * len(a | b):
+                links[i] += 1
+                links[j] += 1
+    assert max(links) > 50
+    got = by_id(similar_documents(spark, documents(spark, texts)))
+    assert [got[i].n_links for i in range(len(texts))] == links
+
+
 def test_empty_tables(spark):
     empty = documents(spark, ["x"]).limit(0)
     assert remove_repeated_strings(empty).count() == remove_repeated_spans(empty).count() == similar_documents(spark, empty).count() == 0
