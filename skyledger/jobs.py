@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import analytics, checks, flatten, forecasts, merge, nearest, quality, reconcile, repair
+from skyledger.operators.correction import ForecastCorrection
 from skyledger.plans import loads
-from skyledger.reports import compare, daily, rouge, similar, training
+from skyledger.reports import compare, daily, figures, outlook, rouge, similar, training
 from skyledger.plans.statistics import DailyStatistics
 from skyledger.plans.store import WeatherStore
 from skyledger.session import checkpoint_root, new_work_folder, use_utc
@@ -422,6 +423,16 @@ def forecast_skill_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasts.forecast_skill_by_city(forecast_vs_observed(spark, tables_dir))
 
 
+def correct_forecasts(spark: SparkSession, tables_dir: str,
+                      as_of: dt.datetime = dt.datetime(2026, 4, 15, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Forecasts issued from `as_of` on, corrected by what was fetched before; the correction is stored."""
+    current, series = _t(spark, tables_dir, "current_docs"), _t(spark, tables_dir, "series_docs")
+    past = F.col("fetched_at") < F.lit(as_of)
+    folder = new_work_folder(spark, "forecast-correction")
+    ForecastCorrection.learn(flatten.stage_forecasts(series.where(past)), flatten.stage_current(current.where(past))).save(folder)
+    return ForecastCorrection.load(spark, folder).correct(flatten.stage_forecasts(series.where(~past)))
+
+
 def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the forecast for a city and target time changed across issues."""
     return forecasts.forecast_revisions(flatten.stage_forecasts(_t(spark, tables_dir, "series_docs")))
@@ -548,6 +559,19 @@ def daily_report(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataF
     )
 
 
+def forecast_reports(spark: SparkSession, tables_dir: str,
+                     as_of: dt.datetime = dt.datetime(2026, 4, 15, 12, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """A report per city, coming local day and language, from the newest forecast issued by `as_of`."""
+    return outlook.forecast_reports(_t(spark, tables_dir, "series_docs"), _t(spark, tables_dir, "report_templates"), as_of)
+
+
+def check_report_facts(spark: SparkSession, tables_dir: str, tolerance: float = figures.TOLERANCE) -> DataFrame:
+    """The numbers of every report draft that the readings of its city and day don't support."""
+    return figures.check_report_facts(
+        _t(spark, tables_dir, "report_drafts"), _t(spark, tables_dir, "report_refs"),
+        flatten.stage_current(_t(spark, tables_dir, "current_docs")), tolerance)
+
+
 def clean_reference_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised reference reports, one per city, day and language."""
     return training.clean_reference_reports(_t(spark, tables_dir, "report_refs"))
