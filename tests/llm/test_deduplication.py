@@ -1,9 +1,11 @@
 import hashlib
 import random
 
+import numpy as np
+
 from skyledger.llm.jaccard_join import SMALL, one_of_each, similar_documents
 from skyledger.llm.sentence_spans import remove_repeated_spans
-from skyledger.llm.substring_dedup import remove_repeated_strings
+from skyledger.llm.substring_dedup import LENGTH, anchored_runs, heavy_anchors, remove_repeated_strings
 
 from .helpers import by_id, documents, prose
 
@@ -33,6 +35,37 @@ def test_repeated_strings_match_brute_force(spark):
         assert (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.left).hexdigest()) == want, i
 
 
+def test_frequent_phrases_fill_no_bucket(spark):
+    # Made-up texts in which one phrase comes again and again between words that never repeat.
+    draw = random.Random(5)
+    texts = [" ".join(f"{draw.randrange(10**12):012} and so on and on" for _ in range(200)) for _ in range(20)]
+    data, offsets = np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0] + [len(t) for t in texts])
+
+    def largest(heavy):
+        _, _, count, anchors = anchored_runs(data, offsets, heavy)
+        assert count.sum() == sum(len(t) - LENGTH + 1 for t in texts)
+        return np.bincount(np.unique(anchors, return_inverse=True)[1], count).max()
+
+    most = len(data) // 50
+    binary = documents(spark, texts).selectExpr("doc_id", "cast(text as binary) as text")
+    heavy = heavy_anchors(binary, len(data), most)
+    assert largest(heavy[:0]) > 2 * most and largest(heavy) < most
+
+
+def test_equal_strings_share_their_context():
+    # The same made-up passage within different texts: equal strings must meet, whatever stands around them.
+    passage = ("the end of the " * 20 + prose(8, 100)).encode()
+    found = []
+    for before, after in ((b"", b"x"), (b"of the end " * 3, b" the end"), (prose(9, 20).encode(), b"")):
+        data = np.frombuffer(before + passage + after, np.uint8)
+        every = np.unique(anchored_runs(data, np.array([0, len(data)]))[3])
+        _, start, count, anchors = anchored_runs(data, np.array([0, len(data)]), every)
+        assert list(start) == list(np.cumsum(count) - count)
+        found.append(np.repeat(anchors, count)[len(before):len(before) + len(passage) - LENGTH + 1])
+    # Only grams that anchor in every text are heavy in all three, and those of the passage do.
+    assert (found[0] == found[1]).all() and (found[0] == found[2]).all()
+
+
 def test_repeated_passages_go_once(spark):
     got = by_id(remove_repeated_spans(documents(spark, TEXTS, extra=True)))
     assert got[0].n_removed == 0 and got[3].n_removed == 0 and got[11].n_removed == 0
