@@ -28,7 +28,7 @@ from typing import NamedTuple
 
 import pyarrow.fs
 import pyarrow.parquet
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
@@ -95,10 +95,14 @@ class Pace:
         self.free_at = max(now, self.free_at) + self.gap
 
 
-def write_requests(plan: DataFrame, folder: str, slices: int = 8) -> None:
-    """Write a request plan for the source; a request without a place can't be sent and is left out."""
+def write_requests(plan: DataFrame, folder: str, slices: int = 8, together: Column | None = None) -> None:
+    """Write a request plan for the source; a request without a place can't be sent and is left out.
+
+    Requests with equal values of `together` go to one slice, for services that keep something for each value.
+    """
     sendable = plan.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    sendable.select(*REQUEST_COLUMNS).repartition(slices).write.parquet(folder)
+    spread = sendable.repartition(slices) if together is None else sendable.repartitionByRange(slices, together)
+    spread.select(*REQUEST_COLUMNS).write.parquet(folder)
 
 
 def _opened(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
