@@ -1,9 +1,8 @@
-"""Exact nearest neighbours by grid cells, for points of a few dimensions.
+"""Exact nearest neighbours for points of a few dimensions.
 
-A query looks into the cells around it, which hold every point within half a cell's side.  A point
-found nearer than that is the nearest there is.  Queries without one look again with cells twice
-as wide, so each query is compared with its neighbourhood only, however large the tables, and those
-far from everything still find their point.
+Cuts through the densest places deal the points into leaves of about equal size.  A query is compared
+with the leaf it lies in first, then with those leaves only that may hold something nearer, so it meets
+its neighbourhood, however large or clustered the tables.
 """
 
 from __future__ import annotations
@@ -11,14 +10,79 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-EARTH_RADIUS_KM = 6371.0088
-
+from skyledger.llm.staging import staged
 
-def _squared(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda total, x: total + x)
+FOUND = "query long, group string, at array<double>, apart long, id long, distance double"
+EARTH_RADIUS_KM = 6371.0088
+LEAF = 500  # points of a leaf, about
+SAMPLE = 100_000  # points that the cuts are fitted on, at most; every point is searched
+TOGETHER = 20_000  # queries that are compared with a leaf at once, about
+
+
+class Leaves:
+    """Boxes of about equally many points; node n is cut in two, which are nodes 2n and 2n + 1."""
+
+    def __init__(self, at: np.ndarray, count: int):
+        self.depth = max(0, math.ceil(math.log2(max(1, min(count / LEAF, len(at) / 8)))))
+        self.axis, self.cut = np.zeros(1 << self.depth, np.int64), np.zeros(1 << self.depth)
+        parts = {1: at}
+        for node in range(1, 1 << self.depth):
+            own = parts.pop(node)
+            if len(own):
+                self.axis[node] = np.ptp(own, axis=0).argmax()
+                self.cut[node] = np.median(own[:, self.axis[node]])
+            above = own[:, self.axis[node]] >= self.cut[node]
+            parts[2 * node], parts[2 * node + 1] = own[~above], own[above]
+
+    def around(self, at: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a row of `at` and a leaf that comes within its `reach`; with 0, the leaf it lies in."""
+        row, node = np.arange(len(at)), np.ones(len(at), np.int64)
+        for _ in range(self.depth):
+            above = at[row, self.axis[node]] - self.cut[node]
+            low, high = above < reach[row], above >= -reach[row]
+            row, node = np.concatenate([row[low], row[high]]), np.concatenate([2 * node[low], 2 * node[high] + 1])
+        return row, node
+
+
+def _fitted(points: DataFrame, dims: int) -> dict[str, Leaves]:
+    """Leaves for each group of points."""
+    counts = {r["group"]: r["count"] for r in points.groupBy("group").count().collect()}
+    share = SAMPLE / max(1, sum(counts.values()))
+    sample = points.select("group", "at") if share >= 1 else points.select("group", "at").sample(share, seed=1)
+    found: dict[str, list] = {group: [] for group in counts}
+    for r in sample.collect():
+        found[r["group"]].append(r["at"])
+    return {group: Leaves(np.array(at, float).reshape(-1, dims), counts[group]) for group, at in found.items()}
+
+
+def _compared(queries: pa.Table, points: pa.Table, dims: int) -> pa.Table:
+    """Each query with the nearest point of one leaf; one with a `reach` only if the point lies within it."""
+    points = points.sort_by("id")
+    spots = lambda table: np.array(table.column("at").combine_chunks().flatten(), float).reshape(-1, dims)
+    at, there, ids = spots(queries), spots(points), points.column("id").to_numpy()
+    own, other, reach = queries.column("apart").to_numpy(), points.column("apart").to_numpy(), queries.column("reach").to_numpy()
+    best, distance = np.zeros(len(at), np.int64), np.full(len(at), np.inf)
+    step = 1_000_000 // max(1, len(ids)) + 1
+    for i in range(0, len(at) if len(ids) else 0, step):
+        part = slice(i, i + step)
+        apart = np.zeros((len(at[part]), len(ids)))
+        for d in range(dims):
+            apart += np.square(at[part, d, None] - there[:, d])
+        apart = np.sqrt(apart, out=apart)
+        apart[own[part, None] == other] = np.inf
+        # Differences in the last digits are noise of the arithmetic and decide nothing.
+        first = (apart <= apart.min(axis=1, keepdims=True) + 1e-12).argmax(axis=1)
+        best[part], distance[part] = ids[first], apart[np.arange(len(first)), first]
+    near = np.isfinite(distance)
+    kept = near & (distance <= reach) | (reach == 0)
+    found = queries.select(["query", "group", "at", "apart"])
+    return found.append_column("id", pa.array(best, mask=~near)).append_column("distance", pa.array(distance, mask=~near)).filter(pa.array(kept))
 
 
 def nearest(queries: DataFrame, points: DataFrame, key: Sequence[str], dims: int, same: Sequence[str] = (),
@@ -26,41 +90,51 @@ def nearest(queries: DataFrame, points: DataFrame, key: Sequence[str], dims: int
     """The nearest point of each query: its `key` columns, `id` and `distance`.
 
     Both tables have `at`, an array of `dims` coordinates without NULLs; points have `id`, and of equally
-    near ones the lowest wins.  `same` names columns of the key in which query and point must agree,
-    `apart` a column of both in which they must differ.  Queries without any such point give no row.
+    near ones the lowest wins.  `same` names columns of the key in which query and point must agree, with
+    few different values; `apart` a column of both in which they must differ.  Queries without any such
+    point give no row.
     """
-    size = points.select("at").unionByName(queries.select("at")).agg(
-        *[(F.max(F.col("at")[i]) - F.min(F.col("at")[i])).alias(f"d{i}") for i in range(dims)]).first()
-    if size[0] is None:
-        return queries.select(*key, F.lit(None).cast("long").alias("id"), F.lit(0.0).alias("distance")).limit(0)
-    reach = math.hypot(*size) or 1.0
-    side = 2 * reach / max(1, points.count()) ** (1 / dims)
-    points = points.select(*[F.col(c).alias(f"p_{c}") for c in ("id", "at", *same, *([apart] if apart else []))])
-    left = queries.select(*key, "at", *([apart] if apart and apart not in key else []))
-    columns, found = left.columns, None
-    while True:
-        corner = F.transform("at", lambda x: F.floor(x / side - 0.5))
-        around = F.transform(F.sequence(F.lit(0), F.lit(2 ** dims - 1)), lambda n: F.zip_with(
-            corner, F.array(*[F.lit(1 << i) for i in range(dims)]), lambda c, bit: c + F.when(n.bitwiseAND(bit) > 0, 1).otherwise(0)))
-        looking = left.withColumn("cell", F.explode(around))
-        cells = points.withColumn("p_cell", F.transform("p_at", lambda x: F.floor(x / side)))
-        match = looking["cell"] == cells["p_cell"]
-        for name in same:
-            match &= looking[name] == cells[f"p_{name}"]
-        if apart:
-            match &= ~looking[apart].eqNullSafe(cells[f"p_{apart}"])
-        distance = F.sqrt(_squared(F.col("at"), F.col("p_at")))
-        # Differences in the last digits are noise of the arithmetic and decide nothing.
-        near = F.when(F.col("p_id").isNotNull(), F.struct(F.round(distance, 12).alias("about"), F.col("p_id").alias("id"), distance.alias("distance")))
-        best = looking.join(cells, match, "left").groupBy(*columns).agg(F.min(near).alias("near")).checkpoint()
-        last = side / 2 > reach
-        sure = F.lit(True) if last else F.coalesce(F.col("near.distance") < side / 2 * (1 - 1e-9), F.lit(False))
-        done = best.where(sure & F.col("near").isNotNull()).select(*key, "near.id", "near.distance")
-        found = done if found is None else found.unionByName(done)
-        left = best.where(~sure).select(*columns)
-        if last or left.isEmpty():
-            return found
-        side *= 2
+    spark = queries.sparkSession
+    group = F.to_json(F.struct(*same)) if same else F.lit("")
+    other = F.xxhash64(F.to_json(F.struct(apart))) if apart else None
+    points = points.na.drop(subset=list(same)) if same else points
+    points = points.select(group.alias("group"), "at", (other if apart else F.lit(0).cast("long")).alias("apart"), "id")
+    # Of points at one place only the lowest id can win, or the lowest one from elsewhere.
+    points = points.groupBy("group", "at", "apart").agg(F.min("id").alias("id"))
+    ranked = F.row_number().over(Window.partitionBy("group", "at").orderBy("id"))
+    points = staged(spark, points.withColumn("place", ranked).where("place <= 2").select("group", "at", "apart", "id"), "points")
+    queries = queries.na.drop(subset=list(same)) if same else queries
+    queries = staged(spark, queries.select(
+        *key, F.monotonically_increasing_id().alias("query"), group.alias("group"), "at",
+        (other if apart else F.lit(1).cast("long")).alias("apart")), "queries")
+    leaves = _fitted(points, dims)
+
+    def leaves_around(groups: pd.Series, at: pd.Series, reach: pd.Series) -> pd.Series:
+        found: list = [[]] * len(at)
+        for name, rows in groups.groupby(groups.to_numpy()).indices.items():
+            if name in leaves:
+                row, leaf = leaves[name].around(np.stack(at.to_numpy()[rows]), reach.to_numpy()[rows])
+                order = np.argsort(row, kind="stable")
+                for i, own in zip(rows, np.split(leaf[order], np.searchsorted(row[order], np.arange(1, len(rows))))):
+                    found[i] = own
+        return pd.Series(found, dtype=object)
+
+    near = F.pandas_udf(leaves_around, "array<long>")
+    zero = F.lit(0.0)
+    dealt = points.withColumn("leaf", near("group", "at", zero)[0])
+    salts = queries.count() // (TOGETHER * sum(1 << x.depth for x in leaves.values()) or 1) + 1
+    dealt = dealt.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).groupBy("group", "leaf", "salt")
+
+    def search(asked: DataFrame) -> DataFrame:
+        asked = asked.select("query", "group", "at", "apart", "reach", F.explode("leaves").alias("leaf"), F.pmod(F.xxhash64("query"), F.lit(salts)).cast("int").alias("salt"))
+        return asked.groupBy("group", "leaf", "salt").cogroup(dealt).applyInArrow(lambda q, p: _compared(q, p, dims), FOUND)
+
+    first = staged(spark, search(queries.withColumn("reach", zero).withColumn("leaves", near("group", "at", "reach"))), "nearest")
+    reach = F.coalesce(F.col("distance") * (1 + 1e-9) + 2e-12, F.lit(math.inf))
+    again = first.withColumn("reach", reach).withColumn("leaves", F.array_except(near("group", "at", "reach"), near("group", "at", zero)))
+    best = first.unionByName(search(again)).where("id IS NOT NULL").groupBy("query").agg(
+        F.min(F.struct(F.round("distance", 12).alias("about"), "id", "distance")).alias("near"))
+    return queries.join(best, "query").select(*key, "near.id", "near.distance")
 
 
 def on_sphere(lat: Column, lon: Column) -> Column:

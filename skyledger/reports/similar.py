@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import strip_ws
+from skyledger.llm.staging import staged
 from skyledger.operators.merge import first_per_key
 from skyledger.operators.nearest import nearest
 
@@ -39,7 +40,8 @@ def reports_from_similar_days(readings: DataFrame, cleaned_refs: DataFrame) -> D
 
     `distance` tells how alike the weather was.  A city-day never gets its own reports.
     """
-    days = scaled(city_days(readings)).withColumn("city_day", F.struct(*CITY_DAY)).checkpoint()
+    spark = readings.sparkSession
+    days = scaled(staged(spark, city_days(readings), "city-days")).withColumn("city_day", F.struct(*CITY_DAY))
     refs = cleaned_refs.select(
         F.col("ref_id").alias("id"), strip_ws(F.col("city")).alias("r_city"), F.col("country").alias("r_country"),
         F.col("day").alias("r_day"), "lang", "text")
@@ -47,7 +49,7 @@ def reports_from_similar_days(readings: DataFrame, cleaned_refs: DataFrame) -> D
     def written_for(day: DataFrame, ref: DataFrame) -> Column:
         return (day["city"] == ref["r_city"]) & day["country"].eqNullSafe(ref["r_country"]) & (day["day"] == ref["r_day"])
 
-    sources = refs.join(days, written_for(days, refs)).select("id", "at", "lang", "city_day", "r_city", "text").checkpoint()
+    sources = staged(spark, refs.join(days, written_for(days, refs)).select("id", "at", "lang", "city_day", "r_city", "text"), "sources")
     languages = sources.select("lang").distinct()
     dims = len((days.select("at").first() or [[0.0]])[0])
     found = nearest(days.join(F.broadcast(languages)), sources, [*CITY_DAY, "lang"], dims, same=["lang"], apart="city_day")

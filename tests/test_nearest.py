@@ -4,10 +4,11 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 
 from skyledger import jobs
-from skyledger.operators.nearest import MATCH_CITIES_BY_PLACE_SQL, match_cities_by_place, nearest
+from skyledger.operators.nearest import LEAF, MATCH_CITIES_BY_PLACE_SQL, Leaves, match_cities_by_place, nearest
 from tests.helpers import duckdb_rows, spark_rows
 from tests.test_oracles import TABLES
 
@@ -86,3 +87,14 @@ def test_similar_days_without_reports_or_spread(spark):
     assert [tuple(r) for r in reports_from_similar_days(readings, refs).collect()] == [("B", None, at.date(), "en", 7, 0.0, "B was mild, so was B.")]
     assert reports_from_similar_days(readings, refs.limit(0)).collect() == []
     assert reports_from_similar_days(readings.limit(0), refs).collect() == []
+
+
+def test_clustered_points_fill_no_leaf():
+    draw = np.random.default_rng(4)
+    at = np.concatenate([draw.normal(0, 0.001, (20_000, 5)), draw.normal(0, 100, (200, 5))])
+    leaves = Leaves(at, len(at))
+    row, own = leaves.around(at, np.zeros(len(at)))
+    assert len(row) == len(at) and np.bincount(own).max() <= 2 * LEAF
+    home = set(zip(row[row < 50], own[row < 50]))
+    row, near = leaves.around(at[:50], np.full(50, 1e-5))
+    assert len(row) < 150 and home <= set(zip(row, near))
