@@ -15,6 +15,7 @@ output, whose probability is divided among them by their counts.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +31,26 @@ STREAMS = 512  # texts read side by side in training, at most
 STREAM_WINDOWS = 300  # windows that a stream has at least, beyond the first 64 streams
 EPOCHS = 3
 RATE = 0.01
+TILE = 64  # predictions of one class that are worked on together
+TILES = 32  # tiles worked on at once, so that they stay in the processor's cache
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
+def _lowered(weights: np.ndarray) -> bool:
+    """Lower the biases, last in each row, so that no state within -1 to 1 gives odds above 0.
+
+    True if for every state one of the odds also stays above -40, so that none has to be shifted.
+    """
+    reach = np.abs(weights[..., :-1]).sum(axis=-1)
+    top = (weights[..., -1] + reach).max(axis=-1, keepdims=True)
+    least = (weights[..., -1] - reach).max(axis=-1, keepdims=True)
+    weights[..., -1] -= top
+    return bool((top - least).max() < 40)
+
+
 class RecurrentModel:
     """Gated recurrent units with a class-factored softmax.
 
@@ -66,86 +81,110 @@ class RecurrentModel:
         self.units = units
 
     def step(self, h: np.ndarray, words: np.ndarray):
-        """The state after reading one more word, and the values that its gradient needs."""
-        u, x, s = self.units, self.weights["inputs"][words], h @ self.weights["state"]
-        gates = sigmoid(x[:, :2 * u] + s[:, :2 * u])
-        z, r = gates[:, :u], gates[:, u:]
-        new = np.tanh(x[:, 2 * u:] + r * s[:, 2 * u:])
-        return new + z * (h - new), (h, z, r, new, s[:, 2 * u:], words)
+        """The states after reading one more word, and the values that their gradient needs.
+
+        States are (units, texts), so that every operation runs along the texts.
+        """
+        u, s = self.units, self.weights["state"].T @ h
+        x = np.ascontiguousarray(self.weights["inputs"].take(words, axis=0).T)
+        gates = sigmoid(x[:2 * u] + s[:2 * u])
+        z, r = gates[:u], gates[u:]
+        new = np.tanh(x[2 * u:] + r * s[2 * u:])
+        return new + z * (h - new), (h, z, r, new, s[2 * u:])
 
     def predict(self, states: np.ndarray, targets: np.ndarray, gradients: dict | None = None):
-        """Natural log probability of each target; with `gradients`, also the states' gradient."""
-        w = self.weights
-        classes, members = self.class_of[targets], self.member_of[targets]
-        at = np.arange(len(targets))
-        odds = states @ w["class"]
-        odds += w["class_bias"]
-        odds -= odds.max(axis=1, keepdims=True)
-        logs = odds[at, classes]
-        np.exp(odds, out=odds)
-        total = odds @ np.ones(odds.shape[1], odds.dtype)  # faster than a sum over short rows
-        logs -= np.log(total)
-        back = None
+        """Natural log probability of each target; with `gradients`, also the states' gradient.
+
+        States are (targets, units) here. They are dealt into tiles of one class each, and many
+        tiles are worked on at once. Places that a class leaves free hold zeros.
+        """
+        w, u, n = self.weights, self.units, len(targets)
+        classes = self.class_of[targets].astype(np.int16)
+        order = np.argsort(classes, kind="stable")
+        sizes = np.bincount(classes, minlength=self.classes)
+        tiles = -(-sizes // TILE)
+        tile_class = np.repeat(np.arange(self.classes), tiles)
+        shift = (np.cumsum(tiles) - tiles) * TILE - (np.cumsum(sizes) - sizes)
+        place = np.empty(n, np.int64)
+        place[order] = np.arange(n) + np.repeat(shift, sizes)
+        source = np.full(len(tile_class) * TILE, n)
+        source[place] = np.arange(n)
+        with_bias = np.zeros((n + 1, u + 1), states.dtype)
+        with_bias[:n, :u], with_bias[:n, u] = states, 1
+        members = np.append(self.member_of[targets], 0).take(source).reshape(-1, TILE)
+        by_class = np.vstack([w["class"], w["class_bias"]]).T
+        by_member = np.ascontiguousarray(np.concatenate([w["member"], w["member_bias"][:, None]], axis=1).transpose(0, 2, 1))
+        steady = _lowered(by_class) & _lowered(by_member)
+        space = np.empty(TILES * self.members * TILE, states.dtype)
+        logs = np.empty((len(tile_class), TILE), states.dtype)
         if gradients is not None:
-            off = np.divide(odds, total[:, None], out=odds)
-            off[at, classes] -= 1
-            gradients["class"] = states.T @ off
-            gradients["class_bias"] = off.sum(axis=0)
-            gradients["member"], gradients["member_bias"] = np.zeros_like(w["member"]), np.zeros_like(w["member_bias"])
-            back = off @ w["class"].T
-        # Sorted by class, so that each class works on one run of rows.
-        order = np.argsort(classes.astype(np.int16), kind="stable")
-        edges = np.searchsorted(classes[order], np.arange(self.classes + 1))
-        sorted_states, sorted_members, within = states[order], members[order], np.empty(len(order), states.dtype)
-        sorted_back = np.empty_like(states) if gradients is not None else None
-        for c in np.flatnonzero(np.diff(edges)):
-            run = slice(edges[c], edges[c + 1])
-            h, own = sorted_states[run], sorted_members[run]
-            odds = h @ w["member"][c]
-            odds += w["member_bias"][c]
-            odds -= odds.max(axis=1, keepdims=True)
-            near = at[:len(own)]
-            chosen = odds[near, own]
+            of_class, of_member = np.zeros_like(by_class), np.empty((len(tile_class), *by_member.shape[1:]), states.dtype)
+            back = np.empty((*logs.shape, u), states.dtype)
+
+        def softmax(weights: np.ndarray, own: np.ndarray, chosen: np.ndarray):
+            shape = len(own), weights.shape[-2], TILE
+            odds = np.matmul(weights, own.transpose(0, 2, 1), out=space[:np.prod(shape)].reshape(shape))
+            if not steady:
+                odds -= odds.max(axis=1, keepdims=True)
+            at = (np.arange(len(own))[:, None] * odds.shape[1] + chosen) * TILE + np.arange(TILE)
+            found = odds.reshape(-1).take(at)
             np.exp(odds, out=odds)
-            total = odds @ np.ones(odds.shape[1], odds.dtype)
-            within[run] = chosen - np.log(total)
+            total = np.ones(shape[1], odds.dtype) @ odds
+            found -= np.log(total)
+            if gradients is None:
+                return found, None, None
+            odds.reshape(-1)[at] -= total
+            total = total[..., None]
+            return found, odds @ (own / total), odds.transpose(0, 2, 1) @ weights[..., :u] / total
+
+        for start in range(0, len(tile_class), TILES):
+            part = slice(start, start + TILES)
+            own = with_bias.take(source[start * TILE:(start + TILES) * TILE], axis=0).reshape(-1, TILE, u + 1)
+            class_logs, class_gradient, class_back = softmax(by_class, own, tile_class[part, None])
+            member_logs, member_gradient, member_back = softmax(by_member.take(tile_class[part], axis=0), own, members[part])
+            logs[part] = class_logs + member_logs
             if gradients is not None:
-                odds /= total[:, None]
-                odds[near, own] -= 1
-                gradients["member"][c] = h.T @ odds
-                gradients["member_bias"][c] = odds.sum(axis=0)
-                sorted_back[run] = odds @ w["member"][c].T
-        logs[order] += within
-        if gradients is not None:
-            back[order] += sorted_back
-        return logs, back
+                of_class += class_gradient.sum(axis=0)
+                of_member[part] = member_gradient
+                np.add(class_back, member_back, out=back[part])
+        logs = logs.reshape(-1).take(place)
+        if gradients is None:
+            return logs, None
+        gradients["class"], gradients["class_bias"] = of_class[:, :u].T, of_class[:, u]
+        belongs = (np.arange(self.classes)[:, None] == tile_class).astype(states.dtype)
+        of_member = (belongs @ of_member.reshape(len(tile_class), -1)).reshape(by_member.shape)
+        gradients["member"], gradients["member_bias"] = of_member[..., :u].transpose(0, 2, 1), of_member[..., u]
+        return logs, back.reshape(-1, u).take(place, axis=0)
 
     def window_gradients(self, h: np.ndarray, inputs: np.ndarray, targets: np.ndarray):
         """Loss, gradients and last state of one window; `inputs` and `targets` are (steps, streams)."""
-        u, kept, states = self.units, [], []
-        for words in inputs:
-            h = np.where((words == self.end)[:, None], np.float32(0), h)
-            h, values = self.step(h, words)
+        u, kept, h = self.units, [], np.ascontiguousarray(h.T)
+        goes_on = (inputs != self.end).astype(h.dtype)
+        states = np.empty((*inputs.shape, u), h.dtype)
+        for t, words in enumerate(inputs):
+            h, values = self.step(h * goes_on[t], words)
             kept.append(values)
-            states.append(h)
+            states[t] = h.T
         gradients: dict[str, np.ndarray] = {}
-        logs, back = self.predict(np.concatenate(states), targets.reshape(-1), gradients)
-        back = back.reshape(len(inputs), -1, u)
-        gradients["inputs"], gradients["state"] = np.zeros_like(self.weights["inputs"]), np.zeros_like(self.weights["state"])
-        later, read = np.zeros_like(h), []
-        for (before, z, r, new, s, words), own in zip(reversed(kept), back[::-1]):
-            d = own + later
-            d_new = d * (1 - z) * (1 - new * new)
-            d_z, d_r = d * (before - new) * z * (1 - z), d_new * s * r * (1 - r)
-            read.append(np.hstack([d_z, d_r, d_new]))
-            d_state = np.hstack([d_z, d_r, d_new * r])
-            gradients["state"] += before.T @ d_state
-            later = np.where((words == self.end)[:, None], np.float32(0), d * z + d_state @ self.weights["state"].T)
-        words = inputs[::-1].reshape(-1)
-        order = np.argsort(words, kind="stable")
-        edges = np.flatnonzero(np.diff(words[order], prepend=-1))
-        gradients["inputs"][words[order[edges]]] = np.add.reduceat(np.concatenate(read)[order], edges)
-        return -logs.sum(), gradients, h
+        logs, back = self.predict(states.reshape(-1, u), targets.reshape(-1), gradients)
+        back = back.reshape(states.shape)
+        read = np.empty((3 * u, *inputs.shape), h.dtype)
+        d_state, later = np.empty((3 * u, h.shape[1]), h.dtype), np.zeros_like(h)
+        gradients["state"] = np.zeros_like(self.weights["state"])
+        for t in reversed(range(len(inputs))):
+            before, z, r, new, s = kept[t]
+            d = np.ascontiguousarray(back[t].T) + later
+            d_mixed = d * (1 - z)
+            d_new = d_mixed * (1 - new * new)
+            d_state[:u] = d_mixed * (before - new) * z
+            d_state[2 * u:] = d_new * r
+            d_state[u:2 * u] = d_state[2 * u:] * s * (1 - r)
+            read[:2 * u, t], read[2 * u:, t] = d_state[:2 * u], d_new
+            gradients["state"] += before @ d_state.T
+            later = (d * z + self.weights["state"] @ d_state) * goes_on[t]
+        words, known = inputs.reshape(-1), len(self.weights["inputs"])
+        gradients["inputs"] = np.stack([np.bincount(words, x, known) for x in read.reshape(3 * u, -1)], axis=1).astype(h.dtype)
+        return -logs.sum(), gradients, h.T
 
     def train(self, words: np.ndarray, epoch: int = 0, epochs: int = EPOCHS, streams: int = STREAMS) -> None:
         """Read a sequence of texts that each close with `end` once, as number `epoch` of `epochs` readings.
@@ -191,17 +230,17 @@ class RecurrentModel:
         order = np.argsort(-lengths, kind="stable")
         starts, lengths = rows[:-1][order], lengths[order]
         logs = np.zeros(len(words))
-        h = np.zeros((len(order), self.units), np.float32)
+        h = np.zeros((self.units, len(order)), np.float32)
         reading = np.full(len(order), self.end)
         states, places, waiting = [], [], 0
         active = len(order)
         for t in range(int(lengths[0]) if len(lengths) else 0):
             while lengths[active - 1] <= t:
                 active -= 1
-            h, _ = self.step(h[:active], reading[:active])
+            h, _ = self.step(h[:, :active], reading[:active])
             at = starts[:active] + t
             reading = words[at]
-            states.append(h)
+            states.append(h.T)
             places.append(at)
             waiting += active
             if waiting >= most or t + 1 == lengths[0]:
@@ -294,7 +333,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column) -> D
 
     def question(table: pa.Table):
         hashes, lengths = _words(table)
-        names, number = np.unique(hashes, return_inverse=True)
+        number, names = pd.factorize(hashes, sort=True)
         counted = np.repeat(table.column("training").to_numpy().astype(bool), lengths)
         return names, np.bincount(number[counted], minlength=len(names)).astype(np.int64)
 
@@ -311,7 +350,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column) -> D
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = unpacked(table)
         hashes, lengths = _words(table)
-        names, number = np.unique(hashes, return_inverse=True)
+        number, names = pd.factorize(hashes, sort=True)
         counts = answers_for(names, answers, buckets)
         known = _known(names, vocabulary)
         base = np.log10((counts + 0.5) / mass)

@@ -22,6 +22,26 @@ def test_gradients_match_differences():
         assert np.isclose((losses[0] - losses[1]) / 2e-5, gradients[name][at], rtol=1e-3), name
 
 
+def test_predictions_match_plain_softmaxes():
+    draw = np.random.default_rng(1)
+    model = language_model.RecurrentModel(draw.integers(1, 1000, 300).astype(float))
+    states, targets = draw.uniform(-1, 1, (5000, model.units)).astype(np.float32), draw.integers(0, 300, 5000)
+    for scale in (1, 10, 200):  # odds of large weights have to be shifted row by row
+        w = {k: v * np.float32(1 if "bias" in k else scale) for k, v in model.weights.items()}
+        classes, members = model.class_of[targets], model.member_of[targets]
+        expected = 0
+        for odds, own in ((states @ w["class"] + w["class_bias"], classes),
+                          (np.einsum("nu,num->nm", states, w["member"][classes]) + w["member_bias"][classes], members)):
+            top = odds.max(axis=1)
+            expected += odds[np.arange(5000), own] - top - np.log(np.exp(odds - top[:, None]).sum(axis=1))
+        kept, model.weights = model.weights, w
+        gradients = {}
+        assert np.allclose(model.predict(states, targets)[0], expected, rtol=1e-4, atol=1e-4)
+        back = model.predict(states, targets, gradients)[1]
+        assert all(np.isfinite(g).all() for g in [back, *gradients.values()])
+        model.weights = kept
+
+
 def test_scores_of_odd_texts(spark):
     docs = documents(spark, [prose(i, 120) for i in range(30)] + [None, "", "never seen"], extra=True)
     got = by_id(language_model.score_documents(spark, docs, F.col("doc_id") < 30))
