@@ -2,11 +2,13 @@
 
 The search follows chosen paths. In each run all sets start together and are split by a token
 that each set draws from itself, by an order that depends on the path so far; similar sets
-mostly draw the same one. A bucket of few sets is compared pair by pair, by sketches; a larger
-one is split again, up to `STEPS` times, and sets that stay together even then are taken as one
+mostly draw the same one. A bucket of few sets is compared pair by pair, by sketches. A larger
+one is settled at once if nearly all its sets are near copies of each other: they are one
+candidate group, and only the few others are compared with every set. Any other large bucket is
+split again, up to `STEPS` times, and sets that stay together even then are taken as one
 candidate group. A pair at the threshold stays together in a split with chance 0.8, so runs
 are repeated until at most `MISSED` of such pairs never met: eight runs for sets whose buckets
-were small at once, more for those that had to be split further.
+were small or settled at once, more for those that had to be split further.
 
 Candidates only say which texts to bring together. Every similarity is then computed
 exactly, group by group; large groups are cut into tiles, and each pair of tiles is a task
@@ -20,7 +22,8 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import components
@@ -32,6 +35,7 @@ SIMILAR = 0.8
 MISSED = 1e-5  # share of the pairs at the threshold that may stay unfound
 STEPS = 4
 SMALL = 200  # sets of one bucket that are compared pair by pair
+HEADS = 8  # sets that all chunks of a large bucket share
 SKETCH = 64
 ALIKE = 34  # of the 64 sketch bytes; a pair at the threshold falls below it once in a million
 SALTS = 32  # tasks that share the sets of one bucket
@@ -89,11 +93,11 @@ def labels_of(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return label
 
 
-def _alike(table: pa.Table) -> pa.Table:
-    """Join sets that share a bucket and have like sketches; one edge for each set joined."""
-    keys, ids = table.column("path").to_numpy(), table.column("doc_id").to_numpy()
+def _joined(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the sets by bucket and id, and for each the first set in it that like sketches join it to."""
+    keys, ids = table.column("bucket").to_numpy(), table.column("doc_id").to_numpy()
     order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
+    keys = keys[order]
     sketch = np.frombuffer(b"".join(x.as_py() for x in table.column("sketch")), np.uint8).reshape(-1, SKETCH)[order]
     edges, at, gap = [], np.arange(len(keys)), 0
     while len(at):
@@ -104,13 +108,61 @@ def _alike(table: pa.Table) -> pa.Table:
             like = part[(sketch[part] == sketch[part + gap]).sum(axis=1) >= ALIKE]
             edges.append(np.stack([like, like + gap]))
     a, b = np.concatenate(edges, axis=1) if edges else np.zeros((2, 0), np.int64)
-    label = labels_of(len(keys), a, b)
-    joined = np.flatnonzero(label != np.arange(len(keys)))
+    return order, labels_of(len(keys), a, b)
+
+
+def _alike(table: pa.Table) -> pa.Table:
+    """Join sets that share a bucket and have like sketches; one edge for each set joined."""
+    order, label = _joined(table)
+    ids = table.column("doc_id").to_numpy()[order]
+    joined = np.flatnonzero(label != np.arange(len(ids)))
     return pa.table([pa.array(ids[joined]), pa.array(ids[label[joined]])], ["a", "b"])
 
 
+def _headed(table: pa.Table) -> pa.Table:
+    """The sets without the copies, each with the least id that it is joined to in its chunk."""
+    order, label = _joined(table)
+    rows = table.take(pa.array(order))
+    rows = rows.append_column("head", rows.column("doc_id").take(pa.array(label)))
+    return rows.filter(pc.invert(rows.column("copied"))).select(["path", "sets", "doc_id", "sketch", "head"])
+
+
+def _compared(sets: DataFrame, rows: int, compare, schema: str) -> DataFrame:
+    """Apply `compare` to about `rows` sets, many buckets at a time."""
+    return sets.withColumn("part", F.pmod(F.xxhash64("bucket"), F.lit(rows // 200_000 + 1))).groupBy("part").applyInArrow(compare, schema)
+
+
+def _chunks(sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """Large buckets cut into buckets of about `SMALL` sets; each also gets copies of the `shared` sets of its path."""
+    number = F.ceil(F.col("sets") / SMALL)
+    own, columns = F.pmod(F.xxhash64("doc_id"), number), ["path", "sets", "doc_id", "sketch"]
+    copies = shared.select(*columns, F.explode(F.sequence(F.lit(0).cast("long"), number - 1)).alias("chunk")).where(F.col("chunk") != own)
+    return sets.select(*columns, own.alias("chunk"), F.lit(False).alias("copied")).unionByName(
+        copies.withColumn("copied", F.lit(True))).withColumn("bucket", F.xxhash64("path", "chunk"))
+
+
+def _settle(spark: SparkSession, many: DataFrame, rows: int) -> tuple[list[DataFrame], DataFrame]:
+    """Candidate edges within large buckets, and the paths of those in which every pair has met.
+
+    The chunks of a bucket share a few heads, so near copies in different chunks are joined to
+    the same head. If no more than `SMALL` sets are outside the largest such group, these are
+    compared with all sets of the bucket.
+    """
+    nth = F.row_number().over(Window.partitionBy("path").orderBy("doc_id"))
+    heads = many.withColumn("nth", nth).where(F.col("nth") <= HEADS)
+    headed = staged(spark, _compared(_chunks(many, heads), rows, _headed, "path long, sets long, doc_id long, sketch binary, head long"), "headed")
+    groups = headed.groupBy("path", "sets", "head").agg(F.count("*").alias("members"))
+    largest = groups.groupBy("path", "sets").agg(F.max(F.struct("members", "head")).alias("group"))
+    settled = staged(spark, largest.select("path", F.col("group.head").alias("largest"), (F.col("sets") - F.col("group.members")).alias("others"))
+                     .where(F.col("others") <= SMALL), "settled")
+    others = headed.join(settled, (headed.path == settled.path) & (F.col("head") != F.col("largest")), "left_semi")
+    faced = headed.join(settled.where("others > 0"), "path", "left_semi")
+    return [headed.select(F.col("doc_id").alias("a"), F.col("head").alias("b")),
+            _compared(_chunks(faced, others), 2 * rows, _alike, "a long, b long")], settled.select("path")
+
+
 def _search(spark: SparkSession, walks: DataFrame, runs: range) -> tuple[list[DataFrame], DataFrame | None]:
-    """Candidate edges (a, b) that these runs find, and the ids of sets that one split didn't part."""
+    """Candidate edges (a, b) that these runs find, and the ids of sets that one split neither parted nor settled."""
     sets = walks.select("doc_id", "sketch", "tokens", F.explode(F.sequence(F.lit(runs.start), F.lit(runs.stop - 1))).alias("run"))
     sets = sets.withColumn("tokens", F.slice("tokens", F.col("run") * STEPS + 1, STEPS))
     edges, crowded = [], None
@@ -119,10 +171,13 @@ def _search(spark: SparkSession, walks: DataFrame, runs: range) -> tuple[list[Da
         shared = sets.groupBy("path").agg(F.count("*").alias("sets")).where("sets > 1")
         meeting = staged(spark, sets.join(shared, "path"), "buckets")
         few, many = meeting.where(F.col("sets") <= SMALL), meeting.where(F.col("sets") > SMALL)
-        parts = few.count() // 200_000 + 1
-        edges.append(few.select(F.pmod(F.xxhash64("path"), F.lit(parts)).alias("part"), "path", "doc_id", "sketch")
-                     .groupBy("part").applyInArrow(_alike, "a long, b long"))
-        if many.isEmpty():
+        n_few, n_many = meeting.agg(F.count_if(F.col("sets") <= SMALL), F.count_if(F.col("sets") > SMALL)).first()
+        edges.append(_compared(few.select(F.col("path").alias("bucket"), "doc_id", "sketch"), n_few, _alike, "a long, b long"))
+        if n_many and step == 1 and runs.start == 0:  # later splits and runs take what this left
+            found, settled = _settle(spark, many, n_many)
+            edges += found
+            many = many.join(settled, "path", "left_anti")
+        if not n_many or many.isEmpty():
             return edges, crowded
         crowded = many.select("doc_id").distinct() if crowded is None else crowded
         sets = many.drop("path", "sets")

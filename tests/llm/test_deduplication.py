@@ -3,7 +3,7 @@ import random
 
 import numpy as np
 
-from skyledger.llm.jaccard_join import SMALL, one_of_each, similar_documents
+from skyledger.llm.jaccard_join import SMALL, _search, _walk, one_of_each, similar_documents
 from skyledger.llm.sentence_spans import remove_repeated_spans
 from skyledger.llm.substring_dedup import LENGTH, anchored_runs, heavy_anchors, remove_repeated_strings
 
@@ -131,6 +131,24 @@ def test_large_groups_of_near_copies_match_brute_force(spark):
     assert [got[i].n_links for i in range(len(texts))] == links
 
 
+def test_buckets_of_near_copies_are_split_no_further(spark):
+    # Made-up texts: near copies of one text, each with one word of its own, fill a bucket several times over.
+    draw, base = random.Random(4), prose(1, 200).split()
+    texts = []
+    for i in range(3 * SMALL):
+        at = draw.randrange(len(base))
+        texts.append(" ".join([*base[:at], f"x{i}", *base[at + 1:]]))
+    binary = documents(spark, texts).selectExpr("doc_id", "cast(text as binary) as text")
+    edges, crowded = _search(spark, binary.mapInArrow(_walk, "doc_id long, tokens array<int>, sketch binary"), range(2))
+    assert crowded is None
+    label = list(range(len(texts)))
+    pairs = [(r.a, r.b) for found in edges for r in found.collect()]
+    for _ in range(10):
+        for a, b in pairs:
+            label[a] = label[b] = min(label[a], label[b])
+    assert set(label) == {0}
+
+
 def test_empty_tables(spark):
     empty = documents(spark, ["x"]).limit(0)
     assert remove_repeated_strings(empty).count() == remove_repeated_spans(empty).count() == similar_documents(spark, empty).count() == 0
