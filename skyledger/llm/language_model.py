@@ -31,14 +31,12 @@ STREAMS = 512  # texts read side by side in training, at most
 STREAM_WINDOWS = 300  # windows that a stream has at least, beyond the first 64 streams
 EPOCHS = 3
 RATE = 0.01
+LOG_2 = np.float32(np.log(2))
+ROWS = 512  # rows of weights changed at once, for the same reason as TILES
 TILE = 64  # predictions of one class that are worked on together
 TILES = 32  # tiles worked on at once, so that they stay in the processor's cache
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
-
-
 def _lowered(weights: np.ndarray) -> bool:
     """Lower the biases, last in each row, so that no state within -1 to 1 gives odds above 0.
 
@@ -87,10 +85,19 @@ class RecurrentModel:
         """
         u, s = self.units, self.weights["state"].T @ h
         x = np.ascontiguousarray(self.weights["inputs"].take(words, axis=0).T)
-        gates = sigmoid(x[:2 * u] + s[:2 * u])
+        gates, new = x[:2 * u], x[2 * u:]  # worked on in place, as this takes most of a step's time
+        gates += s[:2 * u]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
         z, r = gates[:u], gates[u:]
-        new = np.tanh(x[2 * u:] + r * s[2 * u:])
-        return new + z * (h - new), (h, z, r, new, s[2 * u:])
+        new += r * s[2 * u:]
+        np.tanh(new, out=new)
+        after = h - new
+        after *= z
+        after += new
+        return after, (h, z, r, new, s[2 * u:])
 
     def predict(self, states: np.ndarray, targets: np.ndarray, gradients: dict | None = None):
         """Natural log probability of each target; with `gradients`, also the states' gradient.
@@ -111,48 +118,55 @@ class RecurrentModel:
         source[place] = np.arange(n)
         with_bias = np.zeros((n + 1, u + 1), states.dtype)
         with_bias[:n, :u], with_bias[:n, u] = states, 1
+        # Odds of the classes and, below them, of the words in the tile's class, so that both softmaxes share each operation.
+        split = self.classes
         members = np.append(self.member_of[targets], 0).take(source).reshape(-1, TILE)
+        chosen = np.stack(np.broadcast_arrays(tile_class[:, None], split + members))
         by_class = np.vstack([w["class"], w["class_bias"]]).T
-        by_member = np.ascontiguousarray(np.concatenate([w["member"], w["member_bias"][:, None]], axis=1).transpose(0, 2, 1))
+        by_member = np.concatenate([w["member"], w["member_bias"][:, None]], axis=1).transpose(0, 2, 1)
         steady = _lowered(by_class) & _lowered(by_member)
-        space = np.empty(TILES * self.members * TILE, states.dtype)
+        weights = np.empty((split, split + self.members, u + 1), states.dtype)
+        weights[:, :split], weights[:, split:] = by_class, by_member
+        weights /= LOG_2  # powers of 2 take half the time of those of e
+        halves = np.zeros((2, split + self.members), states.dtype)
+        halves[0, :split] = halves[1, split:] = 1
+        space = np.empty(TILES * halves.shape[1] * TILE, states.dtype)
         logs = np.empty((len(tile_class), TILE), states.dtype)
         if gradients is not None:
-            of_class, of_member = np.zeros_like(by_class), np.empty((len(tile_class), *by_member.shape[1:]), states.dtype)
+            of_class, of_member = np.zeros_like(by_class), np.empty((len(tile_class), self.members, u + 1), states.dtype)
             back = np.empty((*logs.shape, u), states.dtype)
 
-        def softmax(weights: np.ndarray, own: np.ndarray, chosen: np.ndarray):
-            shape = len(own), weights.shape[-2], TILE
-            odds = np.matmul(weights, own.transpose(0, 2, 1), out=space[:np.prod(shape)].reshape(shape))
-            if not steady:
-                odds -= odds.max(axis=1, keepdims=True)
-            at = (np.arange(len(own))[:, None] * odds.shape[1] + chosen) * TILE + np.arange(TILE)
-            found = odds.reshape(-1).take(at)
-            np.exp(odds, out=odds)
-            total = np.ones(shape[1], odds.dtype) @ odds
-            found -= np.log(total)
-            if gradients is None:
-                return found, None, None
-            odds.reshape(-1)[at] -= total
-            total = total[..., None]
-            return found, odds @ (own / total), odds.transpose(0, 2, 1) @ weights[..., :u] / total
-
         for start in range(0, len(tile_class), TILES):
             part = slice(start, start + TILES)
             own = with_bias.take(source[start * TILE:(start + TILES) * TILE], axis=0).reshape(-1, TILE, u + 1)
-            class_logs, class_gradient, class_back = softmax(by_class, own, tile_class[part, None])
-            member_logs, member_gradient, member_back = softmax(by_member.take(tile_class[part], axis=0), own, members[part])
-            logs[part] = class_logs + member_logs
+            own = np.ascontiguousarray(own.transpose(0, 2, 1))
+            used = weights.take(tile_class[part], axis=0)
+            shape = len(own), halves.shape[1], TILE
+            odds = np.matmul(used, own, out=space[:np.prod(shape)].reshape(shape))
+            if not steady:
+                odds[:, :split] -= odds[:, :split].max(axis=1, keepdims=True)
+                odds[:, split:] -= odds[:, split:].max(axis=1, keepdims=True)
+            at = (np.arange(len(own))[:, None] * shape[1] + chosen[:, part]) * TILE + np.arange(TILE)
+            found = odds.reshape(-1).take(at).sum(axis=0)
+            np.exp2(odds, out=odds)
+            totals = halves @ odds
+            logs[part] = (found - np.log2(totals).sum(axis=1)) * LOG_2
             if gradients is not None:
-                of_class += class_gradient.sum(axis=0)
-                of_member[part] = member_gradient
-                np.add(class_back, member_back, out=back[part])
+                odds.reshape(-1)[at] -= totals.transpose(1, 0, 2)
+                for_class, for_member = (1 / totals).transpose(1, 0, 2)[:, :, None]
+                of_class += (odds[:, :split] @ (own * for_class).transpose(0, 2, 1)).sum(axis=0)
+                np.matmul(odds[:, split:], (own * for_member).transpose(0, 2, 1), out=of_member[part])
+                turned = used[..., :u].transpose(0, 2, 1) * LOG_2
+                both = turned[..., :split] @ odds[:, :split]
+                both *= for_class
+                both += turned[..., split:] @ odds[:, split:] * for_member
+                back[part] = both.transpose(0, 2, 1)
         logs = logs.reshape(-1).take(place)
         if gradients is None:
             return logs, None
-        gradients["class"], gradients["class_bias"] = of_class[:, :u].T, of_class[:, u]
-        belongs = (np.arange(self.classes)[:, None] == tile_class).astype(states.dtype)
+        belongs = (np.arange(split)[:, None] == tile_class).astype(states.dtype)
         of_member = (belongs @ of_member.reshape(len(tile_class), -1)).reshape(by_member.shape)
+        gradients["class"], gradients["class_bias"] = of_class[:, :u].T, of_class[:, u]
         gradients["member"], gradients["member_bias"] = of_member[..., :u].transpose(0, 2, 1), of_member[..., u]
         return logs, back.reshape(-1, u).take(place, axis=0)
 
@@ -168,8 +182,9 @@ class RecurrentModel:
         gradients: dict[str, np.ndarray] = {}
         logs, back = self.predict(states.reshape(-1, u), targets.reshape(-1), gradients)
         back = back.reshape(states.shape)
-        read = np.empty((3 * u, *inputs.shape), h.dtype)
-        d_state, later = np.empty((3 * u, h.shape[1]), h.dtype), np.zeros_like(h)
+        half = -(-3 * u // 2)  # complex numbers hold two gradients each, so that half as many sums by word are needed
+        read = np.zeros((half, *inputs.shape), np.result_type(h.dtype, np.complex64))
+        d_read, d_state, later = np.empty((3 * u, h.shape[1]), h.dtype), np.empty((3 * u, h.shape[1]), h.dtype), np.zeros_like(h)
         gradients["state"] = np.zeros_like(self.weights["state"])
         for t in reversed(range(len(inputs))):
             before, z, r, new, s = kept[t]
@@ -179,11 +194,14 @@ class RecurrentModel:
             d_state[:u] = d_mixed * (before - new) * z
             d_state[2 * u:] = d_new * r
             d_state[u:2 * u] = d_state[2 * u:] * s * (1 - r)
-            read[:2 * u, t], read[2 * u:, t] = d_state[:2 * u], d_new
+            d_read[:2 * u], d_read[2 * u:] = d_state[:2 * u], d_new
+            read.real[:, t], read.imag[:3 * u - half, t] = d_read[:half], d_read[half:]
             gradients["state"] += before @ d_state.T
             later = (d * z + self.weights["state"] @ d_state) * goes_on[t]
-        words, known = inputs.reshape(-1), len(self.weights["inputs"])
-        gradients["inputs"] = np.stack([np.bincount(words, x, known) for x in read.reshape(3 * u, -1)], axis=1).astype(h.dtype)
+        words, by_word = inputs.reshape(-1), np.zeros((half, len(self.weights["inputs"])), read.dtype)
+        for own, x in zip(by_word, read.reshape(half, -1)):
+            np.add.at(own, words, x)
+        gradients["inputs"] = np.concatenate([by_word.real, by_word.imag[:3 * u - half]]).T.copy()
         return -logs.sum(), gradients, h.T
 
     def train(self, words: np.ndarray, epoch: int = 0, epochs: int = EPOCHS, streams: int = STREAMS) -> None:
@@ -206,10 +224,26 @@ class RecurrentModel:
             done = (epoch * steps + step - 1) / (epochs * steps)
             rate = RATE * (1 - done) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
             for k, g in gradients.items():
-                g = g / np.float32(streams * WINDOW)
-                first[k] += np.float32(0.1) * (g - first[k])
-                second[k] += np.float32(0.001) * (g * g - second[k])
-                self.weights[k] -= np.float32(rate) * first[k] / (np.sqrt(second[k]) + np.float32(1e-7))
+                for part in range(0, len(g), ROWS):
+                    part = slice(part, part + ROWS)
+                    self.adapt(self.weights[k][part], g[part], first[k][part], second[k][part], rate, streams * WINDOW)
+
+    @staticmethod
+    def adapt(weights: np.ndarray, g: np.ndarray, first: np.ndarray, second: np.ndarray, rate: float, n: int) -> None:
+        """Change weights in place by Adam's rule, for gradients summed over n words.
+
+        The moments are kept as plain decaying sums; their constant factors are in the two last steps.
+        """
+        first *= 0.9
+        first += g
+        second *= 0.999
+        change = g * g
+        second += change
+        np.sqrt(second, out=change)
+        change += np.float32(1e-7 * n / np.sqrt(0.001))
+        np.divide(first, change, out=change)
+        change *= np.float32(rate * 0.1 / np.sqrt(0.001))
+        weights -= change
 
     def flat(self) -> np.ndarray:
         """All weights in one row."""
@@ -267,8 +301,9 @@ def _with_ends(words: np.ndarray, lengths: np.ndarray, end) -> tuple[np.ndarray,
 
 def _known(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     """Number of each word in the sorted vocabulary, or the number of `rare`."""
-    at = np.minimum(np.searchsorted(vocabulary, hashes), max(0, len(vocabulary) - 1))
-    return np.where(vocabulary[at] == hashes, at, len(vocabulary)) if len(vocabulary) else np.zeros(len(hashes), np.int64)
+    at = pd.Index(vocabulary).get_indexer(hashes)
+    at[at < 0] = len(vocabulary)
+    return at
 
 
 def _vocabulary(answered: DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -22,6 +22,18 @@ def test_gradients_match_differences():
         assert np.isclose((losses[0] - losses[1]) / 2e-5, gradients[name][at], rtol=1e-3), name
 
 
+def test_weights_change_by_adams_rule():
+    draw, n, rate = np.random.default_rng(2), 640, 0.01
+    weights = draw.standard_normal((5, 4)).astype(np.float32)
+    expected, first, second, mean, square = weights.astype(float), np.zeros_like(weights), np.zeros_like(weights), 0, 0
+    for step in range(20):
+        gradient = (draw.standard_normal((5, 4)) * 10.0 ** draw.integers(-6, 3, (5, 4))).astype(np.float32)
+        mean, square = 0.9 * mean + 0.1 * gradient / n, 0.999 * square + 0.001 * (gradient / n) ** 2
+        expected -= rate * mean / (np.sqrt(square) + 1e-7)
+        language_model.RecurrentModel.adapt(weights, gradient, first, second, rate, n)
+    assert np.allclose(weights, expected, atol=1e-5)
+
+
 def test_predictions_match_plain_softmaxes():
     draw = np.random.default_rng(1)
     model = language_model.RecurrentModel(draw.integers(1, 1000, 300).astype(float))
